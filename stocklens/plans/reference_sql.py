@@ -1,0 +1,6 @@
+"""DuckDB SQL that states what some jobs return, used to test the Spark jobs against.
+
+The SQL reads the stored tables as views under their own names.
+"""
+
+QUERIES: dict[str, str] = {}
