@@ -213,3 +213,84 @@ def inventory_kpi_dashboard(panel: DataFrame, as_of=None) -> DataFrame:
         "tied_up_value",
         "excess_value",
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, over the stored tables as views of their names.
+# ---------------------------------------------------------------------------------------------
+
+
+def _kpis_sql() -> str:
+    from stocklens.operators.prepare import DEDUPLICATED_PANEL_SQL as panel
+    from stocklens.operators.risk import position_sql, risk_sql
+
+    return f"""
+WITH r AS ({risk_sql(position_sql(panel))}),
+sku AS (SELECT sku_id, CAST(coalesce(sum(U), 0) AS BIGINT) AS total_units FROM r GROUP BY sku_id),
+shares AS (
+  SELECT sku_id, total_units,
+         CASE WHEN sum(total_units) OVER () = 0 THEN 0.0
+              ELSE CAST(sum(total_units) OVER (ORDER BY total_units DESC) - sum(total_units) OVER (PARTITION BY total_units) AS DOUBLE)
+                   / sum(total_units) OVER () END AS larger_share
+  FROM sku),
+classes AS (
+  SELECT *, CASE WHEN larger_share < 0.8 THEN 'A' WHEN larger_share < 0.95 THEN 'B' ELSE 'C' END AS rotation_class
+  FROM shares),
+c AS (
+  SELECT r.*, k.rotation_class,
+         CASE WHEN U <> 0 THEN CAST(stock * N AS DOUBLE) / U END AS cover,
+         coalesce(U = 0 AND stock > 0, false) AS dormant
+  FROM r JOIN classes k USING (sku_id)),
+lim AS (
+  SELECT rotation_class, count(*) AS pairs, count(cover) AS covered_pairs, median(cover) AS median_cover,
+         1.5 * median(cover) AS class_limit
+  FROM c GROUP BY rotation_class),
+o AS (
+  SELECT c.*, lim.class_limit,
+         dormant OR coalesce(cover > lim.class_limit, false) AS overstock
+  FROM c JOIN lim USING (rotation_class))
+SELECT *,
+       CASE WHEN overstock THEN stock * unit_cost ELSE 0.0 END AS tied_up_value,
+       CASE WHEN dormant THEN stock * unit_cost
+            WHEN overstock THEN (stock - class_limit * velocity) * unit_cost ELSE 0.0 END AS excess_value
+FROM o
+"""
+
+
+def _classes_sql() -> str:
+    from stocklens.operators.prepare import DEDUPLICATED_PANEL_SQL as panel
+
+    return f"""
+WITH sku AS (SELECT sku_id, CAST(coalesce(sum(units_sold), 0) AS BIGINT) AS total_units FROM ({panel}) GROUP BY sku_id)
+SELECT sku_id, total_units,
+       CASE WHEN sum(total_units) OVER () = 0 THEN 0.0
+            ELSE CAST(sum(total_units) OVER (ORDER BY total_units DESC) - sum(total_units) OVER (PARTITION BY total_units) AS DOUBLE)
+                 / sum(total_units) OVER () END AS larger_share,
+       CASE WHEN larger_share < 0.8 THEN 'A' WHEN larger_share < 0.95 THEN 'B' ELSE 'C' END AS rotation_class
+FROM sku
+"""
+
+
+PAIR_KPIS_SQL = _kpis_sql()
+SKU_ROTATION_CLASSES_SQL = _classes_sql()
+OVERSTOCK_REPORT_SQL = f"SELECT {', '.join(OVERSTOCK_COLUMNS)} FROM ({PAIR_KPIS_SQL})"
+CLASS_COVER_LIMITS_SQL = f"""
+SELECT rotation_class, count(*) AS pairs, count(cover) AS covered_pairs, median(cover) AS median_cover,
+       1.5 * median(cover) AS class_limit, count_if(overstock) AS overstocked, count_if(dormant) AS dormant
+FROM ({PAIR_KPIS_SQL}) GROUP BY rotation_class
+"""
+OVERSTOCK_TOP_N_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY tied_up_value DESC, sku_id, warehouse_id) AS INTEGER) AS rank,
+       sku_id, warehouse_id, rotation_class, tied_up_value, excess_value
+FROM ({PAIR_KPIS_SQL}) WHERE overstock AND tied_up_value IS NOT NULL
+QUALIFY rank <= 100
+"""
+INVENTORY_KPI_DASHBOARD_SQL = f"""
+SELECT warehouse_id, rotation_class,
+       CAST(CASE grouping(warehouse_id, rotation_class) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       count(*) AS pairs, count_if(segment = 'critical') AS critical, count_if(segment = 'immediate') AS immediate,
+       count_if(segment = 'structural') AS structural, count_if(segment = 'none') AS none_count,
+       count_if(segment = 'unknown') AS unknown, count_if(overstock) AS overstocked,
+       coalesce(sum(tied_up_value), 0.0) AS tied_up_value, coalesce(sum(excess_value), 0.0) AS excess_value
+FROM ({PAIR_KPIS_SQL}) GROUP BY ROLLUP (warehouse_id, rotation_class)
+"""

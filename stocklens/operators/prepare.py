@@ -206,3 +206,84 @@ def valid_rows(parsed: DataFrame, rules=QUARANTINE_RULES) -> DataFrame:
 def repair_epoch_date(df: DataFrame, col: str = "date") -> DataFrame:
     """Replace an integer count of nanoseconds since 1970 by its UTC calendar day, in place."""
     return df.withColumn(col, epoch_nanos_to_date(col))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, over the stored tables as views of their names.
+# ---------------------------------------------------------------------------------------------
+
+_TRIM_SQL = r"regexp_replace({c}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
+
+
+def clean_text_sql(column: str) -> str:
+    """SQL for a trimmed raw value with the missing-value tokens as null."""
+    t = _TRIM_SQL.format(c=column)
+    return f"CASE WHEN {t} IN ('', 'NA', 'NaN') THEN NULL ELSE {t} END"
+
+
+def parse_bigint_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+([.]0*)?') "
+        f"THEN TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS BIGINT) END"
+    )
+
+
+def parse_double_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+def parse_day_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+        f"THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END"
+    )
+
+
+def parsed_sql(table: str, extra: tuple[str, ...] = ()) -> str:
+    """SQL for the ten staging columns parsed from a raw text table, plus cleaned ``extra`` text."""
+    cleaned = ", ".join(f"{clean_text_sql(c)} AS {c}" for c in STAGING_COLUMNS + tuple(extra))
+    typed = ", ".join(
+        [parse_day_sql("date") + " AS date", "sku_id", "warehouse_id"]
+        + [f"{parse_bigint_sql(c)} AS {c}" for c in INTEGER_MEASURES]
+        + [f"{parse_double_sql(c)} AS {c}" for c in MONEY_MEASURES]
+        + list(extra)
+    )
+    return f"SELECT {typed} FROM (SELECT {cleaned} FROM {table})"
+
+
+def panel_sql(parsed: str) -> str:
+    """SQL for the deduplicated panel of parsed rows: distinct rows, grains with one row kept."""
+    return (
+        f"SELECT * FROM (SELECT DISTINCT * FROM ({parsed}) "
+        "WHERE date IS NOT NULL AND sku_id IS NOT NULL AND warehouse_id IS NOT NULL) "
+        "QUALIFY count(*) OVER (PARTITION BY date, sku_id, warehouse_id) = 1"
+    )
+
+
+PARSED_EXTRACT_SQL = parsed_sql("stock_extract")
+PREPARE_CLEAN_INVENTORY_SQL = PARSED_EXTRACT_SQL
+DEDUPLICATED_PANEL_SQL = panel_sql(PARSED_EXTRACT_SQL)
+
+DUPLICATE_GRAIN_CONFLICTS_SQL = f"""
+SELECT date, sku_id, warehouse_id, sum(copies) AS row_count, count(*) AS distinct_rows
+FROM (
+  SELECT *, count(*) AS copies FROM ({PARSED_EXTRACT_SQL})
+  WHERE date IS NOT NULL AND sku_id IS NOT NULL AND warehouse_id IS NOT NULL
+  GROUP BY ALL
+)
+GROUP BY date, sku_id, warehouse_id
+HAVING count(*) > 1
+"""
+
+QUARANTINE_INVALID_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS rule, * FROM ({PARSED_EXTRACT_SQL}) WHERE coalesce({cond}, false)"
+    for name, cond in QUARANTINE_RULES
+)
+
+STAGED_DATE_REPAIR_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST((date - ((date % 86400000000000) + 86400000000000) % 86400000000000)
+                                     // 86400000000000 AS INTEGER) AS DATE) AS date,
+       sku_id, warehouse_id, units_sold, inventory_level, supplier_lead_time_days, reorder_point,
+       order_quantity, unit_cost, unit_price
+FROM staged_inventory
+"""

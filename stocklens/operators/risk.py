@@ -258,3 +258,145 @@ def stockout_by_warehouse_month(rows: DataFrame) -> DataFrame:
             F.try_divide(F.col("flagged_days").cast("double"), F.col("known_days").cast("double")),
         )
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, over the stored tables as views of their names.
+# ---------------------------------------------------------------------------------------------
+
+
+def position_sql(panel: str, as_of: str | None = None) -> str:
+    """SQL for the per-pair position as of a day (default: the panel's latest date)."""
+    day = as_of or f"(SELECT max(date) FROM ({panel}))"
+    return f"""
+SELECT sku_id, warehouse_id, sum(units_sold) AS U, count(units_sold) AS N, max(date) AS snapshot_date,
+       arg_max_null(inventory_level, date) AS stock, arg_max_null(reorder_point, date) AS reorder_point,
+       arg_max_null(supplier_lead_time_days, date) AS lead_time, arg_max_null(unit_cost, date) AS unit_cost
+FROM ({panel}) WHERE date <= {day} GROUP BY sku_id, warehouse_id
+"""
+
+
+def risk_sql(position: str) -> str:
+    """SQL for the risk columns of a position, with U and N kept."""
+    below = "(stock < reorder_point)"
+    under = "(CASE WHEN N > 0 THEN U * lead_time > reorder_point * N END)"
+    return f"""
+SELECT sku_id, warehouse_id, snapshot_date,
+       CASE WHEN N > 0 THEN CAST(U AS DOUBLE) / N END AS velocity,
+       stock, reorder_point, lead_time, unit_cost,
+       CASE WHEN reorder_point <> 0 THEN CAST(stock AS DOUBLE) / reorder_point END AS stock_ratio,
+       {below} AS below_reorder_point,
+       CASE WHEN reorder_point * N <> 0 THEN CAST(U * lead_time AS DOUBLE) / CAST(reorder_point * N AS DOUBLE) END
+         AS calibration_index,
+       {under} AS undersized,
+       CASE WHEN {below} IS NULL OR {under} IS NULL THEN 'unknown'
+            WHEN {below} AND {under} THEN 'critical'
+            WHEN {below} THEN 'immediate'
+            WHEN {under} THEN 'structural'
+            ELSE 'none' END AS segment,
+       U, N
+FROM ({position})
+"""
+
+
+def _segments_sql(panel: str) -> str:
+    cols = ", ".join(RISK_COLUMNS)
+    return f"SELECT {cols} FROM ({risk_sql(position_sql(panel))})"
+
+
+def _flagged_sql() -> str:
+    from stocklens.operators.prepare import DEDUPLICATED_PANEL_SQL, parse_bigint_sql, parsed_sql
+
+    parsed = parsed_sql("stock_extract", ("stockout_flag", "demand_forecast"))
+    return f"""
+SELECT DISTINCT p.date, p.sku_id, p.warehouse_id, p.units_sold, p.inventory_level, p.supplier_lead_time_days,
+       p.reorder_point, p.order_quantity, p.unit_cost, p.unit_price,
+       {parse_bigint_sql('p.stockout_flag')} AS stockout_flag,
+       {{demand}} AS demand_forecast
+FROM ({parsed}) p
+SEMI JOIN ({DEDUPLICATED_PANEL_SQL}) k USING (date, sku_id, warehouse_id)
+"""
+
+
+def _demand_sql(c: str) -> str:
+    d = f"replace({c}, ',', '.')"
+    return f"CASE WHEN regexp_full_match({d}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({d} AS DOUBLE) END"
+
+
+def _stockout_rows_sql() -> str:
+    # Rows identical in the ten columns and the flag count once.
+    body = _flagged_sql().replace("{demand}", "NULL")
+    return f"SELECT DISTINCT * EXCLUDE (demand_forecast) FROM ({body})"
+
+
+def _lost_rows_sql() -> str:
+    return _flagged_sql().replace("{demand}", _demand_sql("p.demand_forecast"))
+
+
+def _build_sql():
+    from stocklens.operators.prepare import DEDUPLICATED_PANEL_SQL as panel
+
+    out = {}
+    out["stockout_risk_segments"] = _segments_sql(panel)
+    out["daily_alert_counts"] = f"""
+SELECT warehouse_id, date, count(*) AS pairs,
+       count_if(inventory_level < reorder_point) AS below,
+       count_if(inventory_level IS NULL OR reorder_point IS NULL) AS unknown,
+       CASE WHEN count(*) - count_if(inventory_level IS NULL OR reorder_point IS NULL) > 0
+            THEN CAST(count_if(inventory_level < reorder_point) AS DOUBLE)
+                 / (count(*) - count_if(inventory_level IS NULL OR reorder_point IS NULL)) END AS below_share
+FROM ({panel}) GROUP BY warehouse_id, date
+"""
+    rows = _stockout_rows_sql()
+    out["stockout_history"] = f"""
+SELECT sku_id, warehouse_id, count_if(stockout_flag = 1) AS flagged_days, count(stockout_flag) AS known_days,
+       CASE WHEN count(stockout_flag) > 0 THEN CAST(count_if(stockout_flag = 1) AS DOUBLE) / count(stockout_flag) END
+         AS stockout_rate,
+       max(CASE WHEN stockout_flag = 1 THEN date END) AS last_stockout
+FROM ({rows}) GROUP BY sku_id, warehouse_id
+"""
+    out["stockout_by_warehouse_month"] = f"""
+SELECT warehouse_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       count_if(stockout_flag = 1) AS flagged_days, count(stockout_flag) AS known_days,
+       CASE WHEN count(stockout_flag) > 0 THEN CAST(count_if(stockout_flag = 1) AS DOUBLE) / count(stockout_flag) END
+         AS stockout_rate
+FROM ({rows}) GROUP BY ALL
+"""
+    lost = _lost_rows_sql()
+    usable = "stockout_flag = 1 AND demand_forecast IS NOT NULL AND units_sold IS NOT NULL AND unit_price IS NOT NULL"
+    short = f"CASE WHEN {usable} THEN greatest(demand_forecast - units_sold, 0.0) END"
+    out["lost_sales_value"] = f"""
+SELECT sku_id, warehouse_id, count_if(stockout_flag = 1) AS flagged_days,
+       coalesce(sum({short}), 0.0) AS lost_units,
+       coalesce(sum({short} * unit_price), 0.0) AS lost_value
+FROM ({lost}) GROUP BY sku_id, warehouse_id
+"""
+    ends = f"""
+SELECT last_day(m) AS as_of FROM (
+  SELECT unnest(generate_series(date_trunc('month', min(date)), date_trunc('month', max(date)), INTERVAL 1 MONTH)) AS m
+  FROM ({panel}))
+"""
+    snaps = f"""
+SELECT e.as_of, r.sku_id, r.warehouse_id, r.snapshot_date, r.stock, r.below_reorder_point, r.undersized, r.segment
+FROM ({ends}) e,
+LATERAL ({risk_sql(position_sql(panel, 'e.as_of'))}) r
+"""
+    out["monthly_risk_snapshots"] = snaps
+    out["risk_segment_transitions"] = f"""
+WITH s AS ({snaps}), d AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS prev FROM (SELECT DISTINCT as_of FROM s))
+SELECT d.as_of AS to_as_of, a.segment AS from_segment, b.segment AS to_segment, count(*) AS pairs
+FROM d JOIN s a ON a.as_of = d.prev JOIN s b ON b.as_of = d.as_of AND b.sku_id = a.sku_id AND b.warehouse_id = a.warehouse_id
+GROUP BY ALL
+"""
+    return out
+
+
+REFERENCE_SQL = _build_sql()
+
+STOCKOUT_RISK_SEGMENTS_SQL = REFERENCE_SQL["stockout_risk_segments"]
+DAILY_ALERT_COUNTS_SQL = REFERENCE_SQL["daily_alert_counts"]
+STOCKOUT_HISTORY_SQL = REFERENCE_SQL["stockout_history"]
+STOCKOUT_BY_WAREHOUSE_MONTH_SQL = REFERENCE_SQL["stockout_by_warehouse_month"]
+LOST_SALES_VALUE_SQL = REFERENCE_SQL["lost_sales_value"]
+MONTHLY_RISK_SNAPSHOTS_SQL = REFERENCE_SQL["monthly_risk_snapshots"]
+RISK_SEGMENT_TRANSITIONS_SQL = REFERENCE_SQL["risk_segment_transitions"]
