@@ -358,3 +358,110 @@ def eda_findings_report(raw: DataFrame, parsed: DataFrame, expected_days: int =
     return wide.select(
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value")) for m in metrics]))
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, over the stored tables as views of their names.
+# ---------------------------------------------------------------------------------------------
+
+
+def _reference_sql() -> dict[str, str]:
+    from stocklens.operators.prepare import PARSED_EXTRACT_SQL as parsed
+    from stocklens.operators.prepare import _TRIM_SQL, clean_text_sql, parse_bigint_sql, parsed_sql
+    from stocklens.schema import RAW_COLUMNS
+
+    out = {}
+    stats = " UNION ALL ".join(
+        f"""SELECT '{c}' AS measure, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev,
+                   CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS median,
+                   quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM ({parsed})"""
+        for c in METRICS
+    )
+    out["describe_metrics"] = stats
+    out["distinct_values"] = f"SELECT DISTINCT {clean_text_sql('stockout_flag')} AS value FROM stock_extract"
+    flag = parse_bigint_sql(clean_text_sql("stockout_flag"))
+    out["value_shares"] = f"""
+SELECT value, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS percent
+FROM (SELECT {flag} AS value FROM stock_extract) WHERE value IS NOT NULL GROUP BY value
+"""
+    out["parameter_variability"] = f"""
+SELECT sku_id, warehouse_id, count(DISTINCT reorder_point) AS reorder_points,
+       count(DISTINCT supplier_lead_time_days) AS lead_times
+FROM ({parsed}) WHERE sku_id IS NOT NULL AND warehouse_id IS NOT NULL GROUP BY sku_id, warehouse_id
+"""
+    out["days_per_pair"] = f"""
+SELECT sku_id, warehouse_id, count(DISTINCT date) AS days, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) = 365 AS complete
+FROM ({parsed}) WHERE date IS NOT NULL AND sku_id IS NOT NULL AND warehouse_id IS NOT NULL
+GROUP BY sku_id, warehouse_id
+"""
+    out["constant_columns"] = " UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, count(DISTINCT {clean_text_sql(c)}) AS distinct_values,
+                   count(DISTINCT {clean_text_sql(c)}) <= 1 AS constant FROM stock_extract"""
+        for c in RAW_COLUMNS
+    )
+    out["raw_text_profile"] = " UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, count(*) AS rows,
+                   count_if({clean_text_sql(c)} IS NULL) AS missing,
+                   count_if({clean_text_sql(c)} IS NOT NULL AND {c} <> {_TRIM_SQL.format(c=c)}) AS padded,
+                   count(DISTINCT {clean_text_sql(c)}) AS distinct_values,
+                   CAST(max(length({c})) AS INTEGER) AS max_length FROM stock_extract"""
+        for c in RAW_COLUMNS
+    )
+    with_raw = parsed_sql("stock_extract").replace(
+        "SELECT CASE WHEN regexp_full_match(date", "SELECT raw_date, CASE WHEN regexp_full_match(date", 1
+    ).replace("FROM (SELECT ", "FROM (SELECT date AS raw_date, ", 1)
+    keyed = "sku_id IS NOT NULL AND warehouse_id IS NOT NULL"
+    metrics = [
+        ("rows", "(SELECT count(*) FROM stock_extract)"),
+        ("columns", "17"),
+        (
+            "duplicate_rows",
+            "((SELECT count(*) FROM stock_extract) - (SELECT count(*) FROM (SELECT DISTINCT * FROM stock_extract)))",
+        ),
+    ]
+    metrics += [(f"nulls_{c}", f"(SELECT count_if({c} IS NULL) FROM ({parsed}))") for c in STAGING_COLUMNS]
+    metrics += [
+        (
+            "duplicated_keys",
+            f"(SELECT count(*) FROM (SELECT 1 FROM ({parsed}) WHERE date IS NOT NULL AND {keyed} "
+            "GROUP BY date, sku_id, warehouse_id HAVING count(*) > 1))",
+        ),
+        ("skus", f"(SELECT count(DISTINCT sku_id) FROM ({parsed}))"),
+        ("warehouses", f"(SELECT count(DISTINCT warehouse_id) FROM ({parsed}))"),
+        ("pairs", f"(SELECT count(*) FROM (SELECT DISTINCT sku_id, warehouse_id FROM ({parsed}) WHERE {keyed}))"),
+        (
+            "incomplete_pairs",
+            f"(SELECT count_if(d <> 365) FROM (SELECT count(DISTINCT date) AS d FROM ({parsed}) WHERE {keyed} "
+            "GROUP BY sku_id, warehouse_id))",
+        ),
+        (
+            "varying_reorder_point",
+            f"(SELECT count_if(n > 1) FROM (SELECT count(DISTINCT reorder_point) AS n FROM ({parsed}) WHERE {keyed} "
+            "GROUP BY sku_id, warehouse_id))",
+        ),
+        (
+            "varying_lead_time",
+            f"(SELECT count_if(n > 1) FROM (SELECT count(DISTINCT supplier_lead_time_days) AS n FROM ({parsed}) "
+            f"WHERE {keyed} GROUP BY sku_id, warehouse_id))",
+        ),
+        (
+            "unparseable_dates",
+            f"(SELECT count_if({clean_text_sql('raw_date')} IS NOT NULL AND date IS NULL) FROM ({with_raw}))",
+        ),
+    ]
+    out["eda_findings_report"] = " UNION ALL ".join(
+        f"SELECT '{m}' AS metric, CAST({expr} AS BIGINT) AS value" for m, expr in metrics
+    )
+    return out
+
+
+_SQL = _reference_sql()
+DESCRIBE_METRICS_SQL = _SQL["describe_metrics"]
+DISTINCT_VALUES_SQL = _SQL["distinct_values"]
+VALUE_SHARES_SQL = _SQL["value_shares"]
+PARAMETER_VARIABILITY_SQL = _SQL["parameter_variability"]
+DAYS_PER_PAIR_SQL = _SQL["days_per_pair"]
+CONSTANT_COLUMNS_SQL = _SQL["constant_columns"]
+RAW_TEXT_PROFILE_SQL = _SQL["raw_text_profile"]
+EDA_FINDINGS_REPORT_SQL = _SQL["eda_findings_report"]

@@ -271,3 +271,115 @@ def stock_flow_reconciliation(panel: DataFrame) -> DataFrame:
         .when(F.col("gap") > 0, F.lit("surplus"))
         .otherwise(F.lit("shortfall")),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, over the stored tables as views of their names.
+# ---------------------------------------------------------------------------------------------
+
+
+def _reference_sql() -> dict[str, str]:
+    from stocklens.operators.prepare import DEDUPLICATED_PANEL_SQL as panel
+    from stocklens.operators.prepare import PARSED_EXTRACT_SQL as parsed
+    from stocklens.operators.prepare import _TRIM_SQL, clean_text_sql, parsed_sql
+
+    out = {}
+    flags = parsed_sql("stock_extract", ("stockout_flag", "promotion_flag"))
+    from stocklens.operators.prepare import parse_bigint_sql
+
+    typed_flags = (
+        f"SELECT * REPLACE ({parse_bigint_sql('stockout_flag')} AS stockout_flag, "
+        f"{parse_bigint_sql('promotion_flag')} AS promotion_flag) FROM ({flags})"
+    )
+    out["range_checks"] = " UNION ALL ".join(
+        f"SELECT '{c}' AS rule, count_if({c} IS NOT NULL AND NOT ({cond})) AS violations, "
+        f"count_if({c} IS NULL) AS unknown FROM ({typed_flags})"
+        for c, cond in RANGE_RULES
+    )
+    out["margin_check"] = f"""
+SELECT CASE WHEN grouping(warehouse_id) = 0 THEN warehouse_id END AS warehouse_id,
+       avg(unit_price) AS mean_price, avg(unit_cost) AS mean_cost, avg(unit_price) > avg(unit_cost) AS price_above_cost
+FROM ({panel}) GROUP BY ROLLUP (warehouse_id)
+"""
+    out["order_activity"] = f"""
+SELECT CASE WHEN grouping(warehouse_id) = 0 THEN warehouse_id END AS warehouse_id,
+       count(order_quantity) AS days, count_if(order_quantity > 0) AS order_days,
+       CASE WHEN count(order_quantity) > 0
+            THEN CAST(count(order_quantity) - count_if(order_quantity > 0) AS DOUBLE) / count(order_quantity) END
+         AS no_order_share,
+       max(order_quantity) AS largest_order
+FROM ({panel}) GROUP BY ROLLUP (warehouse_id)
+"""
+    prev = f"""
+SELECT a.*, b.inventory_level AS prev_inventory_level, b.reorder_point AS prev_reorder_point, b.date IS NOT NULL AS has_prev
+FROM ({panel}) a LEFT JOIN ({panel}) b
+  ON b.sku_id = a.sku_id AND b.warehouse_id = a.warehouse_id AND b.date = a.date - INTERVAL 1 DAY
+"""
+    out["reorder_trigger_check"] = f"""
+SELECT ordered, below_before, count(*) AS days FROM (
+  SELECT order_quantity > 0 AS ordered, prev_inventory_level < prev_reorder_point AS below_before
+  FROM ({prev}) WHERE has_prev)
+WHERE ordered IS NOT NULL AND below_before IS NOT NULL GROUP BY ALL
+"""
+    out["reorder_events"] = f"""
+SELECT date, sku_id, warehouse_id, order_quantity, inventory_level, reorder_point,
+       inventory_level < reorder_point AS below_reorder_point, prev_inventory_level AS previous_stock
+FROM ({prev}) WHERE order_quantity > 0
+"""
+    out["warehouse_region_dependency"] = f"""
+SELECT warehouse_id, count(*) AS regions, list(r ORDER BY r) AS region_values FROM (
+  SELECT DISTINCT {clean_text_sql('warehouse_id')} AS warehouse_id, upper({clean_text_sql('region')}) AS r FROM stock_extract)
+WHERE warehouse_id IS NOT NULL AND r IS NOT NULL GROUP BY warehouse_id HAVING count(*) > 1
+"""
+    out["missing_pairs"] = f"""
+SELECT s.sku_id, w.warehouse_id
+FROM (SELECT DISTINCT sku_id FROM ({panel})) s CROSS JOIN (SELECT DISTINCT warehouse_id FROM ({panel})) w
+ANTI JOIN (SELECT DISTINCT sku_id, warehouse_id FROM ({panel})) p USING (sku_id, warehouse_id)
+"""
+    out["calendar_gaps"] = f"""
+SELECT sku_id, warehouse_id, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date - prev - 1 AS BIGINT) AS gap_days
+FROM (SELECT *, lag(date) OVER (PARTITION BY sku_id, warehouse_id ORDER BY date) AS prev
+      FROM (SELECT DISTINCT sku_id, warehouse_id, date FROM ({parsed})
+            WHERE date IS NOT NULL AND sku_id IS NOT NULL AND warehouse_id IS NOT NULL))
+WHERE date - prev > 1
+"""
+    out["entity_lifespan"] = f"""
+WITH d AS (SELECT * FROM ({parsed}) WHERE date IS NOT NULL), span AS (SELECT min(date) AS lo, max(date) AS hi FROM d),
+e AS (
+  SELECT 'sku' AS entity_type, sku_id AS entity_id, min(date) AS first_date, max(date) AS last_date FROM d
+  WHERE sku_id IS NOT NULL GROUP BY sku_id
+  UNION ALL
+  SELECT 'warehouse', warehouse_id, min(date), max(date) FROM d WHERE warehouse_id IS NOT NULL GROUP BY warehouse_id)
+SELECT e.*, first_date > lo AS late_start, last_date < hi AS early_end FROM e, span
+"""
+    out["parameter_change_log"] = " UNION ALL ".join(
+        f"""SELECT sku_id, warehouse_id, date, '{p}' AS parameter, old_value, new_value FROM (
+              SELECT sku_id, warehouse_id, date, CAST({p} AS DOUBLE) AS new_value,
+                     lag(CAST({p} AS DOUBLE)) OVER (PARTITION BY sku_id, warehouse_id ORDER BY date) AS old_value
+              FROM ({panel}) WHERE {p} IS NOT NULL)
+            WHERE old_value IS NOT NULL AND old_value <> new_value"""
+        for p in LOGGED_PARAMETERS
+    )
+    site_ids = f"SELECT DISTINCT {_TRIM_SQL.format(c='warehouse_id')} AS warehouse_id FROM warehouse_sites"
+    out["unknown_warehouses"] = f"""
+SELECT warehouse_id, 'not_in_sites' AS issue, count(*) AS rows FROM ({panel})
+WHERE warehouse_id NOT IN ({site_ids}) GROUP BY warehouse_id
+UNION ALL
+SELECT warehouse_id, 'no_stock_rows', 0 FROM ({site_ids}) WHERE warehouse_id NOT IN (SELECT warehouse_id FROM ({panel}))
+"""
+    return out
+
+
+_SQL = _reference_sql()
+RANGE_CHECKS_SQL = _SQL["range_checks"]
+MARGIN_CHECK_SQL = _SQL["margin_check"]
+ORDER_ACTIVITY_SQL = _SQL["order_activity"]
+REORDER_TRIGGER_CHECK_SQL = _SQL["reorder_trigger_check"]
+REORDER_EVENTS_SQL = _SQL["reorder_events"]
+WAREHOUSE_REGION_DEPENDENCY_SQL = _SQL["warehouse_region_dependency"]
+MISSING_PAIRS_SQL = _SQL["missing_pairs"]
+CALENDAR_GAPS_SQL = _SQL["calendar_gaps"]
+ENTITY_LIFESPAN_SQL = _SQL["entity_lifespan"]
+PARAMETER_CHANGE_LOG_SQL = _SQL["parameter_change_log"]
+UNKNOWN_WAREHOUSES_SQL = _SQL["unknown_warehouses"]

@@ -109,3 +109,71 @@ def risk_segments_after_redelivery(extract: DataFrame, redelivery: DataFrame) ->
         "snapshot_after",
         (~F.col("segment_before").eqNullSafe(F.col("segment_after"))).alias("changed"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, over the stored tables as views of their names.
+# ---------------------------------------------------------------------------------------------
+
+
+def _reference_sql() -> dict[str, str]:
+    from stocklens.operators.prepare import DEDUPLICATED_PANEL_SQL as panel
+    from stocklens.operators.prepare import PARSED_EXTRACT_SQL, STAGED_DATE_REPAIR_SQL, panel_sql, parsed_sql
+    from stocklens.operators.risk import position_sql, risk_sql
+
+    out = {}
+    red_parsed = parsed_sql("stock_redelivery")
+    red_panel = panel_sql(red_parsed)
+    keyed = "WHERE date IS NOT NULL AND sku_id IS NOT NULL AND warehouse_id IS NOT NULL"
+    out["redelivery_diff"] = f"""
+WITH n AS (SELECT DISTINCT * FROM ({red_parsed}) {keyed}),
+ng AS (SELECT date, sku_id, warehouse_id, count(*) AS copies, any_value(inventory_level) AS inv FROM n GROUP BY ALL),
+o AS (SELECT DISTINCT date, sku_id, warehouse_id FROM ({PARSED_EXTRACT_SQL}) {keyed}),
+p AS ({panel})
+SELECT ng.date, ng.sku_id, ng.warehouse_id,
+       CASE WHEN ng.copies > 1 THEN 'conflicting'
+            WHEN o.date IS NULL THEN 'late'
+            WHEN EXISTS (SELECT 1 FROM p JOIN n USING (date, sku_id, warehouse_id)
+                         WHERE p.date = ng.date AND p.sku_id = ng.sku_id AND p.warehouse_id = ng.warehouse_id
+                           AND p.units_sold IS NOT DISTINCT FROM n.units_sold
+                           AND p.inventory_level IS NOT DISTINCT FROM n.inventory_level
+                           AND p.supplier_lead_time_days IS NOT DISTINCT FROM n.supplier_lead_time_days
+                           AND p.reorder_point IS NOT DISTINCT FROM n.reorder_point
+                           AND p.order_quantity IS NOT DISTINCT FROM n.order_quantity
+                           AND p.unit_cost IS NOT DISTINCT FROM n.unit_cost
+                           AND p.unit_price IS NOT DISTINCT FROM n.unit_price) THEN 'identical'
+            ELSE 'restated' END AS kind,
+       (SELECT p.inventory_level FROM p WHERE p.date = ng.date AND p.sku_id = ng.sku_id AND p.warehouse_id = ng.warehouse_id)
+         AS old_inventory_level,
+       CASE WHEN ng.copies = 1 THEN ng.inv END AS new_inventory_level
+FROM ng LEFT JOIN o USING (date, sku_id, warehouse_id)
+"""
+    merged = f"""
+SELECT * FROM ({red_panel})
+UNION ALL
+SELECT * FROM ({panel}) ANTI JOIN ({red_panel}) r USING (date, sku_id, warehouse_id)
+"""
+    out["redelivery_upsert"] = merged
+    staged = panel_sql(STAGED_DATE_REPAIR_SQL)
+    out["history_and_current_panel"] = f"""
+SELECT *, 'extract' AS source FROM ({panel})
+UNION ALL
+SELECT *, 'staged' AS source FROM ({staged}) ANTI JOIN ({panel}) e USING (date, sku_id, warehouse_id)
+"""
+    before = risk_sql(position_sql(panel))
+    after = risk_sql(position_sql(merged))
+    out["risk_segments_after_redelivery"] = f"""
+SELECT coalesce(b.sku_id, a.sku_id) AS sku_id, coalesce(b.warehouse_id, a.warehouse_id) AS warehouse_id,
+       b.segment AS segment_before, a.segment AS segment_after,
+       b.snapshot_date AS snapshot_before, a.snapshot_date AS snapshot_after,
+       b.segment IS DISTINCT FROM a.segment AS changed
+FROM ({before}) b FULL OUTER JOIN ({after}) a ON a.sku_id = b.sku_id AND a.warehouse_id = b.warehouse_id
+"""
+    return out
+
+
+_SQL = _reference_sql()
+REDELIVERY_DIFF_SQL = _SQL["redelivery_diff"]
+REDELIVERY_UPSERT_SQL = _SQL["redelivery_upsert"]
+HISTORY_AND_CURRENT_PANEL_SQL = _SQL["history_and_current_panel"]
+RISK_SEGMENTS_AFTER_REDELIVERY_SQL = _SQL["risk_segments_after_redelivery"]

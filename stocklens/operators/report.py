@@ -76,3 +76,58 @@ def period_velocity(panel: DataFrame, previous: tuple, current: tuple) -> DataFr
         F.avg(F.when(in_cur, F.col("units_sold"))).alias("current_velocity"),
     )
     return agg.withColumn("ratio", F.try_divide(F.col("current_velocity"), F.col("prior_velocity")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same results, over the stored tables as views of their names.
+# ---------------------------------------------------------------------------------------------
+
+
+def _reference_sql() -> dict[str, str]:
+    from stocklens.operators.prepare import DEDUPLICATED_PANEL_SQL as panel
+    from stocklens.operators.prepare import _TRIM_SQL
+    from stocklens.operators.redelivery import HISTORY_AND_CURRENT_PANEL_SQL as history
+
+    out = {}
+    out["sales_trend"] = f"""
+SELECT sku_id, warehouse_id, date,
+       avg(units_sold) OVER (PARTITION BY sku_id, warehouse_id ORDER BY date
+                             RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW) AS trailing_mean,
+       avg(units_sold) OVER (PARTITION BY sku_id, warehouse_id ORDER BY date
+                             RANGE BETWEEN INTERVAL 55 DAY PRECEDING AND INTERVAL 28 DAY PRECEDING) AS previous_mean,
+       trailing_mean - previous_mean AS change
+FROM ({panel})
+"""
+    daily = f"""
+SELECT warehouse_id, date, count(*) AS pairs, CAST(coalesce(sum(inventory_level), 0) AS BIGINT) AS stock_units,
+       coalesce(sum(inventory_level * unit_cost), 0.0) AS stock_value
+FROM ({panel}) GROUP BY warehouse_id, date
+"""
+    out["daily_stock_value"] = daily
+    out["warehouse_capacity_use"] = f"""
+SELECT d.warehouse_id, d.date, d.stock_units, s.capacity_units,
+       CASE WHEN s.capacity_units <> 0 THEN CAST(d.stock_units AS DOUBLE) / s.capacity_units END AS utilisation,
+       d.stock_units > s.capacity_units AS over_capacity
+FROM ({daily}) d JOIN (SELECT {_TRIM_SQL.format(c='warehouse_id')} AS warehouse_id, capacity_units FROM warehouse_sites) s
+  USING (warehouse_id)
+"""
+    out["velocity_year_over_year"] = f"""
+WITH h AS ({history}), y AS (SELECT max(year(date)) AS y FROM h WHERE source = 'extract'),
+p AS (
+  SELECT sku_id, warehouse_id,
+         avg(CASE WHEN date BETWEEN make_date(y - 1, 10, 1) AND make_date(y - 1, 12, 31) THEN units_sold END) AS prior_velocity,
+         avg(CASE WHEN date BETWEEN make_date(y, 10, 1) AND make_date(y, 12, 31) THEN units_sold END) AS current_velocity
+  FROM h, y
+  WHERE date BETWEEN make_date(y - 1, 10, 1) AND make_date(y - 1, 12, 31)
+     OR date BETWEEN make_date(y, 10, 1) AND make_date(y, 12, 31)
+  GROUP BY sku_id, warehouse_id)
+SELECT *, CASE WHEN prior_velocity <> 0 THEN current_velocity / prior_velocity END AS ratio FROM p
+"""
+    return out
+
+
+_SQL = _reference_sql()
+SALES_TREND_SQL = _SQL["sales_trend"]
+DAILY_STOCK_VALUE_SQL = _SQL["daily_stock_value"]
+WAREHOUSE_CAPACITY_USE_SQL = _SQL["warehouse_capacity_use"]
+VELOCITY_YEAR_OVER_YEAR_SQL = _SQL["velocity_year_over_year"]

@@ -340,10 +340,10 @@ def _build_sql():
     out["stockout_risk_segments"] = _segments_sql(panel)
     out["daily_alert_counts"] = f"""
 SELECT warehouse_id, date, count(*) AS pairs,
-       count_if(inventory_level < reorder_point) AS below,
+       count_if(coalesce(inventory_level < reorder_point, false)) AS below,
        count_if(inventory_level IS NULL OR reorder_point IS NULL) AS unknown,
        CASE WHEN count(*) - count_if(inventory_level IS NULL OR reorder_point IS NULL) > 0
-            THEN CAST(count_if(inventory_level < reorder_point) AS DOUBLE)
+            THEN CAST(count_if(coalesce(inventory_level < reorder_point, false)) AS DOUBLE)
                  / (count(*) - count_if(inventory_level IS NULL OR reorder_point IS NULL)) END AS below_share
 FROM ({panel}) GROUP BY warehouse_id, date
 """
