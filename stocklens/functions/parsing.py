@@ -48,22 +48,30 @@ def clean_text(c: Column | str) -> Column:
 
 
 def parse_bigint(c: Column | str) -> Column:
-    """A 64-bit integer from text: sign and digits, or a zero fraction; anything else is null."""
+    """A 64-bit integer from text: sign and digits, or a zero fraction; anything else is null.
+
+    Plain integers take the direct cast; the pattern is only tested on the rare values the cast
+    refuses, such as ``123.0``.
+    """
     t = clean_text(c)
     whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(INTEGER_PATTERN), whole.try_cast("bigint"))
+    return F.coalesce(t.try_cast("bigint"), F.when(t.rlike(INTEGER_PATTERN), whole.try_cast("bigint")))
+
+
+def _decimal(t: Column) -> Column:
+    # Only digits, points and signs may remain; the cast then rejects any malformed arrangement,
+    # while exponents, ``Infinity`` and type suffixes never reach it.
+    return F.when(F.translate(t, "0123456789.+-", "") == "", t.try_cast("double"))
 
 
 def parse_double(c: Column | str) -> Column:
     """A double from a decimal number written with a point; anything else is null."""
-    t = clean_text(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return _decimal(clean_text(c))
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
     """A double from a decimal number written with a point or a comma; anything else is null."""
-    t = F.translate(clean_text(c), ",", ".")
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return _decimal(F.translate(clean_text(c), ",", "."))
 
 
 def parse_day(c: Column | str) -> Column:
