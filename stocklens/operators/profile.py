@@ -293,13 +293,52 @@ def key_uniqueness(df: DataFrame, keys=GRAIN) -> DataFrame:
 
 
 def entity_counts(parsed: DataFrame) -> DataFrame:
-    """Exact distinct products, warehouses, pairs and days."""
-    pairs = parsed.filter(F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull()).select(*PAIR).distinct()
-    one = pairs.agg(F.count(F.lit(1)).alias("pairs"))
-    skus = parsed.agg(F.count_distinct("sku_id").alias("skus"))
-    whs = parsed.agg(F.count_distinct("warehouse_id").alias("warehouses"))
-    days = parsed.agg(F.count_distinct("date").alias("days"))
-    return skus.crossJoin(whs).crossJoin(one).crossJoin(days)
+    """Exact distinct products, warehouses, pairs and days, in one row.
+
+    Each count is the number of distinct (kind, value) rows after one grouping on both, so the
+    repeated values collapse map-side and no per-column ``Expand`` is needed.
+    """
+    pair = F.when(F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull(), F.concat_ws("\u0000", *PAIR))
+    stacked = parsed.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("skus").alias("kind"), F.col("sku_id").alias("value")),
+                F.struct(F.lit("warehouses").alias("kind"), F.col("warehouse_id").alias("value")),
+                F.struct(F.lit("pairs").alias("kind"), pair.alias("value")),
+                F.struct(F.lit("days").alias("kind"), F.col("date").cast("string").alias("value")),
+            )
+        )
+    ).filter(F.col("value").isNotNull())
+    per_kind = stacked.groupBy("kind", "value").agg(F.lit(1).alias("_one")).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    wide = per_kind.groupBy().pivot("kind", ["skus", "warehouses", "pairs", "days"]).agg(F.first("n"))
+    return wide.select(*[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in ("skus", "warehouses", "pairs", "days")])
+
+
+def panel_completeness(parsed: DataFrame, expected_days: int = 365) -> DataFrame:
+    """Pairs seen against products x warehouses, and pairs whose day count is not the expected one.
+
+    One row: skus, warehouses, possible_pairs (their product), seen_pairs, and incomplete_pairs,
+    the seen pairs whose number of distinct non-null days differs from ``expected_days``.
+    """
+    keyed = parsed.filter(F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull())
+    days = (
+        keyed.select(*PAIR, "date")
+        .distinct()
+        .groupBy(*PAIR)
+        .agg(F.count("date").alias("_days"))
+    )
+    pairs = days.agg(
+        F.count(F.lit(1)).alias("seen_pairs"),
+        F.count_if(F.col("_days") != expected_days).alias("incomplete_pairs"),
+    )
+    entities = keyed.agg(F.count_distinct("sku_id").alias("skus"), F.count_distinct("warehouse_id").alias("warehouses"))
+    return entities.crossJoin(pairs).select(
+        "skus",
+        "warehouses",
+        (F.col("skus") * F.col("warehouses")).alias("possible_pairs"),
+        "seen_pairs",
+        "incomplete_pairs",
+    )
 
 
 def approx_entity_counts(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -465,3 +504,43 @@ DAYS_PER_PAIR_SQL = _SQL["days_per_pair"]
 CONSTANT_COLUMNS_SQL = _SQL["constant_columns"]
 RAW_TEXT_PROFILE_SQL = _SQL["raw_text_profile"]
 EDA_FINDINGS_REPORT_SQL = _SQL["eda_findings_report"]
+
+
+def _added_sql() -> dict[str, str]:
+    from stocklens.operators.prepare import PARSED_EXTRACT_SQL as parsed
+
+    keyed = "sku_id IS NOT NULL AND warehouse_id IS NOT NULL"
+    types = {c: staging_type_name(c) for c in STAGING_COLUMNS}
+    return {
+        "table_profile": " UNION ALL ".join(
+            f"SELECT '{c}' AS column_name, '{types[c]}' AS type, count(*) AS rows, count({c}) AS non_null, "
+            f"count(*) - count({c}) AS nulls FROM ({parsed})"
+            for c in STAGING_COLUMNS
+        ),
+        "duplicate_rows": "SELECT CAST((SELECT count(*) FROM stock_extract) - "
+        "(SELECT count(*) FROM (SELECT DISTINCT * FROM stock_extract)) AS BIGINT) AS duplicate_rows",
+        "key_uniqueness": f"SELECT count(*) AS duplicated_keys FROM (SELECT 1 FROM ({parsed}) "
+        f"WHERE date IS NOT NULL AND {keyed} GROUP BY date, sku_id, warehouse_id HAVING count(*) > 1)",
+        "entity_counts": f"""
+SELECT count(DISTINCT sku_id) AS skus, count(DISTINCT warehouse_id) AS warehouses,
+       (SELECT count(*) FROM (SELECT DISTINCT sku_id, warehouse_id FROM ({parsed}) WHERE {keyed})) AS pairs,
+       count(DISTINCT date) AS days
+FROM ({parsed})
+""",
+        "panel_completeness": f"""
+WITH k AS (SELECT * FROM ({parsed}) WHERE {keyed}),
+d AS (SELECT sku_id, warehouse_id, count(DISTINCT date) AS n FROM k GROUP BY ALL)
+SELECT count(DISTINCT sku_id) AS skus, count(DISTINCT warehouse_id) AS warehouses,
+       count(DISTINCT sku_id) * count(DISTINCT warehouse_id) AS possible_pairs,
+       (SELECT count(*) FROM d) AS seen_pairs, (SELECT count_if(n <> 365) FROM d) AS incomplete_pairs
+FROM k
+""",
+    }
+
+
+_ADDED = _added_sql()
+TABLE_PROFILE_SQL = _ADDED["table_profile"]
+DUPLICATE_ROWS_SQL = _ADDED["duplicate_rows"]
+KEY_UNIQUENESS_SQL = _ADDED["key_uniqueness"]
+ENTITY_COUNTS_SQL = _ADDED["entity_counts"]
+PANEL_COMPLETENESS_SQL = _ADDED["panel_completeness"]

@@ -153,6 +153,26 @@ def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_entity_counts(parsed_extract(spark, data_dir))
 
 
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_profile(parsed_extract(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.duplicate_rows(read_table(spark, data_dir, "stock_extract"))
+
+
+def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.key_uniqueness(parsed_extract(spark, data_dir))
+
+
+def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.entity_counts(parsed_extract(spark, data_dir))
+
+
+def panel_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.panel_completeness(parsed_extract(spark, data_dir))
+
+
 def eda_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_extract(spark, data_dir)
     parsed = raw.select(*prepare.staging_columns(raw), F.col("date").alias("_raw_date"))

@@ -55,6 +55,11 @@ CASES = {
     "redelivery_upsert": (jobs.redelivery_upsert, redelivery.REDELIVERY_UPSERT_SQL),
     "history_and_current_panel": (jobs.history_and_current_panel, redelivery.HISTORY_AND_CURRENT_PANEL_SQL),
     "risk_segments_after_redelivery": (jobs.risk_segments_after_redelivery, redelivery.RISK_SEGMENTS_AFTER_REDELIVERY_SQL),
+    "table_profile": (jobs.table_profile, profile.TABLE_PROFILE_SQL),
+    "duplicate_rows": (jobs.duplicate_rows, profile.DUPLICATE_ROWS_SQL),
+    "key_uniqueness": (jobs.key_uniqueness, profile.KEY_UNIQUENESS_SQL),
+    "entity_counts": (jobs.entity_counts, profile.ENTITY_COUNTS_SQL),
+    "panel_completeness": (jobs.panel_completeness, profile.PANEL_COMPLETENESS_SQL),
 }
 
 
