@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocklens.session import materialize
+
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 10_000
 # Groups with at most this many distinct values are ranked with one window per group: the count is
@@ -28,6 +30,21 @@ DEFAULT_ACCURACY = 10_000
 SINGLE_WINDOW_LIMIT = 1_000_000
 
 
+def _histogram(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None) -> DataFrame:
+    """Each group's distinct values with their total weight (row count by default), written once.
+
+    Null values are kept as one row per group, so groups without any value still appear. Everything
+    after this step reads the histogram, never the input again.
+    """
+    weight = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    return materialize(df.groupBy(*group_cols, value_col).agg(weight.alias("weight")))
+
+
+def _largest_group(histogram: DataFrame, group_cols: list[str], value_col: str) -> int:
+    known = histogram.filter(F.col(value_col).isNotNull())
+    return known.groupBy(*group_cols).count().agg(F.max("count")).collect()[0][0] or 0
+
+
 def _group_join(df: DataFrame, small: DataFrame, group_cols: list[str]) -> DataFrame:
     # ``small`` has one row per group (or per group and bucket), bounded by the caller's number of
     # groups times the bucket count, so broadcasting it is safe.
@@ -71,18 +88,12 @@ def prefix_before(
     broadcast.
     """
     g = list(group_cols)
-    weight = F.sum(weight_col) if weight_col else F.count(F.lit(1))
     key = F.col(order_col).cast("double")
     if descending:
         key = -key
-    values = (
-        df.filter(F.col(order_col).isNotNull())
-        .groupBy(*g, order_col)
-        .agg(weight.alias("weight"))
-        .withColumn("_key", key)
-    )
-    largest = values.groupBy(*g).count().agg(F.max("count")).collect()[0][0] or 0
-    if largest <= SINGLE_WINDOW_LIMIT:
+    histogram = _histogram(df, g, order_col, weight_col)
+    values = histogram.filter(F.col(order_col).isNotNull()).withColumn("_key", key)
+    if _largest_group(histogram, g, order_col) <= SINGLE_WINDOW_LIMIT:
         earlier = Window.partitionBy(*g).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
         return values.select(
             *g, order_col, "weight", F.coalesce(F.sum("weight").over(earlier), F.lit(0)).alias("weight_before")
@@ -121,6 +132,7 @@ def values_at_ranks(
     value_col: str,
     ranks: DataFrame,
     rank_col: str = "rank",
+    weight_col: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """The value at each requested 1-based rank of a group's ascending non-null values.
@@ -129,7 +141,7 @@ def values_at_ranks(
     ``value_col``. Ranks outside 1..count find no value and are left out.
     """
     g = list(group_cols)
-    ranked = prefix_before(df, g, value_col, buckets=buckets)
+    ranked = prefix_before(df, g, value_col, weight_col=weight_col, buckets=buckets)
     condition = (F.col("weight_before") < F.col(rank_col)) & (
         F.col(rank_col) <= F.col("weight_before") + F.col("weight")
     )
@@ -160,7 +172,20 @@ def exact_quantiles(
     if not g:
         ungrouped = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, probabilities, buckets)
         return ungrouped.drop("_all")
-    counts = df.groupBy(*g).agg(F.count(value_col).alias("count"))
+    histogram = _histogram(df, g, value_col)
+    known = F.when(F.col(value_col).isNotNull(), F.col("weight")).otherwise(F.lit(0))
+    counts = histogram.groupBy(*g).agg(F.sum(known).cast("bigint").alias("count"))
+    if _largest_group(histogram, g, value_col) <= SINGLE_WINDOW_LIMIT:
+        # Every group has few distinct values: one exact, weighted percentile per group; its
+        # buffer holds at most that many (value, weight) entries.
+        names = list(probabilities)
+        found = histogram.filter(F.col(value_col).isNotNull()).groupBy(*g).agg(
+            F.percentile(F.col(value_col).cast("double"), [probabilities[n] for n in names], F.col("weight")).alias("_q")
+        )
+        return counts.join(found, g, "left").select(
+            *g, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+        )
+    df = histogram.filter(F.col(value_col).isNotNull())
     targets = []
     for name, p in probabilities.items():
         pos = F.lit(p) * (F.col("count") - 1)
@@ -179,7 +204,7 @@ def exact_quantiles(
     rank_rows = wanted.select(*g, F.col("_lo").alias("rank")).unionByName(
         wanted.select(*g, F.col("_hi").alias("rank"))
     ).distinct()
-    found = values_at_ranks(df, g, value_col, rank_rows, buckets=buckets)
+    found = values_at_ranks(df, g, value_col, rank_rows, weight_col="weight", buckets=buckets)
     lo = found.select(*g, F.col("rank").alias("_lo"), F.col(value_col).cast("double").alias("_vlo"))
     hi = found.select(*g, F.col("rank").alias("_hi"), F.col(value_col).cast("double").alias("_vhi"))
     interpolated = (

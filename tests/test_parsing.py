@@ -99,3 +99,18 @@ def test_header_normalization_of_the_extract(spark, small_dir):
     assert sum(r["kept"] for r in rows.values()) == 10
     assert all(r["normalized_name"] == r["normalized_name"].strip().lower() for r in rows.values())
     assert not rows["stockout_flag"]["kept"] and rows["date"]["kept"]
+
+
+def test_csv_export_reads_back_by_header_name(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/stock_extract.parquet")
+    # the same rows exported as CSV with reordered, padded and capitalised headers
+    renamed = raw.select(*[F.col(c).alias(f" {c.upper()} ") for c in reversed(raw.columns)])
+    path = str(tmp_path / "extract_csv")
+    renamed.write.option("header", True).csv(path)
+    from stocklens.sources.tables import csv_ingest
+
+    back = csv_ingest(spark, path)
+    assert sorted(back.columns) == sorted(raw.columns)
+    a = prepare_inventory(back)
+    b = prepare_inventory(raw)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
