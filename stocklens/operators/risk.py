@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.schema import PAIR
+from stocklens.session import materialize
 
 # Segment names, in the order they are decided: a null signal makes the segment unknown, both
 # signals make it critical, then the reorder alert alone, then the calibration alone.
@@ -146,7 +147,6 @@ def monthly_risk_snapshots(panel: DataFrame) -> DataFrame:
     sums into the as-of totals, and the latest row per month carries forward. One pass over the
     daily rows, whatever the number of months.
     """
-    ends = month_ends(panel)
     monthly = (
         panel.withColumn("as_of", F.last_day("date"))
         .groupBy(*PAIR, "as_of")
@@ -160,6 +160,10 @@ def monthly_risk_snapshots(panel: DataFrame) -> DataFrame:
             F.max_by("unit_cost", "date").alias("_cost"),
         )
     )
+    # One row per pair and month, read by the month range, the grid and the running totals:
+    # written once instead of recomputing the daily aggregation for each.
+    monthly = materialize(monthly)
+    ends = month_ends(monthly.select(F.col("as_of").alias("date")))
     first_month = monthly.groupBy(*PAIR).agg(F.min("as_of").alias("_first"))
     # Every pair at every month end from its first month on; the month ends are at most a few
     # hundred rows, so they are broadcast.

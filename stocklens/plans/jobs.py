@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.operators import classifier, overstock, prepare, profile, quality, redelivery, report, risk
-from stocklens.session import fresh_table_name, fresh_work_path
+from stocklens.session import fresh_table_name, fresh_work_path, materialize
 from stocklens.sources import staging
 from stocklens.sources.tables import read_raw_extract, read_table, stream_source
 from stocklens.streaming import staging as streams
@@ -174,8 +174,10 @@ def panel_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eda_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrity findings; the parsed rows (with the raw date text) are written once and every
+    count reads that copy instead of parsing the extract again."""
     raw = raw_extract(spark, data_dir)
-    parsed = raw.select(*prepare.staging_columns(raw), F.col("date").alias("_raw_date"))
+    parsed = materialize(raw.select(*prepare.staging_columns(raw), F.col("date").alias("_raw_date")))
     return profile.eda_findings_report(raw, parsed)
 
 
