@@ -57,23 +57,29 @@ def as_text(df: DataFrame) -> DataFrame:
     )
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, keys=()) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores over all cores.
 
     A Parquet file holding one row group cannot be split, so a small extract may arrive as one or
-    two tasks; parsing it is then single-threaded. Only such scans are redistributed (round
-    robin); a large table already yields many more splits than cores and is left untouched, so no
-    shuffle is ever added at scale.
+    two tasks; parsing it is then single-threaded. Only such scans are redistributed; a large table
+    already yields many more splits than cores and is left untouched, so no shuffle is ever added
+    at scale. With ``keys`` (column expressions) the rows are hash-partitioned on them, which is
+    deterministic on retry and lets later aggregations on the same keys reuse the partitioning;
+    otherwise they are dealt round robin.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
 def read_raw_extract(spark: SparkSession, base_dir: str, name: str = "stock_extract") -> DataFrame:
     """The raw extract of a data folder: every column as text, headers normalized."""
-    return normalize_columns(as_text(spread_small_scan(read_table(spark, base_dir, name))))
+    from stocklens.functions.parsing import clean_text
+
+    raw = normalize_columns(as_text(read_table(spark, base_dir, name)))
+    keys = [clean_text(c) for c in ("sku_id", "warehouse_id") if c in raw.columns]
+    return spread_small_scan(raw, keys)
 
 
 def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
