@@ -270,6 +270,18 @@ def parameter_variability(parsed: DataFrame, keys=PAIR, cols=("reorder_point", "
     )
 
 
+def parameter_stability(variability: DataFrame) -> DataFrame:
+    """Per pair setting, the number of pairs that show more than one value of it."""
+    return variability.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("reorder_point").alias("parameter"), F.col("reorder_points").alias("_n")),
+                F.struct(F.lit("supplier_lead_time_days").alias("parameter"), F.col("lead_times").alias("_n")),
+            )
+        )
+    ).groupBy("parameter").agg(F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("_n") > 1).alias("varying_pairs"))
+
+
 def days_per_pair(parsed: DataFrame, expected_days: int = 365) -> DataFrame:
     """Per pair: distinct observed days, first and last day, and whether the year is complete."""
     keyed = parsed.filter(F.col("date").isNotNull() & F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull())
@@ -506,6 +518,15 @@ RAW_TEXT_PROFILE_SQL = _SQL["raw_text_profile"]
 EDA_FINDINGS_REPORT_SQL = _SQL["eda_findings_report"]
 
 
+def _parsed_sql_text() -> str:
+    from stocklens.operators.prepare import PARSED_EXTRACT_SQL
+
+    return PARSED_EXTRACT_SQL
+
+
+_SQL_PARSED = _parsed_sql_text()
+
+
 def _added_sql() -> dict[str, str]:
     from stocklens.operators.prepare import PARSED_EXTRACT_SQL as parsed
 
@@ -539,8 +560,15 @@ FROM k
 
 
 _ADDED = _added_sql()
+_ADDED["parameter_stability"] = " UNION ALL ".join(
+    f"SELECT '{c}' AS parameter, count(*) AS pairs, count_if(n > 1) AS varying_pairs FROM ("
+    f"SELECT count(DISTINCT {c}) AS n FROM ({{parsed}}) WHERE sku_id IS NOT NULL AND warehouse_id IS NOT NULL "
+    "GROUP BY sku_id, warehouse_id)"
+    for c in ("reorder_point", "supplier_lead_time_days")
+)
 TABLE_PROFILE_SQL = _ADDED["table_profile"]
 DUPLICATE_ROWS_SQL = _ADDED["duplicate_rows"]
 KEY_UNIQUENESS_SQL = _ADDED["key_uniqueness"]
 ENTITY_COUNTS_SQL = _ADDED["entity_counts"]
 PANEL_COMPLETENESS_SQL = _ADDED["panel_completeness"]
+PARAMETER_STABILITY_SQL = _ADDED["parameter_stability"].replace("{parsed}", _SQL_PARSED)

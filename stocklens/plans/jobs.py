@@ -145,6 +145,10 @@ def parameter_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.parameter_variability(parsed_extract(spark, data_dir))
 
 
+def parameter_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.parameter_stability(profile.parameter_variability(parsed_extract(spark, data_dir)))
+
+
 def days_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.days_per_pair(parsed_extract(spark, data_dir))
 

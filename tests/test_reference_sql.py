@@ -60,6 +60,7 @@ CASES = {
     "key_uniqueness": (jobs.key_uniqueness, profile.KEY_UNIQUENESS_SQL),
     "entity_counts": (jobs.entity_counts, profile.ENTITY_COUNTS_SQL),
     "panel_completeness": (jobs.panel_completeness, profile.PANEL_COMPLETENESS_SQL),
+    "parameter_stability": (jobs.parameter_stability, profile.PARAMETER_STABILITY_SQL),
 }
 
 
