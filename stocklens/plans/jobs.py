@@ -18,6 +18,7 @@ from stocklens.operators import classifier, overstock, prepare, profile, quality
 from stocklens.session import fresh_table_name, fresh_work_path, materialize
 from stocklens.sources import staging
 from stocklens.sources.tables import read_raw_extract, read_table, stream_source
+from stocklens.streaming import pair_state
 from stocklens.streaming import staging as streams
 
 
@@ -385,7 +386,7 @@ def extract_stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_dirs(spark, "risk-stream")
-    return streams.streaming_risk_segments(spark, stream_source(data_dir, "stock_extract"), table, checkpoint)
+    return pair_state.streaming_risk_segments(spark, stream_source(data_dir, "stock_extract"), table, checkpoint)
 
 
 def weekly_stockout_stream(spark: SparkSession, data_dir: str) -> DataFrame:

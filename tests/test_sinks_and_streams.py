@@ -14,6 +14,7 @@ from stocklens.plans import jobs
 from stocklens.schema import GRAIN, STAGING_SCHEMA
 from stocklens.session import fresh_work_path
 from stocklens.sources import staging
+from stocklens.streaming import pair_state
 from stocklens.streaming import staging as streams
 
 
@@ -101,8 +102,13 @@ def test_stream_staging_resumes_after_a_crash(spark, small_dir):
 
 def test_streaming_risk_segments_equal_batch(spark, small_dir):
     source = _split_source(spark, small_dir)
-    got = streams.streaming_risk_segments(spark, source, fresh_work_path(spark, "t"), fresh_work_path(spark, "c"), 1)
-    assert _same(got, stockout_risk_segments(jobs.panel(spark, small_dir)))
+    root, checkpoint = fresh_work_path(spark, "t"), fresh_work_path(spark, "c")
+    got = pair_state.streaming_risk_segments(spark, source, root, checkpoint, 1)
+    want = stockout_risk_segments(jobs.panel(spark, small_dir))
+    assert _same(got, want)
+    # the older design, recomputing touched pairs from the staged grains, agrees as well
+    older = streams.streaming_risk_segments(spark, source, fresh_work_path(spark, "t"), fresh_work_path(spark, "c"), 1)
+    assert _same(older, want)
 
 
 def test_weekly_stream_counts_copies_once(spark, small_dir):
@@ -117,3 +123,31 @@ def test_weekly_stream_counts_copies_once(spark, small_dir):
     )
     assert _same(got.select(*expected.columns), expected)
     assert all(r["week"].weekday() == 0 for r in got.select("week").distinct().collect())
+
+
+def test_pair_state_stream_resumes_after_a_crash(spark, small_dir):
+    source = _split_source(spark, small_dir, parts=4)
+    root, checkpoint = fresh_work_path(spark, "t"), fresh_work_path(spark, "c")
+    parsed = prepare_inventory(streams.raw_stream(spark, source, 1))
+    live = parsed.dropna(subset=list(GRAIN)).groupBy("sku_id", "warehouse_id").applyInPandasWithState(
+        pair_state._update_pair, pair_state.OUTPUT_SCHEMA, pair_state.STATE_SCHEMA, "update", "NoTimeout"
+    )
+
+    def crash_after_writing_batch_one(batch, batch_id):
+        streams._write_batch(batch, f"{root}/pairs", batch_id)
+        if batch_id == 1:
+            # a stop after the batch's output is written but before the batch is committed
+            raise RuntimeError("stopped for the test")
+
+    query = (
+        live.writeStream.outputMode("update")
+        .foreachBatch(crash_after_writing_batch_one)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        query.awaitTermination(120)
+        raise AssertionError("the stream should have stopped with an error")
+    got = pair_state.streaming_risk_segments(spark, source, root, checkpoint, 1)
+    assert _same(got, stockout_risk_segments(jobs.panel(spark, small_dir)))
