@@ -339,9 +339,11 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the extract's panel as a versioned table, then upsert the redelivery into it by grain."""
-    table = staging.VersionedPanel(spark, fresh_work_path(spark, "staging-panel"))
-    table.replace(panel(spark, data_dir))
+    """Stage the extract's panel as a day-partitioned table, then upsert the redelivery into it by
+    grain, rewriting only the days the delivery touches; conflicting redelivered grains go to a
+    quarantine side table and are not applied."""
+    table = staging.DatePartitionedPanel(spark, fresh_work_path(spark, "staging-panel"))
+    table.create(panel(spark, data_dir))
     delivered = parsed_redelivery(spark, data_dir)
     staging.write_side_table(redelivery.redelivery_quarantine(delivered), fresh_work_path(spark, "redelivery-quarantine"))
     return table.upsert(prepare.deduplicate(delivered))

@@ -149,3 +149,42 @@ class VersionedPanel:
         kept = base.join(delivery_panel.select(*GRAIN), list(GRAIN), "left_anti")
         merged = delivery_panel.select(*STAGING_COLUMNS).unionByName(kept)
         return self.replace(merged)
+
+
+class DatePartitionedPanel:
+    """A staging panel stored as a Parquet table partitioned by day, updated in place by grain.
+
+    An upsert rewrites only the day partitions that the delivery touches (dynamic partition
+    overwrite): each such day becomes its current rows minus the delivered grains, plus the
+    delivered rows. The new content of those days is written to the checkpoint folder first, so the
+    overwrite never reads the files it replaces. Applying the same delivery again rewrites the same
+    days with the same rows, so an interrupted update is repaired by running it again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def current(self) -> DataFrame:
+        return read_staging_dataset(self.spark, self.path)
+
+    def create(self, panel: DataFrame) -> DataFrame:
+        panel.select(*STAGING_COLUMNS).write.mode("errorifexists").partitionBy("date").parquet(self.path)
+        return self.current()
+
+    def upsert(self, delivery_panel: DataFrame) -> DataFrame:
+        from stocklens.session import materialize
+
+        delivered = delivery_panel.select(*STAGING_COLUMNS)
+        days = delivered.select("date").distinct()
+        # Only the touched days are read back; the partition filter prunes every other day.
+        touched = self.current().join(days, "date", "left_semi")
+        kept = touched.join(delivered.select(*GRAIN), list(GRAIN), "left_anti")
+        replacement = materialize(delivered.unionByName(kept))
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            replacement.write.mode("overwrite").partitionBy("date").parquet(self.path)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return self.current()

@@ -58,6 +58,19 @@ def test_upsert_is_idempotent(spark, small_dir):
     assert _same(twice, jobs.redelivery_upsert(spark, small_dir))
 
 
+def test_partitioned_upsert_rewrites_touched_days_only(spark, small_dir):
+    table = staging.DatePartitionedPanel(spark, fresh_work_path(spark, "panel"))
+    base = jobs.panel(spark, small_dir)
+    table.create(base)
+    delivery = deduplicate(jobs.parsed_redelivery(spark, small_dir))
+    once = spark.createDataFrame(table.upsert(delivery).collect(), STAGING_SCHEMA)
+    twice = table.upsert(delivery)
+    assert _same(once, twice)
+    assert _same(twice, jobs.redelivery_upsert(spark, small_dir))
+    untouched = base.join(delivery.select("date").distinct(), "date", "left_anti")
+    assert _same(twice.join(delivery.select("date").distinct(), "date", "left_anti"), untouched)
+
+
 def _split_source(spark, data_dir, parts=4):
     """The extract written as several files in a shuffled order, for a multi-batch stream."""
     folder = fresh_work_path(spark, "stream-source")
