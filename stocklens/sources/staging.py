@@ -168,8 +168,14 @@ class DatePartitionedPanel:
     def current(self) -> DataFrame:
         return read_staging_dataset(self.spark, self.path)
 
+    @staticmethod
+    def _by_day(df: DataFrame) -> DataFrame:
+        # Range-partitioned on (date, sku_id): each task holds a contiguous, size-balanced slice
+        # and writes few day folders, while a large day can still span several tasks.
+        return df.select(*STAGING_COLUMNS).repartitionByRange("date", "sku_id")
+
     def create(self, panel: DataFrame) -> DataFrame:
-        panel.select(*STAGING_COLUMNS).write.mode("errorifexists").partitionBy("date").parquet(self.path)
+        self._by_day(panel).write.mode("errorifexists").partitionBy("date").parquet(self.path)
         return self.current()
 
     def upsert(self, delivery_panel: DataFrame) -> DataFrame:
@@ -180,7 +186,7 @@ class DatePartitionedPanel:
         # Only the touched days are read back; the partition filter prunes every other day.
         touched = self.current().join(days, "date", "left_semi")
         kept = touched.join(delivered.select(*GRAIN), list(GRAIN), "left_anti")
-        replacement = materialize(delivered.unionByName(kept))
+        replacement = materialize(self._by_day(delivered.unionByName(kept)))
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
