@@ -168,6 +168,7 @@ def overstock_top_n(panel: DataFrame, n: int = 100, as_of=None) -> DataFrame:
         .orderBy(*order)
         .limit(n)
     )
+    # The rank window runs over the ``n`` rows left by the limit only.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "sku_id",

@@ -199,6 +199,7 @@ def risk_segment_transitions(snapshots: DataFrame) -> DataFrame:
     Unchanged segments count too; a pair counts only when present at both month ends.
     """
     ends = snapshots.select("as_of").distinct()
+    # One row per month end: this unpartitioned window holds as many rows as the span has months.
     step = Window.orderBy("as_of")
     consecutive = ends.select(
         F.lag("as_of").over(step).alias("from_as_of"), F.col("as_of").alias("to_as_of")
