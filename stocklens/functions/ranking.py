@@ -225,3 +225,19 @@ def exact_median(
 ) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values."""
     return exact_quantiles(df, group_cols, value_col, {name: 0.5})
+
+
+def top_n_per_group(df: DataFrame, group_cols, order, n: int, salts: int = 16) -> DataFrame:
+    """The first ``n`` rows of each group under ``order`` (a total order), numbered from 1 as ``rank``.
+
+    Rows are first ranked within (group, salt), the salt being a hash of the row, so a group holding
+    a large share of the rows is split over ``salts`` tasks; only the first ``n`` of each slice move
+    on, and the final ranking per group sees at most ``n * salts`` rows.
+    """
+    g = list(group_cols)
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts))
+    sliced = df.withColumn("_salt", salt)
+    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(*g, "_salt").orderBy(*order)))
+    kept = first.filter(F.col("_r") <= n).drop("_r", "_salt")
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*g).orderBy(*order)).cast("int"))
+    return ranked.filter(F.col("rank") <= n)

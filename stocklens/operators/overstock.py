@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.functions.ranking import exact_median, prefix_before
+from stocklens.functions.ranking import exact_median, prefix_before, top_n_per_group
 from stocklens.operators.risk import pair_position, risk_from_position
 from stocklens.schema import PAIR
 from stocklens.session import materialize
@@ -153,7 +153,7 @@ def approx_class_cover_medians(
     ).withColumn("approx_limit", F.lit(factor) * F.col("approx_median_cover"))
 
 
-def overstock_top_n(panel: DataFrame, n: int = 100, as_of=None) -> DataFrame:
+def overstock_top_n(panel: DataFrame, n: int = 100, as_of=None, by: tuple[str, ...] = ()) -> DataFrame:
     """The ``n`` overstocked pairs tying up the most capital, ranked from 1.
 
     Ordered by tied-up value descending, then product and warehouse ascending. The ordering and
@@ -162,6 +162,17 @@ def overstock_top_n(panel: DataFrame, n: int = 100, as_of=None) -> DataFrame:
     """
     pairs, _ = pair_kpis(panel, as_of)
     order = [F.col("tied_up_value").desc(), F.col("sku_id").asc(), F.col("warehouse_id").asc()]
+    if by:
+        # Per group (such as per warehouse): a salted two-step top-n, safe when one group is large.
+        candidates = pairs.filter(F.col("overstock") & F.col("tied_up_value").isNotNull()).select(
+            *[c for c in by if c not in ("sku_id", "warehouse_id")],
+            "sku_id",
+            "warehouse_id",
+            "rotation_class",
+            "tied_up_value",
+            "excess_value",
+        )
+        return top_n_per_group(candidates, list(by), order, n)
     top = (
         pairs.filter(F.col("overstock") & F.col("tied_up_value").isNotNull())
         .select("sku_id", "warehouse_id", "rotation_class", "tied_up_value", "excess_value")

@@ -132,3 +132,8 @@ def test_monthly_snapshot_of_last_day_equals_segments(golden):
     last = snaps.filter(F.col("as_of") == dt.date(2023, 1, 31)).drop("as_of")
     seg = stockout_risk_segments(golden, as_of="2023-01-31").select(*last.columns)
     assert last.exceptAll(seg).count() == 0 and seg.exceptAll(last).count() == 0
+
+
+def test_top_n_per_warehouse_matches_brute_force(golden):
+    got = {(r["warehouse_id"], r["rank"]): r["sku_id"] for r in overstock_top_n(golden, 1, by=("warehouse_id",)).collect()}
+    assert got == {("WH_1", 1): "SKU_2", ("WH_2", 1): "SKU_3"}

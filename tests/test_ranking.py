@@ -59,3 +59,16 @@ def test_quartiles_of_one_to_four(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4)], "v double")
     r = ranking.exact_quantiles(df, [], "v", {"q25": 0.25, "median": 0.5, "q75": 0.75}).collect()[0]
     assert (r["q25"], r["median"], r["q75"]) == (1.75, 2.5, 3.25)
+
+
+def test_top_n_per_group_matches_sorting(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(g), int(i), float(v)) for i, (g, v) in enumerate(zip(rng.integers(0, 3, 500), rng.integers(0, 50, 500)))]
+    df = spark.createDataFrame(rows, "g int, id int, v double")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {(r["g"], r["rank"]): r["id"] for r in ranking.top_n_per_group(df, ["g"], order, 7, salts=4).collect()}
+    want = {}
+    for g in range(3):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:7]
+        want.update({(g, i + 1): r[1] for i, r in enumerate(ranked)})
+    assert got == want
