@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.llm import credentials, digests, languages, pieces, toxicity
+from stocklens.llm import credentials, digests, languages, minhash, pieces, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     return toxicity.toxicity_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"), words=4)
