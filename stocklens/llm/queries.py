@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.llm import credentials, digests, languages, minhash, pieces, toxicity
+from stocklens.llm import credentials, digests, languages, lattices, minhash, pieces, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return minhash.near_duplicates(table(spark, data_dir, "documents"), words=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return lattices.near_embeddings(table(spark, data_dir, "embeddings"))
