@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.llm import credentials, digests, languages, lattices, minhash, pieces, toxicity
+from stocklens.llm import credentials, digests, languages, lattices, lines, minhash, mixing, pieces, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more."""
     return lattices.near_embeddings(table(spark, data_dir, "embeddings"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading order of the documents with nearly even sources, in as many tokens as the corpus has."""
+    return mixing.mixed_order(table(spark, data_dir, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occurred earlier."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.without_repeated_lines(docs)
