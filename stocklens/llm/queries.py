@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.llm import credentials, digests, languages, lattices, lines, minhash, mixing, pieces, toxicity
+from stocklens.llm import credentials, digests, languages, lattices, lines, minhash, mixing, pieces, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred earlier."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.without_repeated_lines(docs)
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that the corpus holds more than once."""
+    return substrings.repeated_string_digests(table(spark, data_dir, "documents"))
