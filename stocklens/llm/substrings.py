@@ -29,8 +29,9 @@ LENGTH = 200
 ANCHOR = 73
 CHOICES = LENGTH - ANCHOR + 1  # places an anchor can have in a string: a power of two
 HALF = CHOICES // 2
+STEP = 16
 FILTER_BITS = 1 << 27
-SHARD_CONTEXTS = 4_000
+SHARD_CONTEXTS = 20_000
 
 _RNG = np.random.default_rng(73)
 BYTE_VALUE = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -174,32 +175,79 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     return lengths[last] - (at - last)
 
 
-def repeated_spans(texts: list[bytes], keys: np.ndarray, leads: np.ndarray) -> list[list[tuple[int, int]]]:
-    """Per context, the bytes covered by strings that also occur under its key, at equal distance from the anchor."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    joined = np.frombuffer(b"\0".join(texts) + b"\0\0", np.uint8).astype(np.int64) + 2
-    starts = np.cumsum(sizes) - sizes
-    joined[starts + sizes - 1] = 1
-    joined[-1] = 0
+def repeated_starts(windows: np.ndarray) -> np.ndarray:
+    """Which strings of STEP letters occur in several rows; ``windows`` has rows of 2 * STEP - 1 letters.
+
+    Rows are laid out one after the other, each followed by a letter that is smaller than all others.
+    """
+    rows = len(windows)
+    joined = np.ones((rows, 2 * STEP), np.int64)
+    joined[:, :-1] = windows + 2
+    joined = np.append(joined.ravel(), 0)
     order = suffix_array(joined)
-    lengths = common_prefixes(joined, order)
-    equal_strings = np.empty(len(joined), np.int64)
-    equal_strings[order] = np.cumsum(lengths[order] < LENGTH)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    offset = np.arange(len(owner)) - starts[owner]
-    fits = offset + LENGTH < sizes[owner]
-    owner, offset, strings = owner[fits], offset[fits], equal_strings[:-1][fits]
-    rows = pd.DataFrame({"string": strings, "key": keys[owner], "distance": offset - leads[owner]})
-    repeated = rows.duplicated(keep=False).to_numpy()
+    string = np.empty(len(joined), np.int64)
+    string[order] = np.cumsum(common_prefixes(joined, order)[order] < STEP)
+    string = string[:-1].reshape(rows, 2 * STEP)[:, :STEP]
+    return (np.bincount(string.ravel())[string] > 1) if rows else np.zeros((0, STEP), bool)
+
+
+def repeated_spans(texts: list[bytes], keys: np.ndarray, leads: np.ndarray) -> list[list[tuple[int, int]]]:
+    """Per context, the bytes covered by strings that another context under its key holds, too.
+
+    Equal strings start at equal distances from their anchors. The strings of STEP neighbouring
+    distances share all but STEP - 1 bytes at either end; where these shared bytes are equal, they
+    stand in the suffix array as one letter.
+    """
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    data = np.frombuffer(b"".join(texts) + bytes(2 * LENGTH), np.uint8)
+    origin, hashes = np.cumsum(sizes) - sizes, Hashes(data)
+    least = -leads // STEP * STEP  # the first distance, rounded down
+    owner, base = [], []
+    for step in range(0, HALF + 2 * STEP, STEP):
+        some = np.flatnonzero((least + step + leads <= sizes - LENGTH))
+        owner.append(some)
+        base.append((least + step + leads)[some])
+    owner, base = np.concatenate(owner), np.concatenate(base)
+    shared = hashes.of(origin[owner] + base + STEP - 1, origin[owner] + base + LENGTH)
+    distance = base - leads[owner]
+    letter = pd.factorize(_mix(shared ^ _mix(keys[owner].astype(np.uint64) + distance.astype(np.uint64))))[0]
+    common = np.bincount(letter, minlength=1)[letter] > 1
+    owner, base, letter = owner[common], base[common], pd.factorize(letter[common])[0]
+
+    flanks = np.concatenate([np.arange(STEP - 1), np.arange(LENGTH, LENGTH + STEP - 1)])
+    at = base[:, None] + flanks
+    inside = (at >= 0) & (at < sizes[owner][:, None])
+    windows = np.empty((len(owner), 2 * STEP - 1), np.int64)
+    windows[:, np.r_[: STEP - 1, STEP : 2 * STEP - 1]] = np.where(inside, data[np.maximum(origin[owner][:, None] + at, 0)], -1)
+    windows[:, STEP - 1] = letter + 256
+    # Rows that are equal throughout need no suffix array; one of them stands for all.
+    row = pd.factorize(_row_hashes(windows))[0]
+    first = np.unique(row, return_index=True)[1] if len(row) else np.empty(0, np.int64)
+    copies = np.bincount(row, minlength=1)
+    differing = np.bincount(letter[first], minlength=1)[letter[first]] > 1
+    repeated = np.repeat((copies[: len(first)] > 1)[:, None], STEP, axis=1)
+    repeated[differing] |= repeated_starts(windows[first[differing]])
+    start = base[:, None] + np.arange(STEP)
+    repeated = repeated[row] & (start >= 0) & (start + LENGTH <= sizes[owner][:, None])
+
     spans: list[list[tuple[int, int]]] = [[] for _ in texts]
-    for i, start in zip(owner[repeated].tolist(), offset[repeated].tolist()):
-        if spans[i] and start <= spans[i][-1][1]:
-            spans[i][-1] = (spans[i][-1][0], start + LENGTH)
+    which, column = np.nonzero(repeated)
+    order = np.lexsort((start[which, column], owner[which]))
+    for i, begin in zip(owner[which][order].tolist(), start[which, column][order].tolist()):
+        if spans[i] and begin <= spans[i][-1][1]:
+            spans[i][-1] = (spans[i][-1][0], begin + LENGTH)
         else:
-            spans[i].append((start, start + LENGTH))
+            spans[i].append((begin, begin + LENGTH))
     return spans
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        hashes = _mix(hashes * np.uint64(BASE) + column.astype(np.uint64))
+    return hashes
+
+
 def _bit_filter(hashes: DataFrame) -> np.ndarray:
     """A set of 64-bit hashes as bits of fixed size: it may let others pass, never lacks one."""
     words = hashes.groupBy(F.expr(f"cast(pmod(hash, {FILTER_BITS}) div 32 as int)").alias("word")).agg(
@@ -252,11 +300,10 @@ def without_repeated_strings(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
-                frames = []
-                for key, t in zip(part["row_key"], part["text"]):
-                    found = found_contexts(np.frombuffer(t.encode(), np.uint8))
-                    frames.append(pd.DataFrame({"row_key": key, **found}))
-                yield pd.concat(frames)[["row_key", "key", "context", "start", "end"]]
+                found = [found_contexts(np.frombuffer(t.encode(), np.uint8)) for t in part["text"]]
+                columns = {c: np.concatenate([f[c] for f in found]) for c in ("key", "context", "start", "end")}
+                keys = np.repeat(part["row_key"].to_numpy(), [len(f["key"]) for f in found])
+                yield pd.DataFrame({"row_key": keys, **columns})
 
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     places = materialize(keyed.mapInPandas(located, "row_key long, key long, context long, start long, end long"))
