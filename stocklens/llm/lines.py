@@ -65,12 +65,13 @@ def _row_key():
 def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """``docs`` with repeated runs removed from ``text``; adds n_lines and n_removed.
 
-    The order of the corpus is that of doc_id (null first), then of lines. Lines are compared without
+    Columns of these names are replaced. The order of the corpus is that of doc_id (null first), then of lines. Lines are compared without
     the spaces around them. Runs of fewer than ``least_words`` words stay, as do null and empty
     texts. Rows equal in doc_id and text count as one document.
     """
     removed = repeated_lines(docs, least_words)
-    keyed = docs.withColumn("row_key", _row_key()).join(removed, "row_key", "left")
+    rows = docs.select(F.struct("*").alias("row"), _row_key()).join(removed, "row_key", "left")
+    rows = rows.withColumn("lines", F.split("row.text", "\n"))
     # Whole slices between removed lines are kept, so the work is linear in the number of lines.
     slices = F.transform(
         F.arrays_zip(
@@ -79,10 +80,10 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
         ),
         lambda gap: F.slice("lines", gap["after"] + 2, gap["before"] - gap["after"] - 1),
     )
-    return (
-        keyed.withColumn("lines", F.split("text", "\n"))
-        .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).cast("long"))
-        .withColumn("n_removed", F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long"))
-        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(slices), "\n")))
-        .drop("row_key", "removed", "lines")
-    )
+    found = {
+        "text": F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(slices), "\n")),
+        "n_lines": F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long"),
+        "n_removed": F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long"),
+    }
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in found]
+    return rows.select(*others, *(column.alias(name) for name, column in found.items()))

@@ -77,10 +77,10 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
         if end - start >= words:
             sets.append(np.unique(joined[start : end - words + 1]))
         elif end > start:
-            short = np.uint64(end - start)
-            for h in hashes[start:end]:
-                short = _mix64(np.array([short * MULTIPLIER + h]))[0]
-            sets.append(np.array([short]))
+            short = np.array([end - start], np.uint64)
+            for k in range(start, end):
+                short = _mix64(short * MULTIPLIER + hashes[k : k + 1])
+            sets.append(short)
         else:
             sets.append(np.empty(0, np.uint64))
     return sets

@@ -115,7 +115,13 @@ def mixed_order(
 
 
 def mixed_documents(docs: DataFrame, most_repeats: float = 1.5) -> DataFrame:
-    """``docs`` with the documents of small sources repeated; each document stays at least once."""
-    order = mixed_order(docs, budget_share=None, evenness=1.0, most_repeats=most_repeats)
-    readings = order.groupBy("doc_id").agg(F.count("*").alias("readings"))
-    return docs.join(readings, "doc_id", "left")
+    """``docs`` with documents of small sources repeated, up to ``most_repeats`` times on average.
+
+    Every row stays at least once, also one without words, source or doc_id.
+    """
+    order = mixed_order(docs, budget_share=None, most_repeats=most_repeats)
+    readings = order.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if(F.col("epoch") == 0).alias("rows"))
+    readings = readings.select("doc_id", F.expr("greatest(n div greatest(rows, 1), 1)").alias("times"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(readings, "doc_id", "left")
+    times = F.sequence(F.lit(1).cast("long"), F.coalesce("times", F.lit(1).cast("long")))
+    return rows.select("row", F.explode(times)).select("row.*")
