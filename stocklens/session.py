@@ -70,11 +70,12 @@ def fresh_table_name(label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from that copy.
 
-    Used where several branches of a plan read the same intermediate result: they then read it
-    back instead of recomputing it from the source, and its lineage is cut, so the loss of an
-    executor later on does not replay the upstream stages.
+    Used where several branches of a plan read the same intermediate result: each reads back only
+    the columns it needs instead of recomputing them from the source, and the lineage is cut, so the
+    loss of an executor later on does not replay the upstream stages.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_work_path(df.sparkSession, "shared")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
