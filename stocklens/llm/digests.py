@@ -208,7 +208,7 @@ def with_next_text(docs: DataFrame, partitions: int) -> DataFrame:
     """
     ids = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"))
     cuts = ids.approxQuantile("id", [i / partitions for i in range(1, partitions)], 0.1 / partitions)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="id", outputCol="range")
     # One row per range, the number of which is bounded by ``partitions``.
     firsts = bucketizer.transform(ids).groupBy("range").agg(F.max("id").alias("id")).orderBy(F.desc("range")).collect()

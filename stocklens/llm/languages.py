@@ -119,7 +119,8 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang") -> d
             codes, langs = pd.factorize(batch["lang"])
             for name, vector in zip(langs, triples.bundled(batch["text"].tolist(), codes, len(langs))):
                 sums[name] = sums.get(name, 0) + vector.astype(float)
-        yield pd.DataFrame({"lang": list(sums), "profile": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "profile": [v.tolist() for v in sums.values()]})
 
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     parts = labelled.mapInPandas(summed, "lang string, profile array<double>")

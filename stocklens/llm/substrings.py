@@ -248,6 +248,24 @@ def _row_hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _counted_in_text(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each distinct context of a text once, with its number ``n``; and what repeated ones cover, with n = 0."""
+    _, first, own, n = np.unique(found["context"], return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(n[own] > 1)
+    again = again[np.argsort(found["start"][again], kind="stable")]
+    starts, ends = found["start"][again], np.maximum.accumulate(found["end"][again])
+    opens = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])) if len(again) else again
+    closes = np.append(opens[1:], len(again)) - 1 if len(again) else again
+    empty = np.zeros(len(opens), np.int64)
+    return {
+        "key": np.concatenate([found["key"][first], empty]),
+        "context": np.concatenate([found["context"][first], empty]),
+        "start": np.concatenate([found["start"][first], starts[opens]]),
+        "end": np.concatenate([found["end"][first], ends[closes]]),
+        "n": np.concatenate([n, empty]),
+    }
+
+
 def _bit_filter(hashes: DataFrame) -> np.ndarray:
     """A set of 64-bit hashes as bits of fixed size: it may let others pass, never lacks one."""
     words = hashes.groupBy(F.expr(f"cast(pmod(hash, {FILTER_BITS}) div 32 as int)").alias("word")).agg(
@@ -300,14 +318,17 @@ def without_repeated_strings(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
-                found = [found_contexts(np.frombuffer(t.encode(), np.uint8)) for t in part["text"]]
-                columns = {c: np.concatenate([f[c] for f in found]) for c in ("key", "context", "start", "end")}
-                keys = np.repeat(part["row_key"].to_numpy(), [len(f["key"]) for f in found])
-                yield pd.DataFrame({"row_key": keys, **columns})
+                found = [_counted_in_text(found_contexts(np.frombuffer(t.encode(), np.uint8))) for t in part["text"]]
+                keys = np.repeat(part["row_key"].to_numpy(), [len(f["n"]) for f in found])
+                yield pd.DataFrame({"row_key": keys, **{c: np.concatenate([f[c] for f in found]) for c in found[0]}})
 
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    places = materialize(keyed.mapInPandas(located, "row_key long, key long, context long, start long, end long"))
-    counted = places.groupBy("key", "context").agg(F.count("*").alias("n"))
+    places = materialize(
+        keyed.mapInPandas(located, "row_key long, key long, context long, start long, end long, n long")
+    )
+    counted = materialize(
+        places.where("n > 0").groupBy("context").agg(F.sum("n").alias("n"), F.first("key").alias("key"))
+    )
     differing = counted.groupBy("key").agg(F.count("*").alias("c"), F.min("n").alias("n")).where("c > 1 and n = 1")
     compared = counted.join(differing.select("key"), "key", "left_semi").select(F.col("context").alias("hash"))
     wanted = spark.sparkContext.broadcast(_bit_filter(compared))
@@ -340,9 +361,14 @@ def without_repeated_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     shards = 1 + pieces.count() // SHARD_CONTEXTS
     partly = pieces.groupBy(F.pmod("key", F.lit(shards))).applyInPandas(compared_in_shard, "context long, a long, b long")
-    whole = places.join(counted.where("n > 1").select("context"), "context", "left_semi").select("row_key", "start", "end")
-    part = places.join(partly, "context").select("row_key", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end"))
-    spans = whole.union(part).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # A context that occurs twice is covered throughout, which a null end stands for.
+    whole = counted.where("n > 1").select("context", F.lit(0).cast("long").alias("a"), F.lit(None).cast("long").alias("b"))
+    across = places.where("n > 0").select("row_key", "context", "start", "end").join(whole.union(partly), "context")
+    across = across.select(
+        "row_key", (F.col("start") + F.col("a")).alias("start"), F.coalesce(F.col("start") + F.col("b"), "end").alias("end")
+    )
+    within = places.where("n = 0").select("row_key", "start", "end")
+    spans = across.union(within).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.pandas_udf(T.StructType().add("removed", SPANS).add("kept", T.BinaryType()))
     def removed(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
