@@ -30,7 +30,8 @@ ANCHOR = 73
 CHOICES = LENGTH - ANCHOR + 1  # places an anchor can have in a string: a power of two
 HALF = CHOICES // 2
 STEP = 16
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
+FILTER_PART = 1 << 19
 SHARD_CONTEXTS = 20_000
 
 _RNG = np.random.default_rng(73)
@@ -267,19 +268,28 @@ def _counted_in_text(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def _bit_filter(hashes: DataFrame) -> np.ndarray:
-    """A set of 64-bit hashes as bits of fixed size: it may let others pass, never lacks one."""
-    words = hashes.groupBy(F.expr(f"cast(pmod(hash, {FILTER_BITS}) div 32 as int)").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(pmod(hash, 32) as int)))").alias("bits")
-    )
-    filter_ = np.zeros(FILTER_BITS // 32, np.uint32)
-    found = words.toPandas()  # at most FILTER_BITS / 32 rows
-    filter_[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
-    return filter_
+    """A set of 64-bit hashes as bits of fixed size: it may let others pass, never lacks one.
+
+    Tasks fill parts of it, so the driver only puts the finished parts together.
+    """
+
+    def filled(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = rows["bit"].to_numpy()
+        part = np.zeros(FILTER_PART, np.uint8)
+        part[bits % FILTER_PART] = 1
+        return pd.DataFrame({"part": [int(bits[0]) // FILTER_PART], "bits": [np.packbits(part).tobytes()]})
+
+    bits = hashes.select(F.pmod("hash", F.lit(FILTER_BITS)).alias("bit"))
+    parts = bits.groupBy(F.expr(f"bit div {FILTER_PART}")).applyInPandas(filled, "part long, bits binary")
+    filter_ = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for part, own in parts.collect():  # FILTER_BITS / 8 bytes at most
+        filter_[part] = np.frombuffer(own, np.uint8)
+    return filter_.ravel()
 
 
 def _passes(filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bit = hashes.astype(np.int64) % FILTER_BITS
-    return (filter_[bit // 32] >> (bit % 32).astype(np.uint32)) & 1 == 1
+    return (filter_[bit // 8] >> (7 - bit % 8).astype(np.uint8)) & 1 == 1
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
