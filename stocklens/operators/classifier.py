@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from stocklens.schema import PAIR
 
-FEATURES = ("stock", "reorder_point", "lead_time", "stock_ratio", "recent_sales")
+MEASURES = ("stock", "reorder_point", "lead_time", "stock_ratio", "recent_sales")
+FEATURES = (*MEASURES, "unknown")
 
 
 def stockout_features(rows: DataFrame, recent_days: int = 7) -> DataFrame:
-    """Per pair-day with a known flag: the features and the label."""
+    """Per pair-day with a known flag: the features and the label.
+
+    An unknown measure counts as 0, and ``unknown`` tells how many there are, so every day is scored.
+    """
     day = F.unix_date("date")
     recent = Window.partitionBy(*PAIR).orderBy(day).rangeBetween(-recent_days, -1)
-    return rows.select(
+    features = rows.select(
         *PAIR,
         "date",
         F.col("inventory_level").cast("double").alias("stock"),
@@ -36,6 +40,8 @@ def stockout_features(rows: DataFrame, recent_days: int = 7) -> DataFrame:
         F.avg("units_sold").over(recent).alias("recent_sales"),
         F.col("stockout_flag").cast("double").alias("label"),
     ).filter(F.col("label").isin(0.0, 1.0))
+    unknown = sum((F.col(m).isNull().cast("double") for m in MEASURES), F.lit(0.0))
+    return features.withColumn("unknown", unknown).fillna(0.0, subset=list(MEASURES))
 
 
 def holdout_split(features: DataFrame, holdout_fraction: float = 0.2):
@@ -63,7 +69,7 @@ def _weighted(train: DataFrame) -> DataFrame:
 
 def fit_stockout_model(train: DataFrame):
     """Fit the scaled logistic regression on class-weighted training rows."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.001)
     return Pipeline(stages=[assembler, scaler, model]).fit(_weighted(train))

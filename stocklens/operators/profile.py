@@ -353,18 +353,22 @@ def panel_completeness(parsed: DataFrame, expected_days: int = 365) -> DataFrame
     )
 
 
-def approx_entity_counts(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct products, warehouses, pairs and days in one pass (HyperLogLog++).
+def approx_entity_counts(parsed: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct products, warehouses, pairs and days in one pass.
 
-    A relative standard deviation of 1% keeps each estimate well inside a 5% error band; small
-    counts are exact in practice, as the sketch counts them in its sparse form.
+    A sketch of ``2 ** log_buckets`` buckets errs by well under 5%; it keeps small numbers of values
+    as they are, so counts below 100 are exact.
     """
-    pair = F.when(F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull(), F.struct(*PAIR))
+
+    def distinct(values):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(values, F.lit(log_buckets)))
+
+    pair = F.when(F.col("sku_id").isNotNull() & F.col("warehouse_id").isNotNull(), F.xxhash64(*PAIR))
     return parsed.agg(
-        F.approx_count_distinct("sku_id", rsd).alias("skus"),
-        F.approx_count_distinct("warehouse_id", rsd).alias("warehouses"),
-        F.approx_count_distinct(pair, rsd).alias("pairs"),
-        F.approx_count_distinct("date", rsd).alias("days"),
+        distinct(F.col("sku_id")).alias("skus"),
+        distinct(F.col("warehouse_id")).alias("warehouses"),
+        distinct(pair).alias("pairs"),
+        distinct(F.unix_date("date")).alias("days"),
     )
 
 

@@ -27,6 +27,9 @@ RANGE_RULES = (
     ("promotion_flag", "promotion_flag IN (0, 1)"),
 )
 
+# Orders with a longer lead time count as never received.
+LONGEST_LEAD_DAYS = 36_500
+
 
 def with_raw_flags(parsed_raw: DataFrame) -> DataFrame:
     """Parse ``stockout_flag`` and ``promotion_flag`` text as integers, in place."""
@@ -241,7 +244,7 @@ def stock_flow_reconciliation(panel: DataFrame) -> DataFrame:
     checked because a term is unknown) is reported with the gap.
     """
     receipts = (
-        panel.filter((F.col("order_quantity") > 0) & F.col("supplier_lead_time_days").isNotNull())
+        panel.filter((F.col("order_quantity") > 0) & F.col("supplier_lead_time_days").between(0, LONGEST_LEAD_DAYS))
         .select(
             *PAIR,
             F.date_add("date", F.col("supplier_lead_time_days").cast("int")).alias("date"),

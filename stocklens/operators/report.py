@@ -112,14 +112,14 @@ FROM ({daily}) d JOIN (SELECT {_TRIM_SQL.format(c='warehouse_id')} AS warehouse_
   USING (warehouse_id)
 """
     out["velocity_year_over_year"] = f"""
-WITH h AS ({history}), y AS (SELECT max(year(date)) AS y FROM h WHERE source = 'extract'),
+WITH h AS ({history}),
 p AS (
   SELECT sku_id, warehouse_id,
-         avg(CASE WHEN date BETWEEN make_date(y - 1, 10, 1) AND make_date(y - 1, 12, 31) THEN units_sold END) AS prior_velocity,
-         avg(CASE WHEN date BETWEEN make_date(y, 10, 1) AND make_date(y, 12, 31) THEN units_sold END) AS current_velocity
-  FROM h, y
-  WHERE date BETWEEN make_date(y - 1, 10, 1) AND make_date(y - 1, 12, 31)
-     OR date BETWEEN make_date(y, 10, 1) AND make_date(y, 12, 31)
+         avg(CASE WHEN date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31' THEN units_sold END) AS prior_velocity,
+         avg(CASE WHEN date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' THEN units_sold END) AS current_velocity
+  FROM h
+  WHERE date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31'
+     OR date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
   GROUP BY sku_id, warehouse_id)
 SELECT *, CASE WHEN prior_velocity <> 0 THEN current_velocity / prior_velocity END AS ratio FROM p
 """

@@ -59,6 +59,7 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None)
     The latest row gives ``snapshot_date``, ``stock``, ``reorder_point``, ``lead_time`` and
     ``unit_cost``, each null when null there. Rows after ``as_of`` change nothing.
     """
+    sold = F.col("units_sold")
     if as_of is None and window_days is None:
         # Every panel row is dated on or before the panel's latest date, so the default as-of day
         # filters nothing and needs no extra pass over the data to find it.
@@ -67,10 +68,11 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None)
         day = _as_of_column(panel, as_of)
         rows = panel.filter(F.col("date") <= day)
         if window_days is not None:
-            rows = rows.filter(F.col("date") > F.date_sub(day, window_days))
+            # Only the sales are limited to the window: the latest row may be older.
+            sold = F.when(F.col("date") > F.date_sub(day, window_days), sold)
     return rows.groupBy(*PAIR).agg(
-        F.sum("units_sold").alias("U"),
-        F.count("units_sold").alias("N"),
+        F.sum(sold).alias("U"),
+        F.count(sold).alias("N"),
         F.max("date").alias("snapshot_date"),
         F.max_by("inventory_level", "date").alias("stock"),
         F.max_by("reorder_point", "date").alias("reorder_point"),

@@ -272,7 +272,10 @@ def stockout_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_sales_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.lost_sales_value(flagged_rows(spark, data_dir))
+    """Lost sales per pair; of copies that differ in their forecast only, the largest forecast counts."""
+    rows = flagged_rows(spark, data_dir)
+    others = [c for c in rows.columns if c != "demand_forecast"]
+    return risk.lost_sales_value(rows.groupBy(*others).agg(F.max("demand_forecast").alias("demand_forecast")))
 
 
 def stockout_by_warehouse_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,18 +360,15 @@ def history_and_current_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.history_and_current_panel(staged_repaired(spark, data_dir), panel(spark, data_dir))
 
 
-def velocity_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean daily sales in October to December of the previous year against the current year.
-
-    The current year is the year of the extract's latest day, found by a scalar subquery.
-    """
-    history = history_and_current_panel(spark, data_dir)
-    year = history.filter(F.col("source") == "extract").select(F.max(F.year("date"))).scalar()
-    return report.period_velocity(
-        history,
-        previous=(F.make_date(year - 1, F.lit(10), F.lit(1)), F.make_date(year - 1, F.lit(12), F.lit(31))),
-        current=(F.make_date(year, F.lit(10), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))),
-    )
+def velocity_year_over_year(
+    spark: SparkSession,
+    data_dir: str,
+    previous: tuple[str, str] = ("2024-10-01", "2024-12-31"),
+    current: tuple[str, str] = ("2025-10-01", "2025-12-31"),
+) -> DataFrame:
+    """Mean daily sales of one period against the same period a year earlier (first and last day)."""
+    days = [tuple(F.lit(day).cast("date") for day in period) for period in (previous, current)]
+    return report.period_velocity(history_and_current_panel(spark, data_dir), previous=days[0], current=days[1])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from stocklens.operators.prepare import deduplicate, prepare_inventory
 from stocklens.operators.risk import stockout_risk_segments
 from stocklens.plans import jobs
 from stocklens.session import fresh_work_path
-from stocklens.sources.tables import normalize_columns, spread_small_scan
+from stocklens.sources.tables import normalize_columns
 
 
 def _plan(df) -> str:
@@ -27,7 +27,7 @@ def split_extract(spark, small_dir):
 
 
 def test_parsing_is_map_only_on_a_splittable_table(spark, split_extract):
-    raw = spread_small_scan(spark.read.parquet(split_extract))
+    raw = spark.read.parquet(split_extract)
     plan = _plan(prepare_inventory(normalize_columns(raw)))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
