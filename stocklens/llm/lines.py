@@ -1,10 +1,11 @@
 """Removal of runs of lines that occurred earlier in the corpus.
 
-A stretch is a run of whole lines that starts at some line and goes on until it has at least
-``least_words`` words. The line with the smallest hash in a stretch is its fingerprint, so any two
-equal runs of that length share one. Stretches whose fingerprint occurs at one place only are set
-aside; around the others, whole stretches are compared, which extends a match to both sides. Of equal
-stretches the first one in the corpus stays, and the lines of all later ones are removed.
+A stretch is a run of whole lines that starts at some line and goes on, or ends at some line and goes
+back, until it has at least ``least_words`` words. Every line of a longer run lies in a stretch within
+that run, so equal runs are covered to both ends by equal stretches. The line with the smallest hash in
+a stretch is its fingerprint. Stretches whose fingerprint occurs at one place only are set aside; the
+others are compared as a whole. Of equal stretches the first one in the corpus stays, and the lines of
+all later ones are removed.
 """
 
 from __future__ import annotations
@@ -30,18 +31,21 @@ def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     in_order = Window.partitionBy("row_key").orderBy("line")
     ends = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     ahead = Window.partitionBy("row_key").orderBy("start").rangeBetween(0, least_words - 1)
+    back = Window.partitionBy("row_key").orderBy("end").rangeBetween(1 - least_words, 0)
+    placed = lines.withColumn("end", ends).withColumn("start", F.col("end") - F.col("words"))
+    onward = F.when(F.max("end").over(ahead) - F.col("start") >= least_words, _lines_in(ahead))
+    # A stretch that needs its last line to be long enough is already among those that go on.
+    backward = F.when(F.col("start") - F.min("start").over(back) >= least_words, _lines_in(back))
     stretches = (
-        lines.withColumn("start", ends - F.col("words"))
-        .withColumn("hashes", F.collect_list("hash").over(ahead))
-        .withColumn("numbers", F.collect_list("line").over(ahead))
-        .withColumn("ends", F.max(F.col("start") + F.col("words")).over(ahead))
-        .where(F.col("ends") - F.col("start") >= least_words)
+        placed.select("doc_id", "row_key", onward.alias("onward"), backward.alias("backward"))
+        .select("doc_id", "row_key", F.explode(F.array_compact(F.array("onward", "backward"))).alias("in"))
+        .select("doc_id", "row_key", "in.*")
     )
     stretches = materialize(
         stretches.select(
             "doc_id",
             "row_key",
-            "line",
+            F.array_min("numbers").alias("line"),
             F.array_max("numbers").alias("last"),
             F.element_at("numbers", F.array_position("hashes", F.array_min("hashes")).cast("int")).alias("place"),
             F.array_min("hashes").alias("fingerprint"),
@@ -58,6 +62,10 @@ def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     return removed.groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("removed"))
 
 
+def _lines_in(window):
+    return F.struct(F.collect_list("hash").over(window).alias("hashes"), F.collect_list("line").over(window).alias("numbers"))
+
+
 def _row_key():
     return F.xxhash64("doc_id", "text").alias("row_key")
 
