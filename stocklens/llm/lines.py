@@ -28,6 +28,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
         F.size(F.split(F.trim("written"), r"\s+")).alias("words"),
         (F.trim("written") != "").alias("filled"),
     ).where("filled")
+    lines = lines.dropDuplicates(["row_key", "line"])  # of rows equal in doc_id and text
     in_order = Window.partitionBy("row_key").orderBy("line")
     ends = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     ahead = Window.partitionBy("row_key").orderBy("start").rangeBetween(0, least_words - 1)
