@@ -69,7 +69,7 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     hashes = pd.util.hash_array(distinct, categorize=False)[codes[keep]] if len(distinct) else np.empty(0, np.uint64)
     bounds = np.concatenate([[0], np.cumsum(keep)])[cut.offsets.to_numpy()].tolist()
     joined = hashes.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(hashes))):
         joined[: len(hashes) - k] = joined[: len(hashes) - k] * MULTIPLIER + hashes[k:]
     joined = _mix64(joined)
     sets = []
