@@ -4,7 +4,9 @@ Every string of 200 bytes contains an anchor: the place whose following 73 bytes
 hash of all such places in the string. Equal strings have their anchors at equal offsets, so only the
 surroundings of anchors that occur twice can hold repeats. Each such anchor gives two contexts, one
 for the strings that reach further to its left and one for those that reach further to its right,
-filed under the 136 bytes that all these strings share.
+filed under the bytes that all these strings share. If more contexts come together under one key than
+a shard holds, each is cut into two, for the strings that start in either half of its range. These
+share more bytes and so have longer keys; at the latest when a key is a whole string, all is decided.
 
 Contexts that occur twice as a whole are repeated throughout. Where the contexts under one key differ,
 a shard of them is laid out as one string. Its suffix array is built by induced sorting: suffixes are
@@ -182,6 +184,8 @@ def repeated_starts(windows: np.ndarray) -> np.ndarray:
     Rows are laid out one after the other, each followed by a letter that is smaller than all others.
     """
     rows = len(windows)
+    if not rows:
+        return np.zeros((0, STEP), bool)
     joined = np.ones((rows, 2 * STEP), np.int64)
     joined[:, :-1] = windows + 2
     joined = np.append(joined.ravel(), 0)
@@ -189,7 +193,7 @@ def repeated_starts(windows: np.ndarray) -> np.ndarray:
     string = np.empty(len(joined), np.int64)
     string[order] = np.cumsum(common_prefixes(joined, order)[order] < STEP)
     string = string[:-1].reshape(rows, 2 * STEP)[:, :STEP]
-    return (np.bincount(string.ravel())[string] > 1) if rows else np.zeros((0, STEP), bool)
+    return np.bincount(string.ravel())[string] > 1
 
 
 def repeated_spans(texts: list[bytes], keys: np.ndarray, leads: np.ndarray) -> list[list[tuple[int, int]]]:
@@ -302,6 +306,49 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def _halved(pieces: DataFrame, starts: int) -> DataFrame:
+    """``pieces`` cut up so that the strings of each start at one of ``starts`` distances from the anchor.
+
+    ``at`` is the place of a piece in its context. ``part`` is equal for equal pieces.
+    """
+    last = f"(octet_length(bytes) - {LENGTH})"  # where the last string starts
+    halves = pieces.withColumn("half", F.explode(F.expr(f"sequence((lead - {last}) div {starts}, lead div {starts})")))
+    halves = halves.withColumn("shared", F.expr(f"lead - half * {starts}"))  # where the bytes in common start
+    halves = halves.withColumn("from", F.expr(f"greatest(shared - {starts - 1}, 0)"))
+    cut = f"substring(bytes, cast(from + 1 as int), cast(least(shared, {last}) - from + {LENGTH} as int))"
+    halves = halves.select(
+        F.expr(f"xxhash64(substring(bytes, cast(shared + 1 as int), {LENGTH + 1 - starts}), half)").alias("key"),
+        "context",
+        (F.col("at") + F.col("from")).alias("at"),
+        (F.col("lead") - F.col("from")).alias("lead"),
+        F.expr(cut).alias("bytes"),
+    )
+    return halves.withColumn("part", F.xxhash64("key", "lead", "bytes"))
+
+
+def _in_small_groups(pieces: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """``pieces`` with at most ``most`` under a key, what is known to be repeated, and how many pieces there are."""
+    small, repeated, total, starts = None, None, 0, HALF
+    while True:
+        sizes = pieces.groupBy("key").count()
+        n, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        total += n or 0
+        if (largest or 0) <= most:
+            return (small.union(pieces) if small else pieces), repeated, total
+        large = F.broadcast(sizes.where(F.col("count") > most).select("key"))  # one in ``most`` pieces at most
+        rest = pieces.join(large, "key", "left_anti")
+        small = small.union(rest) if small else rest
+        starts //= 2
+        halves = materialize(_halved(pieces.join(large, "key", "left_semi"), starts))
+        row = F.struct("key", "context", "at", "lead", "bytes")
+        parts = materialize(halves.groupBy("part").agg(F.count("*").alias("n"), F.first(row).alias("row")))
+        again = halves.select("part", "context", "at", (F.col("at") + F.octet_length("bytes")).alias("end"))
+        again = again.join(parts.where("n > 1").select("part"), "part", "left_semi")
+        again = again.select("context", F.col("at").alias("a"), F.col("end").cast("long").alias("b"))
+        repeated = repeated.union(again) if repeated else again
+        pieces = parts.select("row.*")
+
+
 def without_repeated_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, ``removed`` (start and end of each run) and ``kept`` bytes.
 
@@ -359,7 +406,9 @@ def without_repeated_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     def compared_in_shard(rows: pd.DataFrame) -> pd.DataFrame:
         spans = repeated_spans(rows["bytes"].tolist(), rows["key"].to_numpy(), rows["lead"].to_numpy())
         found = [
-            (context, *span) for context, own in zip(rows["context"].tolist(), spans) for span in own
+            (context, at + a, at + b)
+            for context, at, own in zip(rows["context"].tolist(), rows["at"].tolist(), spans)
+            for a, b in own
         ]
         return pd.DataFrame(found, columns=["context", "a", "b"]).astype("int64")
 
@@ -369,8 +418,11 @@ def without_repeated_strings(docs: DataFrame, text: str = "text") -> DataFrame:
         .groupBy("key", "context")
         .agg(F.first("lead").alias("lead"), F.first("bytes").alias("bytes"))
     )
-    shards = 1 + pieces.count() // SHARD_CONTEXTS
+    pieces = pieces.select("key", "context", F.lit(0).cast("long").alias("at"), "lead", "bytes")
+    pieces, repeated, n_pieces = _in_small_groups(pieces, SHARD_CONTEXTS)
+    shards = 1 + n_pieces // SHARD_CONTEXTS
     partly = pieces.groupBy(F.pmod("key", F.lit(shards))).applyInPandas(compared_in_shard, "context long, a long, b long")
+    partly = partly.union(repeated) if repeated else partly
     # A context that occurs twice is covered throughout, which a null end stands for.
     whole = counted.where("n > 1").select("context", F.lit(0).cast("long").alias("a"), F.lit(None).cast("long").alias("b"))
     across = places.where("n > 0").select("row_key", "context", "start", "end").join(whole.union(partly), "context")
