@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_TOKENS = 200_000
+MOST_REPEATS = 4.0
 
 
 def _weights(tokens: dict[str, int], exponent: float) -> dict[str, float]:
@@ -30,7 +31,7 @@ def _entropy(weights: dict[str, float]) -> float:
 
 
 def mixing_budgets(
-    tokens: dict[str, int], budget: int | None, evenness: float = 1.0, most_repeats: float = 4.0
+    tokens: dict[str, int], budget: int | None, evenness: float = 1.0, most_repeats: float = MOST_REPEATS
 ) -> dict[str, float]:
     """Tokens to read from each source.
 
@@ -67,7 +68,7 @@ def mixed_order(
     docs: DataFrame,
     budget_share: float | None = 1.0,
     evenness: float = 0.98,
-    most_repeats: float = 4.0,
+    most_repeats: float = MOST_REPEATS,
     seed: int = 17,
 ) -> DataFrame:
     """The reading order: a row per reading of a document, with doc_id, source, n_tokens, epoch, block, place.
@@ -114,7 +115,7 @@ def mixed_order(
     )
 
 
-def mixed_documents(docs: DataFrame, most_repeats: float = 1.5) -> DataFrame:
+def mixed_documents(docs: DataFrame, most_repeats: float = MOST_REPEATS) -> DataFrame:
     """``docs`` with documents of small sources repeated, up to ``most_repeats`` times on average.
 
     Every row stays at least once, also one without words, source or doc_id.
