@@ -12,6 +12,10 @@ the encoding that its characters suggest:
 Strings that the last two tests accept as random are reported if the first chance stays significant
 under the Benjamini-Hochberg rule over all runs of the text. Short strings carry little evidence, so
 their chance is never small: the battery needs no separate length limit to avoid false alarms.
+
+Runs of digits only are left out. So are runs without a digit that read as words: between separators,
+they are in one case apart from the first letter, or every capital is followed by two small letters,
+as in names joined from words. About one in 1,000 random strings of 20 letters looks like that, too.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ NAME_HINT = re.compile(r"passw|secret|token|api", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+SEPARATOR = re.compile(r"[+/_-]")
+CAPITAL_INSIDE = re.compile(r"[A-Z](?![a-z]{2})")
 
 # The alphabets of common encodings, smallest first, in the order of their character values.
 ENCODINGS = (
@@ -59,12 +65,18 @@ def _below(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2))
 
 
+def _reads_as_words(letters: str) -> bool:
+    parts = SEPARATOR.split(letters)
+    return all(p.isupper() or p[1:].islower() or not CAPITAL_INSIDE.search(p) for p in parts)
+
+
 def chance_of_words(run: str) -> float:
     """The chance that word-like text is as random as ``run``; 1 if a test finds the run not random."""
     run = run.rstrip("=")
     seen = set(run)
     alphabet = next((a for a in ENCODINGS if seen.issubset(a)), None)
-    if alphabet is None or not (seen & set("0123456789")) or not (seen - set("0123456789")):
+    digits = seen & set("0123456789")
+    if alphabet is None or digits == seen or (not digits and _reads_as_words(run)):
         return 1.0
     n, k = len(run), len(alphabet)
     values = np.array([alphabet.index(c) for c in run])
