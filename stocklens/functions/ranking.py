@@ -3,9 +3,7 @@
 A window without a partition key runs in one task, and an exact ``percentile`` holds a whole group
 in one task. Both break when one group (a rotation class, a measure) holds most of the data.
 
-When every group has at most ``SINGLE_WINDOW_LIMIT`` distinct values (checked with one count before
-the plan is chosen), a window per group is bounded and is used directly. Beyond that, these helpers
-compute the same exact results in three bounded steps:
+These helpers compute exact results in three bounded steps:
 
 1. collapse equal values, so ties and hot values become one weighted row;
 2. cut each group's value range into buckets at approximate quantiles (a one-pass sketch whose
@@ -25,9 +23,6 @@ from stocklens.session import materialize
 
 DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 10_000
-# Groups with at most this many distinct values are ranked with one window per group: the count is
-# checked first, so a window task never holds more than this many rows.
-SINGLE_WINDOW_LIMIT = 1_000_000
 
 
 def _histogram(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None) -> DataFrame:
@@ -40,11 +35,6 @@ def _histogram(df: DataFrame, group_cols: list[str], value_col: str, weight_col:
     return materialize(df.groupBy(*group_cols, value_col).agg(weight.alias("weight")))
 
 
-def _largest_group(histogram: DataFrame, group_cols: list[str], value_col: str) -> int:
-    known = histogram.filter(F.col(value_col).isNotNull())
-    return known.groupBy(*group_cols).count().agg(F.max("count")).collect()[0][0] or 0
-
-
 def _group_join(df: DataFrame, small: DataFrame, group_cols: list[str]) -> DataFrame:
     # ``small`` has one row per group (or per group and bucket), bounded by the caller's number of
     # groups times the bucket count, so broadcasting it is safe.
@@ -93,11 +83,6 @@ def prefix_before(
         key = -key
     histogram = _histogram(df, g, order_col, weight_col)
     values = histogram.filter(F.col(order_col).isNotNull()).withColumn("_key", key)
-    if _largest_group(histogram, g, order_col) <= SINGLE_WINDOW_LIMIT:
-        earlier = Window.partitionBy(*g).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-        return values.select(
-            *g, order_col, "weight", F.coalesce(F.sum("weight").over(earlier), F.lit(0)).alias("weight_before")
-        )
     fractions = [i / buckets for i in range(1, buckets)]
     # Small groups repeat the same bounds many times; keeping each once shortens the scan below.
     bounds = values.groupBy(*g).agg(
@@ -175,16 +160,6 @@ def exact_quantiles(
     histogram = _histogram(df, g, value_col)
     known = F.when(F.col(value_col).isNotNull(), F.col("weight")).otherwise(F.lit(0))
     counts = histogram.groupBy(*g).agg(F.sum(known).cast("bigint").alias("count"))
-    if _largest_group(histogram, g, value_col) <= SINGLE_WINDOW_LIMIT:
-        # Every group has few distinct values: one exact, weighted percentile per group; its
-        # buffer holds at most that many (value, weight) entries.
-        names = list(probabilities)
-        found = histogram.filter(F.col(value_col).isNotNull()).groupBy(*g).agg(
-            F.percentile(F.col(value_col).cast("double"), [probabilities[n] for n in names], F.col("weight")).alias("_q")
-        )
-        return counts.join(found, g, "left").select(
-            *g, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
-        )
     df = histogram.filter(F.col(value_col).isNotNull())
     targets = []
     for name, p in probabilities.items():

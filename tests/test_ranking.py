@@ -1,4 +1,4 @@
-"""Exact running totals and quantiles against brute force, on both execution paths."""
+"""Exact running totals and quantiles against brute force."""
 
 from __future__ import annotations
 
@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 from stocklens.functions import ranking
 
 
-@pytest.fixture(params=["single_window", "bucketed"])
-def path(request, monkeypatch):
-    if request.param == "bucketed":
-        monkeypatch.setattr(ranking, "SINGLE_WINDOW_LIMIT", 0)
-    return request.param
-
-
 @pytest.fixture(scope="module")
 def values(spark):
     rng = np.random.default_rng(3)
@@ -24,7 +17,7 @@ def values(spark):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-def test_prefix_before_matches_brute_force(values, path):
+def test_prefix_before_matches_brute_force(values):
     got = {(r["g"], r["v"]): (r["weight"], r["weight_before"]) for r in ranking.prefix_before(values, ["g"], "v", buckets=8).collect()}
     rows = [(r["g"], r["v"]) for r in values.collect() if r["v"] is not None]
     for (g, v), (w, before) in got.items():
@@ -33,14 +26,14 @@ def test_prefix_before_matches_brute_force(values, path):
     assert len(got) == len(set(rows))
 
 
-def test_descending_weighted_prefix(values, path):
+def test_descending_weighted_prefix(values):
     got = ranking.prefix_before(values, [], "v", weight_col="v", descending=True, buckets=4).collect()
     vs = [r["v"] for r in values.collect() if r["v"] is not None]
     for r in got:
         assert r["weight_before"] == pytest.approx(sum(x for x in vs if x > r["v"]))
 
 
-def test_exact_quantiles_match_numpy(values, path):
+def test_exact_quantiles_match_numpy(values):
     got = {r["g"]: r for r in ranking.exact_quantiles(values, ["g"], "v", {"q25": 0.25, "median": 0.5, "q75": 0.75}, buckets=8).collect()}
     data = {}
     for r in values.collect():
@@ -55,6 +48,11 @@ def test_exact_quantiles_match_numpy(values, path):
             assert got[g][name] == pytest.approx(float(np.quantile(known, p, method="linear")))
 
 
+def test_small_groups_are_ranked_in_buckets_too(values):
+    plan = ranking.prefix_before(values, ["g"], "v", buckets=8)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_bucket" in plan
+
+
 def test_quartiles_of_one_to_four(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4)], "v double")
     r = ranking.exact_quantiles(df, [], "v", {"q25": 0.25, "median": 0.5, "q75": 0.75}).collect()[0]
