@@ -104,53 +104,6 @@ def write_side_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-class VersionedPanel:
-    """A staging panel stored as numbered Parquet snapshots under one root folder.
-
-    Updating by grain writes the next snapshot from the current one and the delivery; readers take
-    the highest complete snapshot, so a failed update leaves the table as it was and an update
-    never reads the files it is writing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v=") and fs.exists(done):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], STAGING_SCHEMA)
-        return self.spark.read.schema(STAGING_SCHEMA).parquet(f"{self.root}/v={versions[-1]:06d}").select(*STAGING_COLUMNS)
-
-    def replace(self, panel: DataFrame) -> DataFrame:
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        panel.select(*STAGING_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/v={nxt:06d}")
-        return self.current()
-
-    def upsert(self, delivery_panel: DataFrame) -> DataFrame:
-        """Replace or insert every delivered grain; the other grains stay. Idempotent."""
-        base = self.current()
-        kept = base.join(delivery_panel.select(*GRAIN), list(GRAIN), "left_anti")
-        merged = delivery_panel.select(*STAGING_COLUMNS).unionByName(kept)
-        return self.replace(merged)
-
-
 class DatePartitionedPanel:
     """A staging panel stored as a Parquet table partitioned by day, updated in place by grain.
 
