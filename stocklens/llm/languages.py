@@ -65,8 +65,9 @@ class Triples:
         total = np.zeros((n_groups, DIMENSIONS), np.float32)
         pieces, owners, size = [], [], 0
         for text, group in zip(texts, groups.tolist()):
+            around = f" {text} "
             for start in range(0, len(text), CHARS_TOGETHER):
-                piece = text[max(start - 2, 0) : start + CHARS_TOGETHER]  # two letters start the next triple
+                piece = around[start : start + CHARS_TOGETHER + 2]  # with a neighbour at either end
                 pieces.append(piece)
                 owners.append(group)
                 size += len(piece)
@@ -78,12 +79,16 @@ class Triples:
         return total
 
     def _add(self, pieces: list[str], owners: list[int], total: np.ndarray) -> None:
-        letters = _letters()[np.frombuffer("\n\n".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        letters = _letters()[np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32)]
         rows, own_row = np.unique(owners, return_inverse=True)
-        row_of = np.repeat(own_row, [len(p) + 2 for p in pieces])[1 : len(letters) - 1]
+        lengths = np.array([len(p) for p in pieces])
+        row_of = np.repeat(own_row, lengths)[1:-1]
+        ends = np.cumsum(lengths)
+        inside = np.ones(len(letters), bool)
+        inside[ends - 1] = inside[ends - lengths] = False
         points, at = _distinct(letters, 0x110000)
         keys = (at[:-2] * len(points) + at[1:-1]) * len(points) + at[2:]
-        with_letter = letters[1:-1] != 32  # triples around a letter: inside words and at their ends
+        with_letter = (letters[1:-1] != 32) & inside[1:-1]  # triples around a letter of the piece itself
         row_of, keys = row_of[with_letter], keys[with_letter]
         keys, column_of = _distinct(keys, len(points) ** 3)
         if not len(keys):

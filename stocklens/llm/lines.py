@@ -20,14 +20,14 @@ from stocklens.session import materialize
 def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """(row_key, removed): the sorted numbers of the lines to remove, for each text that has any."""
     lines = docs.select("doc_id", _row_key(), F.posexplode(F.split("text", "\n")).alias("line", "written"))
+    bare = F.btrim("written", F.lit(" \t\r\f\x0b"))
     lines = lines.select(
         "doc_id",
         "row_key",
         "line",
-        F.xxhash64(F.trim("written")).alias("hash"),
-        F.size(F.split(F.trim("written"), r"\s+")).alias("words"),
-        (F.trim("written") != "").alias("filled"),
-    ).where("filled")
+        F.xxhash64(bare).alias("hash"),
+        F.regexp_count("written", F.lit(r"\S+")).alias("words"),
+    ).where("words > 0")
     lines = lines.dropDuplicates(["row_key", "line"])  # of rows equal in doc_id and text
     in_order = Window.partitionBy("row_key").orderBy("line")
     ends = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -75,7 +75,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """``docs`` with repeated runs removed from ``text``; adds n_lines and n_removed.
 
     Columns of these names are replaced. The order of the corpus is that of doc_id (null first), then of lines. Lines are compared without
-    the spaces around them. Runs of fewer than ``least_words`` words stay, as do null and empty
+    the white space around them. Runs of fewer than ``least_words`` words stay, as do null and empty
     texts. Rows equal in doc_id and text count as one document.
     """
     removed = repeated_lines(docs, least_words)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocklens.llm.batches import in_pieces
 from stocklens.llm.clusters import connected_components, in_blocks
 from stocklens.session import materialize
 
@@ -148,18 +149,17 @@ def near_duplicates(
 
     @F.pandas_udf(SIGNATURE)
     def signed(texts: pd.Series) -> pd.DataFrame:
-        sets = shingle_sets(texts.fillna("").tolist(), words)
-        return pd.DataFrame(
-            {
-                "n_shingles": [len(s) for s in sets],
-                "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "bands": [band_keys(signature(s)) if len(s) else None for s in sets],
-            }
-        )
+        rows = [
+            (len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), band_keys(signature(s)) if len(s) else None)
+            for piece in in_pieces(texts)
+            for s in shingle_sets(piece, words)
+        ]
+        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
 
     @F.pandas_udf(T.BinaryType())
     def shingled(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.tobytes() for s in shingle_sets(texts.fillna("").tolist(), words)], dtype=object)
+        sets = [s.tobytes() for piece in in_pieces(texts) for s in shingle_sets(piece, words)]
+        return pd.Series(sets, dtype=object)
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         found = []

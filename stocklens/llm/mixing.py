@@ -78,12 +78,11 @@ def mixed_order(
     everything at least once. A null source is a source of its own; documents without words have no
     tokens and are read once per full epoch. Repeated rows are read as often as they occur.
     """
-    words = F.when(F.trim("text") == "", 0).otherwise(F.size(F.split(F.trim("text"), r"\s+")))
     rows = docs.select(
         "doc_id",
         "source",
         F.coalesce("source", F.lit("")).alias("from"),
-        F.when(F.col("text").isNull(), 0).otherwise(words).cast("long").alias("n_tokens"),
+        F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
     )
     spark = docs.sparkSession
     totals = {r["from"]: r["n"] for r in rows.groupBy("from").agg(F.sum("n_tokens").alias("n")).collect()}

@@ -26,6 +26,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.llm.batches import in_pieces
+
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int64).max
 ROW_WIDTHS = (8, 16, 32)  # words of up to so many characters are merged as rows of one matrix
@@ -269,8 +271,12 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", out: str
             _packed([i]) for i in (encoder.library.bos_id(), encoder.library.eos_id())
         )
         for texts in batches:
-            ids = [begin + x + end for x in encoder.encode(texts.fillna("").tolist())]
-            yield pd.DataFrame({"ids": ids, "decoded": encoder.decode(ids) if decode else None}, dtype=object)
+            ids, decoded = [], []
+            for piece in in_pieces(texts):
+                found = [begin + x + end for x in encoder.encode(piece)]
+                ids += found
+                decoded += encoder.decode(found) if decode else [None] * len(found)
+            yield pd.DataFrame({"ids": ids, "decoded": decoded}, dtype=object)
 
     return docs.withColumn(out, encoded(F.col(text)))
 

@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklens.llm import credentials, digests, languages, lattices, lines, minhash, mixing, pieces, substrings, toxicity
+from stocklens.llm import credentials, digests, languages, lattices, lines, manifest, minhash, mixing, negatives, pieces
+from stocklens.llm import sharding, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +72,18 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the strings of 200 bytes that the corpus holds more than once."""
     return substrings.repeated_string_digests(table(spark, data_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle tree over all documents, and a check of a received copy against its root."""
+    return manifest.document_manifest(table(spark, data_dir, "documents"))
+
+
+def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sixteen shards of the same mixture of sources."""
+    return sharding.document_shards(table(spark, data_dir, "documents"))
+
+
+def hard_negative_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of other labels that are almost as near to an anchor as its positives."""
+    return negatives.embedding_negatives(table(spark, data_dir, "embeddings"))

@@ -20,10 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
+from stocklens.llm.batches import in_pieces
 from stocklens.llm.languages import held_out
 
 SAMPLE_TEXTS = 10_000
+SAMPLE_CHARS = 8_000_000
 LEAST_ODDS_RATIO = 15.0
 STEPS = 40
 PRIOR_PRECISION = 0.1
@@ -106,6 +109,13 @@ def _expected(chances: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(np.diff(sums), 0) + 1e-3)
 
 
+def _fitting(lengths: DataFrame, most_chars: int) -> DataFrame:
+    """The doc_id values of a bounded sample (doc_id, n) whose texts fit together, in hash order."""
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    alone = lengths.groupBy("doc_id").agg(F.sum("n").alias("n")).where(F.col("n") <= most_chars // 100)
+    return alone.withColumn("through", F.sum("n").over(order)).where(F.col("through") <= most_chars).select("doc_id")
+
+
 def telling_words(codes: np.ndarray, text_of: np.ndarray, toxic: np.ndarray, n_words: int) -> np.ndarray:
     """Marks the words that are so much more common in toxic texts that chance does not explain it.
 
@@ -159,11 +169,14 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(known, float(weights[0]), transitions, calibration)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel | None:
-    """Fits a model to at most ``sample`` labelled texts, chosen by a hash of their doc_id.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS
+) -> ToxicityModel | None:
+    """Fits a model to labelled texts: at most ``sample``, with ``sample_chars`` characters in all.
 
-    ``labels`` has doc_id and toxic (0 or 1). Held-out documents are never used. One task fits the
-    model, and only its weights reach the driver. None if there is no labelled text.
+    ``labels`` has doc_id and toxic (0 or 1). Texts are taken in the order of a hash of their doc_id,
+    without those that alone take over a hundredth of the characters. Held-out documents are never used. One task fits the model to
+    the sorted texts, and only its weights reach the driver. None if there is no labelled text.
     """
     chosen = (
         labels.where(~held_out() & F.col("toxic").isin(0, 1))
@@ -172,10 +185,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXT
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
     )
-    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    found = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
+    fitting = _fitting(found.select("doc_id", F.length("text").alias("n")), sample_chars)
+    texts = found.join(F.broadcast(fitting), "doc_id").select("text", "toxic")
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches]).drop_duplicates("text")
+        rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])
+        # The model depends on the order of its texts, so that is fixed; a text counts once.
+        rows = rows.assign(turn=pd.util.hash_array(rows["text"].to_numpy(object), categorize=False))
+        rows = rows.sort_values(["turn", "text", "toxic"], ascending=[True, True, False]).drop_duplicates("text")
         if len(rows):
             model = fit(rows["text"].tolist(), rows["toxic"].to_numpy(int))
             yield pd.DataFrame(
@@ -195,6 +213,20 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXT
     )
 
 
+def score_texts(texts: list[str], model: ToxicityModel) -> tuple[np.ndarray, list[list[dict[str, int]]]]:
+    """Score and offending spans of each text."""
+    spans: list[list[dict[str, int]]] = [[] for _ in texts]
+    codes, words, bounds = _tokens(texts)
+    weights = np.array([model.words.get(w, model.other) for w in words], float)
+    chances, _ = marginals(weights[codes] if len(words) else np.empty(0), bounds, model.transitions)
+    scores = 1 / (1 + np.exp(-(model.calibration[0] + model.calibration[1] * _expected(chances, bounds))))
+    for i in np.unique(np.searchsorted(bounds, np.flatnonzero(chances >= 0.5), side="right") - 1).tolist():
+        places = _places(texts[i])
+        for k in np.flatnonzero(chances[bounds[i] : bounds[i + 1]] >= 0.5).tolist():
+            spans[i].append(places[k])
+    return scores, spans
+
+
 def toxicity(text: Column | str, model: ToxicityModel | None) -> Column:
     """Struct of a text's score (0 to 1) and its offending spans, in code points, end exclusive.
 
@@ -205,20 +237,12 @@ def toxicity(text: Column | str, model: ToxicityModel | None) -> Column:
     @F.pandas_udf(RESULT)
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch.fillna("").tolist()
-            spans: list[list[dict[str, int]]] = [[] for _ in texts]
             if model is None:
-                yield pd.DataFrame({"score": np.zeros(len(texts)), "spans": spans})
+                yield pd.DataFrame({"score": np.zeros(len(batch)), "spans": [[] for _ in batch]})
                 continue
-            codes, words, bounds = _tokens(texts)
-            weights = np.array([model.words.get(w, model.other) for w in words], float)
-            chances, _ = marginals(weights[codes] if len(words) else np.empty(0), bounds, model.transitions)
-            scores = 1 / (1 + np.exp(-(model.calibration[0] + model.calibration[1] * _expected(chances, bounds))))
-            for i in np.unique(np.searchsorted(bounds, np.flatnonzero(chances >= 0.5), side="right") - 1).tolist():
-                places = _places(texts[i])
-                for k in np.flatnonzero(chances[bounds[i] : bounds[i + 1]] >= 0.5).tolist():
-                    spans[i].append(places[k])
-            yield pd.DataFrame({"score": scores, "spans": spans})
+            scored_pieces = [score_texts(piece, model) for piece in in_pieces(batch)]
+            scores = np.concatenate([np.empty(0), *(scores for scores, _ in scored_pieces)])
+            yield pd.DataFrame({"score": scores, "spans": [found for _, spans in scored_pieces for found in spans]})
 
     return scored(text)
 
