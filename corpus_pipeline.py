@@ -25,15 +25,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes runs of lines that occurred earlier, and documents that have nothing else."""
     found = lines.without_repeated_lines(docs)
-    found = found.where("n_removed = 0 or trim(text) <> ''")
+    found = found.where(r"n_removed = 0 or text rlike '\\S'")
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares four fifths of its five-word shingles."""
+    """Keeps one document of each group that shares four fifths of its five-word shingles.
+
+    Different texts under one doc_id stay together; rows without a doc_id all stay.
+    """
     kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.union(docs.where("doc_id is null"))
+    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return one_each.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
