@@ -119,8 +119,12 @@ def _stacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _grid(rows: DataFrame, own: Column, other: Column, own_name: str, other_name: str) -> DataFrame:
-    """Each row in its own block, once for each block of the other side."""
-    return rows.withColumn(own_name, own).withColumn(other_name, F.explode(F.sequence(F.lit(0), other - 1)))
+    """Each row in its own block, once for each block of the other side.
+
+    Both sides need blocks of the same type: equal numbers of different types are shuffled apart.
+    """
+    others = F.explode(F.sequence(F.lit(0), other.cast("int") - 1))
+    return rows.withColumn(own_name, own.cast("int")).withColumn(other_name, others)
 
 
 def hard_negatives(

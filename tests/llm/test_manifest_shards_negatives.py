@@ -32,6 +32,18 @@ def docs(spark):
     return spark.createDataFrame(made_up_documents(), SCHEMA).repartition(6)
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps shuffle partitions apart, so that only rows with equal keys meet."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -76,7 +88,7 @@ def expected_manifest(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("levels", [6, 1, 2])
-def test_manifest_equals_one_tree_built_at_once(docs, monkeypatch, levels):
+def test_manifest_equals_one_tree_built_at_once(docs, monkeypatch, many_partitions, levels):
     monkeypatch.setattr(manifest, "BLOCK_LEVELS", levels)
     monkeypatch.setattr(manifest, "BLOCK_LEAVES", 3**levels)
     found = [tuple(r) for r in manifest.document_manifest(docs).collect()]
@@ -99,7 +111,7 @@ def test_a_version_copies_only_the_nodes_above_its_leaf(docs):
         assert len(row["same"]) == len(row["path"]) + 1
 
 
-def test_shards_hold_the_mixture(docs):
+def test_shards_hold_the_mixture(docs, many_partitions):
     rows = made_up_documents()
     found = sharding.interleaved_shards(docs, "source", "doc_id", 7).collect()
     assert collections.Counter((r["doc_id"], r["text"]) for r in found) == collections.Counter(r[:2] for r in rows)
@@ -176,7 +188,7 @@ def made_up_vectors() -> list[tuple]:
     return rows + odd + [(20_100, [], 1), (20_200, [0.0] * 12, 2), (20_300, [1.0, 2.0], 1), (20_301, [1.0, 2.0], 1), (20_303, [1.0, 1.9], 2)]
 
 
-def test_hard_negatives_equal_all_scores(spark, monkeypatch):
+def test_hard_negatives_equal_all_scores(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(negatives, "BLOCK_ROWS", 300)
     monkeypatch.setattr(negatives, "BLOCK_ANCHORS", 20)
     table = spark.createDataFrame(made_up_vectors(), "vec_id long, embedding array<float>, label int").repartition(4)
