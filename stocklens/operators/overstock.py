@@ -21,6 +21,8 @@ from stocklens.session import materialize
 ROTATION_CUTOFFS = (0.80, 0.95)
 # A pair is overstocked when its cover exceeds this multiple of its class's median cover.
 OVERSTOCK_FACTOR = 1.5
+# Days of cover allowed per rotation class where limits are set rather than derived.
+SET_LIMITS = {"A": 20.0, "B": 30.0, "C": 40.0}
 
 OVERSTOCK_COLUMNS = (
     "sku_id",
@@ -105,11 +107,15 @@ def pair_kpis(panel: DataFrame, as_of=None, factor: float = OVERSTOCK_FACTOR, cu
     )
     # One row per rotation class (three at most), so the class table is broadcast.
     limits = F.broadcast(classes.select("rotation_class", "class_limit"))
-    joined = with_cover.join(limits, "rotation_class", "left")
-    overstock = F.col("dormant") | F.coalesce(F.col("cover") > F.col("class_limit"), F.lit(False))
+    return _against_limit(with_cover.join(limits, "rotation_class", "left"), "class_limit"), classes
+
+
+def _against_limit(pairs: DataFrame, limit: str) -> DataFrame:
+    """Adds overstock, tied_up_value and excess_value of each pair against its days-of-cover limit."""
+    overstock = F.col("dormant") | F.coalesce(F.col("cover") > F.col(limit), F.lit(False))
     value = F.col("stock") * F.col("unit_cost")
-    excess = (F.col("stock") - F.col("class_limit") * F.col("velocity")) * F.col("unit_cost")
-    pairs = joined.withColumn("overstock", overstock).select(
+    excess = (F.col("stock") - F.col(limit) * F.col("velocity")) * F.col("unit_cost")
+    return pairs.withColumn("overstock", overstock).select(
         "*",
         F.when(F.col("overstock"), value).otherwise(F.lit(0.0)).alias("tied_up_value"),
         F.when(F.col("dormant"), value)
@@ -117,7 +123,22 @@ def pair_kpis(panel: DataFrame, as_of=None, factor: float = OVERSTOCK_FACTOR, cu
         .otherwise(F.lit(0.0))
         .alias("excess_value"),
     )
-    return pairs, classes
+
+
+def overstock_by_set_limits(panel: DataFrame, as_of=None, limits: dict[str, float] = SET_LIMITS) -> DataFrame:
+    """Overstocks against days-of-cover limits set per rotation class.
+
+    A median-based limit finds no overstock where most of a class has too much; a set one does. A class
+    without a limit in ``limits`` keeps the one relative to its median.
+    """
+    pairs, _ = pair_kpis(panel, as_of)
+    limit = F.col("class_limit")
+    for rotation_class, days in limits.items():
+        limit = F.when(F.col("rotation_class") == rotation_class, F.lit(float(days))).otherwise(limit)
+    judged = pairs.drop("overstock", "tied_up_value", "excess_value").withColumn("limit_days", limit)
+    return _against_limit(judged, "limit_days").select(
+        *PAIR, "rotation_class", "cover", "dormant", "limit_days", "overstock", "tied_up_value", "excess_value"
+    )
 
 
 def overstock_report(panel: DataFrame, as_of=None, factor: float = OVERSTOCK_FACTOR) -> DataFrame:

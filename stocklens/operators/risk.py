@@ -19,6 +19,9 @@ from stocklens.session import materialize
 # signals make it critical, then the reorder alert alone, then the calibration alone.
 SEGMENTS = ("critical", "immediate", "structural", "none", "unknown")
 
+# What a pair's position is made of.
+POSITION_COLUMNS = ("units_sold", "inventory_level", "reorder_point", "supplier_lead_time_days", "unit_cost")
+
 RISK_COLUMNS = (
     "sku_id",
     "warehouse_id",
@@ -51,6 +54,11 @@ def _as_of_column(panel: DataFrame, as_of) -> Column:
     return F.lit(as_of)
 
 
+def rows_up_to(panel: DataFrame, as_of=None) -> DataFrame:
+    """The panel's rows dated on or before ``as_of``; all of them by default."""
+    return panel if as_of is None else panel.filter(F.col("date") <= _as_of_column(panel, as_of))
+
+
 def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None) -> DataFrame:
     """Per pair, as of a day: total and count of known sales, and the latest row's values.
 
@@ -129,6 +137,66 @@ def stockout_risk_segments(panel: DataFrame, as_of=None) -> DataFrame:
     return risk_from_position(pair_position(panel, as_of)).select(*RISK_COLUMNS)
 
 
+def recent_pace_risk(panel: DataFrame, as_of=None, days: int = 28) -> DataFrame:
+    """Risk and cover of each pair at the sales pace of the last ``days`` days, beside the usual segment.
+
+    Only the sales are limited to those days: stock and settings come from the pair's latest row,
+    however old. Without known recent sales the recent segment is ``unknown``.
+    """
+    if as_of is None:
+        # The latest day is needed first; the written copy spares more passes over the extract.
+        panel = materialize(panel.select("date", *PAIR, *POSITION_COLUMNS))
+    recent = pair_position(panel, _as_of_column(panel, as_of), days).select(
+        *PAIR, F.coalesce("U", F.lit(0)).alias("recent_u"), F.col("N").alias("recent_n")
+    )
+    usual = risk_from_position(pair_position(panel, as_of).join(recent, list(PAIR)), keep=("recent_u", "recent_n"))
+    usual = usual.drop("U", "N", "velocity").withColumnsRenamed({"segment": "usual_segment", "recent_u": "U", "recent_n": "N"})
+    found = risk_from_position(usual, keep=("usual_segment",))
+    return found.select(
+        *PAIR,
+        "stock",
+        F.col("velocity").alias("recent_velocity"),
+        F.try_divide((F.col("stock") * F.col("N")).cast("double"), F.col("U").cast("double")).alias("recent_cover"),
+        F.col("segment").alias("recent_segment"),
+        "usual_segment",
+        (F.col("segment") != F.col("usual_segment")).alias("changed"),
+    )
+
+
+def stock_ageing(panel: DataFrame, as_of=None, ages: tuple[int, ...] = (30, 90, 180)) -> DataFrame:
+    """Units on hand, and their value, that were already there a number of days before ``as_of``.
+
+    The oldest units are taken to leave first: of the stock at that time, what was sold since is gone.
+    A pair appears for each age that it has a row for. All ages are looked up in one aggregation.
+    """
+    if as_of is None:
+        # The latest day is needed first; the written copy spares a second pass over the extract.
+        panel = materialize(panel.select("date", *PAIR, "units_sold", "inventory_level", "unit_cost"))
+    day = _as_of_column(panel, as_of)
+    looked_up = []
+    for age in ages:
+        there = F.col("date") <= F.date_sub(day, age)
+        looked_up += [
+            F.max(there).alias(f"seen_{age}"),
+            F.max_by("inventory_level", F.when(there, F.col("date"))).alias(f"level_{age}"),
+            F.coalesce(F.sum(F.when(~there, F.col("units_sold"))), F.lit(0)).alias(f"sold_{age}"),
+        ]
+    pairs = panel.filter(F.col("date") <= day).groupBy(*PAIR).agg(
+        F.max_by("inventory_level", "date").alias("stock"), F.max_by("unit_cost", "date").alias("unit_cost"), *looked_up
+    )
+    left = lambda age: F.col(f"level_{age}") - F.col(f"sold_{age}")
+    by_age = F.array(
+        *(F.struct(F.lit(age).alias("age_days"), F.col(f"seen_{age}").alias("seen"), left(age).alias("left")) for age in ages)
+    )
+    # least() and greatest() skip nulls, so a missing level or stock is handled first.
+    units = F.when(F.col("left").isNotNull() & F.col("stock").isNotNull(), F.greatest(F.least("left", "stock"), F.lit(0)))
+    return (
+        pairs.select(*PAIR, "stock", "unit_cost", F.inline(by_age))
+        .where("seen")
+        .select(*PAIR, "age_days", units.alias("aged_units"), (units * F.col("unit_cost")).alias("aged_value"))
+    )
+
+
 def month_ends(panel: DataFrame) -> DataFrame:
     """The last calendar day of every month from the panel's first month to its last."""
     bounds = panel.agg(

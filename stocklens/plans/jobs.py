@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.operators import classifier, overstock, prepare, profile, quality, redelivery, report, risk
+from stocklens.operators import classifier, episodes, overstock, prepare, profile, quality, redelivery, replenishment
+from stocklens.operators import report, reporting_model, risk
 from stocklens.session import fresh_table_name, fresh_work_path, materialize
 from stocklens.sources import staging
 from stocklens.sources.tables import read_raw_extract, read_table, stream_source
@@ -332,6 +333,46 @@ def warehouse_capacity_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.warehouse_capacity_use(report.daily_stock_value(panel(spark, data_dir)), sites(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------------------------
+# Decisions: what to move, when to order, what went wrong
+# ---------------------------------------------------------------------------------------------
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replenishment.stock_transfer_plan(panel(spark, data_dir))
+
+
+def reorder_point_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replenishment.reorder_point_proposals(panel(spark, data_dir))
+
+
+def stockout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episodes.stockout_causes(stockout_rows(spark, data_dir))
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.stock_ageing(panel(spark, data_dir))
+
+
+def recent_pace_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.recent_pace_risk(panel(spark, data_dir))
+
+
+def overstock_by_set_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overstock.overstock_by_set_limits(panel(spark, data_dir))
+
+
+def inventory_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reporting tables of all deliveries to a new folder, check their links and return the daily facts."""
+    every = reporting_model.full_panel(
+        prepare.deduplicate(staged_repaired(spark, data_dir)),
+        panel(spark, data_dir),
+        prepare.deduplicate(parsed_redelivery(spark, data_dir)),
+    )
+    model = reporting_model.reporting_model(every, sites(spark, data_dir))
+    return reporting_model.write_model(model, fresh_work_path(spark, "reporting-model")).facts
+
+
 # ---------------------------------------------------------------------------------------------
 # Deliveries and history
 # ---------------------------------------------------------------------------------------------
