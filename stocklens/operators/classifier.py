@@ -21,6 +21,7 @@ from stocklens.schema import PAIR
 
 MEASURES = ("stock", "reorder_point", "lead_time", "stock_ratio", "recent_sales")
 FEATURES = (*MEASURES, "unknown")
+SCORED = "sku_id string, warehouse_id string, date date, stockout_flag int, probability double, predicted_flag int"
 
 
 def stockout_features(rows: DataFrame, recent_days: int = 7) -> DataFrame:
@@ -79,10 +80,12 @@ def stockout_classifier(rows: DataFrame, holdout_fraction: float = 0.2) -> DataF
     """Held-out pair-days scored by a model trained on the earlier days.
 
     Returns pair, date, the delivered flag, the predicted probability of a stockout and the
-    predicted flag.
+    predicted flag. Without days to learn from there is nothing to score, and no rows are returned.
     """
     features = stockout_features(rows)
     train, test = holdout_split(features, holdout_fraction)
+    if train.isEmpty():
+        return rows.sparkSession.createDataFrame([], SCORED)
     model = fit_stockout_model(train)
     scored = model.transform(test)
     return scored.select(

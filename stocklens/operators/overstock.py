@@ -44,8 +44,10 @@ def rotation_classes(sku_totals: DataFrame, cutoffs=ROTATION_CUTOFFS) -> DataFra
     (0 when the grand total is 0). Class A below the first cutoff, B below the second, else C;
     products with equal totals share a class.
     """
-    ahead = prefix_before(sku_totals, [], "total_units", weight_col="total_units", descending=True)
-    grand = sku_totals.agg(F.sum("total_units").alias("_grand"))
+    # The totals of all products together may not fit into 64 bits.
+    weighted = sku_totals.withColumn("_units", F.col("total_units").cast("decimal(38,0)"))
+    ahead = prefix_before(weighted, [], "total_units", weight_col="_units", descending=True)
+    grand = weighted.agg(F.sum("_units").alias("_grand"))
     shares = ahead.crossJoin(F.broadcast(grand)).select(
         "total_units",
         F.when(F.col("_grand") == 0, F.lit(0.0))
@@ -66,7 +68,7 @@ def rotation_classes(sku_totals: DataFrame, cutoffs=ROTATION_CUTOFFS) -> DataFra
 
 def sku_totals_from_position(position: DataFrame) -> DataFrame:
     """Total units sold per product over all its warehouses, 0 when none is known."""
-    return position.groupBy("sku_id").agg(F.coalesce(F.sum("U"), F.lit(0)).cast("bigint").alias("total_units"))
+    return position.groupBy("sku_id").agg(F.coalesce(F.try_sum("U"), F.lit(0)).cast("bigint").alias("total_units"))
 
 
 def sku_rotation_classes(panel: DataFrame, as_of=None, cutoffs=ROTATION_CUTOFFS) -> DataFrame:
@@ -272,7 +274,7 @@ classes AS (
 c AS (
   SELECT r.*, k.rotation_class,
          CASE WHEN U <> 0 THEN CAST(stock * N AS DOUBLE) / U END AS cover,
-         coalesce(U = 0 AND stock > 0, false) AS dormant
+         coalesce(coalesce(U, 0) = 0 AND stock > 0, false) AS dormant
   FROM r JOIN classes k USING (sku_id)),
 lim AS (
   SELECT rotation_class, count(*) AS pairs, count(cover) AS covered_pairs, median(cover) AS median_cover,

@@ -63,7 +63,8 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None)
     """Per pair, as of a day: total and count of known sales, and the latest row's values.
 
     ``U`` is the sum of non-null ``units_sold`` and ``N`` their count over rows dated on or before
-    ``as_of`` (default: the panel's latest date), or over the last ``window_days`` days up to it.
+    ``as_of`` (default: the panel's latest date), or over the last ``window_days`` days up to it. Without
+    known sales ``U`` is 0; a sum beyond 64 bits is null, which leaves the pair's pace unknown.
     The latest row gives ``snapshot_date``, ``stock``, ``reorder_point``, ``lead_time`` and
     ``unit_cost``, each null when null there. Rows after ``as_of`` change nothing.
     """
@@ -79,7 +80,7 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None)
             # Only the sales are limited to the window: the latest row may be older.
             sold = F.when(F.col("date") > F.date_sub(day, window_days), sold)
     return rows.groupBy(*PAIR).agg(
-        F.sum(sold).alias("U"),
+        F.when(F.count(sold) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum(sold)).alias("U"),
         F.count(sold).alias("N"),
         F.max("date").alias("snapshot_date"),
         F.max_by("inventory_level", "date").alias("stock"),
@@ -221,7 +222,7 @@ def monthly_risk_snapshots(panel: DataFrame) -> DataFrame:
         panel.withColumn("as_of", F.last_day("date"))
         .groupBy(*PAIR, "as_of")
         .agg(
-            F.sum("units_sold").alias("_u"),
+            F.try_sum("units_sold").alias("_u"),
             F.count("units_sold").alias("_n"),
             F.max("date").alias("_last"),
             F.max_by("inventory_level", "date").alias("_stock"),
@@ -243,7 +244,8 @@ def monthly_risk_snapshots(panel: DataFrame) -> DataFrame:
     position = filled.select(
         *PAIR,
         "as_of",
-        F.sum("_u").over(upto).alias("U"),
+        # A month whose sum does not fit leaves all later totals unknown.
+        F.when(~F.bool_or(F.col("_u").isNull() & (F.col("_n") > 0)).over(upto), F.try_sum("_u").over(upto)).alias("U"),
         F.sum("_n").over(upto).alias("N"),
         F.max("_last").over(upto).alias("snapshot_date"),
         F.max_by("_stock", "_last").over(upto).alias("stock"),

@@ -6,11 +6,17 @@ not create in the same call.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.schema import GRAIN, STAGING_COLUMNS, STAGING_SCHEMA
 
+# Where an update's replacement days are saved, and whether they have reached the table.
+UPDATE_LOG = "saved string, finished boolean"
+
 
 def parquet_export(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> None:
     """Write a Parquet dataset, partitioned by ``partition_by``; a ``DateType`` column stays a day.
@@ -84,9 +90,16 @@ def load_staging_table(spark: SparkSession, dataset_path: str, table: str, locat
     Columns bind by name and are cast to the staging types. If a column is missing or a non-null
     value cannot be cast, ``ConformanceError`` is raised before anything is written, so the table
     stays as it was. The table is replaced as a whole, so a rerun leaves exactly one copy of the
-    rows. Returns the table read back from the catalog.
+    rows. A dataset written from no rows at all gives an empty table. Returns the table read back from
+    the catalog.
     """
-    data = spark.read.parquet(dataset_path)
+    try:
+        data = spark.read.parquet(dataset_path)
+    except AnalysisException as error:
+        # A partitioned export of no rows has a folder but no file that could tell its columns.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        data = spark.createDataFrame([], STAGING_SCHEMA)
     failures = conformance_failures(typed_conformance(data))
     if failures:
         raise ConformanceError("; ".join(failures))
@@ -110,13 +123,15 @@ class DatePartitionedPanel:
     An upsert rewrites only the day partitions that the delivery touches (dynamic partition
     overwrite): each such day becomes its current rows minus the delivered grains, plus the
     delivered rows. The new content of those days is written to the checkpoint folder first, so the
-    overwrite never reads the files it replaces. Applying the same delivery again rewrites the same
-    days with the same rows, so an interrupted update is repaired by running it again.
+    overwrite never reads the files it replaces. That content is saved beside the table and logged
+    before the overwrite starts. If the overwrite stops halfway, the table lacks days until the next
+    ``upsert`` or ``finish_updates`` writes the saved content once more.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.updates = f"{self.path}-updates"
 
     def current(self) -> DataFrame:
         return read_staging_dataset(self.spark, self.path)
@@ -129,21 +144,34 @@ class DatePartitionedPanel:
 
     def create(self, panel: DataFrame) -> DataFrame:
         self._by_day(panel).write.mode("errorifexists").partitionBy("date").parquet(self.path)
+        self._log()
         return self.current()
 
-    def upsert(self, delivery_panel: DataFrame) -> DataFrame:
-        from stocklens.session import materialize
+    def _log(self, *entries: tuple[str, bool]) -> None:
+        self.spark.createDataFrame(list(entries), UPDATE_LOG).coalesce(1).write.mode("append").parquet(f"{self.updates}/log")
 
+    def finish_updates(self) -> None:
+        """Writes the saved content of updates that were logged but not finished."""
+        log = self.spark.read.schema(UPDATE_LOG).parquet(f"{self.updates}/log")
+        states = log.groupBy("saved").agg(F.max("finished").alias("finished"))
+        for update in states.where("not finished").collect():  # one at most: every update starts with this
+            self._overwrite_days(update["saved"])
+
+    def _overwrite_days(self, saved: str) -> None:
+        days = read_staging_dataset(self.spark, saved)
+        writer = days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("date").parquet(self.path)
+        self._log((saved, True))
+
+    def upsert(self, delivery_panel: DataFrame) -> DataFrame:
+        self.finish_updates()
         delivered = delivery_panel.select(*STAGING_COLUMNS)
         days = delivered.select("date").distinct()
         # Only the touched days are read back; the partition filter prunes every other day.
         touched = self.current().join(days, "date", "left_semi")
         kept = touched.join(delivered.select(*GRAIN), list(GRAIN), "left_anti")
-        replacement = materialize(self._by_day(delivered.unionByName(kept)))
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            replacement.write.mode("overwrite").partitionBy("date").parquet(self.path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        saved = f"{self.updates}/{uuid.uuid4().hex}"
+        self._by_day(delivered.unionByName(kept)).write.parquet(saved)
+        self._log((saved, False))
+        self._overwrite_days(saved)
         return self.current()

@@ -66,13 +66,14 @@ def csv_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export with a header line, every field as text, headers normalized.
 
     Nothing is inferred: the text is parsed later by name with the extract's own rules, so a
-    missing-value token such as ``NA`` cannot turn a numeric column into text or vice versa.
+    missing-value token such as ``NA`` cannot turn a numeric column into text or vice versa. A quoted
+    field may hold line breaks, so a file is read by one task; large exports should come as many files.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
+        .option("multiLine", True)
         .csv(path)
     )
     return normalize_columns(raw)

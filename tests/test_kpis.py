@@ -137,3 +137,24 @@ def test_monthly_snapshot_of_last_day_equals_segments(golden):
 def test_top_n_per_warehouse_matches_brute_force(golden):
     got = {(r["warehouse_id"], r["rank"]): r["sku_id"] for r in overstock_top_n(golden, 1, by=("warehouse_id",)).collect()}
     assert got == {("WH_1", 1): "SKU_2", ("WH_2", 1): "SKU_3"}
+
+
+def _one_pair(spark, sales, stock=10):
+    """Daily rows of one made-up pair."""
+    rows = [(dt.date(2023, 1, 1 + i), "SKU_9", "WH_1", sold, stock, 3, 5, 0, 2.0, 4.0) for i, sold in enumerate(sales)]
+    return spark.createDataFrame(rows, STAGING_SCHEMA)
+
+
+def test_stock_without_known_sales_is_dormant(spark):
+    row = overstock_report(_one_pair(spark, [None, None])).first()
+    assert (row["dormant"], row["cover"], row["overstock"], row["tied_up_value"]) == (True, None, True, 20.0)
+    assert stockout_risk_segments(_one_pair(spark, [None, None])).first()["segment"] == "unknown"
+
+
+def test_sales_beyond_64_bits_leave_the_pace_unknown(spark):
+    panel = _one_pair(spark, [2**62, 2**62, 1])
+    assert stockout_risk_segments(panel).first()["segment"] == "unknown"
+    assert monthly_risk_snapshots(panel).first()["segment"] == "unknown"
+    assert overstock_report(panel).count() == 1
+    large = _one_pair(spark, [2**62]).unionByName(_one_pair(spark, [2**62]).withColumn("sku_id", F.lit("SKU_8")))
+    assert {r["total_units"] for r in sku_rotation_classes(large.unionByName(_one_pair(spark, [5]).withColumn("sku_id", F.lit("SKU_7")))).collect()} == {2**62, 5}

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from stocklens.operators.classifier import stockout_classifier
 from stocklens.operators.prepare import deduplicate, prepare_inventory
 from stocklens.operators.risk import stockout_risk_segments
 from stocklens.plans import jobs
 from stocklens.schema import GRAIN, STAGING_SCHEMA
 from stocklens.session import fresh_work_path
 from stocklens.sources import staging
+from stocklens.sources.tables import csv_ingest
 from stocklens.streaming import pair_state
 from stocklens.streaming import staging as streams
 
@@ -61,6 +64,44 @@ def test_partitioned_upsert_rewrites_touched_days_only(spark, small_dir):
     assert _same(twice.join(delivery.select("date").distinct(), "date", "left_anti"), untouched)
 
 
+def test_an_interrupted_upsert_is_finished_by_the_next(spark, small_dir, monkeypatch):
+    table = staging.DatePartitionedPanel(spark, fresh_work_path(spark, "panel"))
+    table.create(jobs.panel(spark, small_dir))
+    delivery = deduplicate(jobs.parsed_redelivery(spark, small_dir))
+    expected = spark.createDataFrame(jobs.redelivery_upsert(spark, small_dir).collect(), STAGING_SCHEMA)
+
+    def stop(saved):
+        raise RuntimeError("stopped before the overwrite ended")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "_overwrite_days", stop)
+        with pytest.raises(RuntimeError):
+            table.upsert(delivery)
+    # Spark has deleted a day's old folder and not yet moved the new one into its place.
+    day = delivery.agg(F.max("date")).first()[0]
+    shutil.rmtree(f"{table.path.removeprefix('file:')}/date={day}")
+    assert _same(table.upsert(delivery), expected)
+
+
+def test_an_empty_extract_gives_an_empty_table(spark, small_dir):
+    dataset = fresh_work_path(spark, "empty")
+    staging.parquet_export(jobs.parsed_extract(spark, small_dir).where("false"), dataset)
+    table = f"stg_test_{uuid.uuid4().hex[:8]}"
+    loaded = staging.load_staging_table(spark, dataset, table, fresh_work_path(spark, table))
+    assert loaded.count() == 0 and loaded.columns == STAGING_SCHEMA.fieldNames()
+
+
+def test_a_quoted_csv_field_may_hold_a_line_break(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(' Sku_Id ,region\nSKU_1,"north\neast"\nSKU_2,south\n')
+    rows = csv_ingest(spark, str(tmp_path / "export.csv")).collect()
+    assert [tuple(r) for r in rows] == [("SKU_1", "north\neast"), ("SKU_2", "south")]
+
+
+def test_nothing_to_learn_from_gives_no_scores(spark, small_dir):
+    scored = stockout_classifier(jobs.stockout_rows(spark, small_dir).where("false"))
+    assert scored.count() == 0 and scored.columns[-1] == "predicted_flag"
+
+
 def _split_source(spark, data_dir, parts=4):
     """The extract written as several files in a shuffled order, for a multi-batch stream."""
     folder = fresh_work_path(spark, "stream-source")
