@@ -24,7 +24,7 @@ from stocklens.session import materialize
 
 BLOCK_ROWS = 8_000
 BLOCK_ANCHORS = 2_000
-CODEWORDS = 24
+CODEWORDS = 6  # a cell then holds some 200 rows, whose scores cost little more than the visit itself
 LLOYD_STEPS = 4
 LONGEST = 2.0**53
 
@@ -86,12 +86,17 @@ class MultiIndex:
             if not open_windows:
                 break
             at = slice(start, end)
-            keep = allowed(at)
-            ids, scores = self.ids[at][keep], self.vectors[at][keep] @ anchor
+            scores = np.where(allowed(at), self.vectors[at] @ anchor, -math.inf)
+            highest = scores.max()
             for k in open_windows:
-                within = (scores >= windows[k][0]) & (scores <= windows[k][1])
-                if within.any():
-                    new_scores, new_ids = scores[within], ids[within]
+                low, high = windows[k]
+                # Only a score that reaches the last of a full list can change it.
+                low = max(low, -found[k][-1][0]) if len(found[k]) == most else low
+                if highest < low:
+                    continue
+                within = np.flatnonzero((scores >= low) & (scores <= high) & (scores > -math.inf))
+                if len(within):
+                    new_scores, new_ids = scores[within], self.ids[at][within]
                     best = np.lexsort((new_ids, -new_scores))[:most]
                     found[k] = sorted([*found[k], *zip((-new_scores[best]).tolist(), new_ids[best].tolist())])[:most]
         return [[(-score, row) for score, row in rows] for rows in found]
