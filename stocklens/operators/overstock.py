@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions.ranking import exact_median, prefix_before, top_n_per_group
-from stocklens.operators.risk import pair_position, risk_from_position
+from stocklens.operators.risk import POSITION_COLUMNS, as_day, latest_date, pair_position, risk_from_position
 from stocklens.schema import PAIR
 from stocklens.session import materialize
 
@@ -149,6 +149,35 @@ def overstock_report(panel: DataFrame, as_of=None, factor: float = OVERSTOCK_FAC
     return pairs.select(*OVERSTOCK_COLUMNS)
 
 
+def tied_up_capital_bridge(panel: DataFrame, from_day=None, to_day=None) -> DataFrame:
+    """Per warehouse, how the capital tied up in overstock moved from one day to a later one.
+
+    New overstocks add their value, cleared ones take theirs away; of pairs overstocked on both days, the
+    change splits into one of stock, at the old cost, and one of cost, for the new stock. By default the
+    last 90 days are explained.
+    """
+    panel = materialize(panel.select("date", *PAIR, *POSITION_COLUMNS))
+    if to_day is None:
+        to_day = latest_date(panel)
+    if from_day is None:
+        from_day = F.date_sub(as_day(panel, to_day), 90)
+    held = F.struct("stock", "unit_cost", F.col("tied_up_value").alias("value"))
+    held = F.when(F.col("overstock") & F.col("tied_up_value").isNotNull(), held)
+    before, after = (pair_kpis(panel, day)[0].select(*PAIR, held.alias(name)) for day, name in ((from_day, "old"), (to_day, "new")))
+    # Every pair known on the first day is known on the later one.
+    pairs = after.join(before, list(PAIR), "left")
+    added, cleared = F.col("old").isNull(), F.col("new").isNull()
+    parts = {
+        "opening_value": F.col("old.value"),
+        "added_value": F.when(added, F.col("new.value")),
+        "cleared_value": F.when(cleared, F.col("old.value")),
+        "stock_effect": (F.col("new.stock") - F.col("old.stock")) * F.col("old.unit_cost"),
+        "cost_effect": F.col("new.stock") * (F.col("new.unit_cost") - F.col("old.unit_cost")),
+        "closing_value": F.col("new.value"),
+    }
+    return pairs.groupBy("warehouse_id").agg(*(F.coalesce(F.sum(part), F.lit(0.0)).alias(name) for name, part in parts.items()))
+
+
 def class_cover_limits(panel: DataFrame, as_of=None, factor: float = OVERSTOCK_FACTOR) -> DataFrame:
     """Per rotation class: pairs, pairs with a cover, median cover, limit, overstocks and dormant pairs."""
     pairs, classes = pair_kpis(panel, as_of, factor)

@@ -44,7 +44,7 @@ def latest_date(panel: DataFrame) -> Column:
     return panel.select(F.max("date").alias("as_of")).scalar()
 
 
-def _as_of_column(panel: DataFrame, as_of) -> Column:
+def as_day(panel: DataFrame, as_of) -> Column:
     if as_of is None:
         return latest_date(panel)
     if isinstance(as_of, Column):
@@ -56,17 +56,18 @@ def _as_of_column(panel: DataFrame, as_of) -> Column:
 
 def rows_up_to(panel: DataFrame, as_of=None) -> DataFrame:
     """The panel's rows dated on or before ``as_of``; all of them by default."""
-    return panel if as_of is None else panel.filter(F.col("date") <= _as_of_column(panel, as_of))
+    return panel if as_of is None else panel.filter(F.col("date") <= as_day(panel, as_of))
 
 
-def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None) -> DataFrame:
+def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None, more: tuple[Column, ...] = ()) -> DataFrame:
     """Per pair, as of a day: total and count of known sales, and the latest row's values.
 
     ``U`` is the sum of non-null ``units_sold`` and ``N`` their count over rows dated on or before
     ``as_of`` (default: the panel's latest date), or over the last ``window_days`` days up to it. Without
     known sales ``U`` is 0; a sum beyond 64 bits is null, which leaves the pair's pace unknown.
     The latest row gives ``snapshot_date``, ``stock``, ``reorder_point``, ``lead_time`` and
-    ``unit_cost``, each null when null there. Rows after ``as_of`` change nothing.
+    ``unit_cost``, each null when null there. Rows after ``as_of`` change nothing. ``more`` are further
+    aggregates over the same rows.
     """
     sold = F.col("units_sold")
     if as_of is None and window_days is None:
@@ -74,7 +75,7 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None)
         # filters nothing and needs no extra pass over the data to find it.
         rows = panel
     else:
-        day = _as_of_column(panel, as_of)
+        day = as_day(panel, as_of)
         rows = panel.filter(F.col("date") <= day)
         if window_days is not None:
             # Only the sales are limited to the window: the latest row may be older.
@@ -87,6 +88,7 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None)
         F.max_by("reorder_point", "date").alias("reorder_point"),
         F.max_by("supplier_lead_time_days", "date").alias("lead_time"),
         F.max_by("unit_cost", "date").alias("unit_cost"),
+        *more,
     )
 
 
@@ -147,7 +149,7 @@ def recent_pace_risk(panel: DataFrame, as_of=None, days: int = 28) -> DataFrame:
     if as_of is None:
         # The latest day is needed first; the written copy spares more passes over the extract.
         panel = materialize(panel.select("date", *PAIR, *POSITION_COLUMNS))
-    recent = pair_position(panel, _as_of_column(panel, as_of), days).select(
+    recent = pair_position(panel, as_day(panel, as_of), days).select(
         *PAIR, F.coalesce("U", F.lit(0)).alias("recent_u"), F.col("N").alias("recent_n")
     )
     usual = risk_from_position(pair_position(panel, as_of).join(recent, list(PAIR)), keep=("recent_u", "recent_n"))
@@ -173,7 +175,7 @@ def stock_ageing(panel: DataFrame, as_of=None, ages: tuple[int, ...] = (30, 90,
     if as_of is None:
         # The latest day is needed first; the written copy spares a second pass over the extract.
         panel = materialize(panel.select("date", *PAIR, "units_sold", "inventory_level", "unit_cost"))
-    day = _as_of_column(panel, as_of)
+    day = as_day(panel, as_of)
     looked_up = []
     for age in ages:
         there = F.col("date") <= F.date_sub(day, age)

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklens.operators import classifier, episodes, overstock, prepare, profile, quality, redelivery, replenishment
-from stocklens.operators import report, reporting_model, risk
+from stocklens.operators import change_points, classifier, dependencies, episodes, outlook, overstock, period_profiles as profiles
+from stocklens.operators import prepare, profile, quality, redelivery, replenishment, report, reporting_model, risk
 from stocklens.session import fresh_table_name, fresh_work_path, materialize
 from stocklens.sources import staging
 from stocklens.sources.tables import read_raw_extract, read_table, stream_source
@@ -362,6 +362,26 @@ def overstock_by_set_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return overstock.overstock_by_set_limits(panel(spark, data_dir))
 
 
+def projected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.projected_stockouts(panel(spark, data_dir))
+
+
+def reorder_threshold_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.reorder_threshold_replay(panel(spark, data_dir))
+
+
+def tied_up_capital_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overstock.tied_up_capital_bridge(panel(spark, data_dir))
+
+
+def sales_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return change_points.sales_change_points(panel(spark, data_dir))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.column_dependencies(dependencies.comparable_columns(raw_extract(spark, data_dir)))
+
+
 def inventory_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reporting tables of all deliveries to a new folder, check their links and return the daily facts."""
     every = reporting_model.full_panel(
@@ -393,6 +413,17 @@ def redelivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.upsert(prepare.deduplicate(delivered))
 
 
+def period_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily summaries of the extract's panel, renew those of the redelivered days, and profile each quarter."""
+    summaries = fresh_work_path(spark, "daily-summaries")
+    table = staging.DatePartitionedPanel(spark, fresh_work_path(spark, "staging-panel"))
+    profiles.store_summaries(table.create(panel(spark, data_dir)), summaries)
+    delivered = materialize(prepare.deduplicate(parsed_redelivery(spark, data_dir)))
+    merged = table.upsert(delivered)
+    profiles.store_summaries(merged.join(delivered.select("date").distinct(), "date", "left_semi"), summaries)
+    return profiles.period_profiles(profiles.read_summaries(spark, summaries))
+
+
 def risk_segments_after_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.risk_segments_after_redelivery(parsed_extract(spark, data_dir), parsed_redelivery(spark, data_dir))
 
