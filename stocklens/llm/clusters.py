@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,52 @@ def in_blocks(members: DataFrame, most: int, tasks: int) -> DataFrame:
         .withColumn("task", F.pmod("block", F.lit(tasks)))
         .drop("cluster", "parts", "other")
     )
+
+
+def joined_members(clusters: DataFrame, most: int, compared: Callable[[DataFrame], DataFrame], anchors: int = 50) -> DataFrame:
+    """(id, component) of the ids that links join, for the members (id, cluster) of candidate clusters.
+
+    ``compared`` takes (id, blocks) and returns the links (a, b) it finds among the ids of each block,
+    enough of them to join all that are connected there. Every pair of a cluster is either compared or
+    already joined through others, yet the copies of a member do not grow with its cluster:
+
+    1. A cluster of more than about ``most`` members is cut into parts. The same few anchors take part in
+       each of them, and so join the parts of one group.
+    2. Only members outside the largest group found are then compared with the rest of their cluster.
+    """
+    sizes = clusters.groupBy("cluster").agg(_parts(F.count("*"), most).alias("parts"))
+    sized = clusters.join(sizes, "cluster")
+    anchor = (F.col("parts") > 1) & (F.pmod(F.xxhash64("id", F.lit("anchor")), F.col("parts") * max(1, most // anchors)) == 0)
+    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
+    own_part = F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    parts = F.when(anchor, every_part).otherwise(own_part)
+    first = sized.select("id", F.transform(parts, lambda part: F.xxhash64("cluster", part)).alias("blocks"))
+    joined = materialize(connected_components(compared(first)))
+
+    found = sized.where("parts > 1").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = found.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("cluster").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        _parts(F.max("n"), most).alias("inside"),
+        _parts(F.sum("n") - F.max("n"), most).alias("outside"),
+    )
+    apart = found.join(largest.where("outside > 0"), "cluster")
+    block = lambda kind, a, b: F.xxhash64("cluster", F.lit(kind), a, b)
+    outer, inner = (F.pmod(F.xxhash64("id"), F.col(side)).cast("int") for side in ("outside", "inside"))
+    all_outer, all_inner = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("outside", "inside"))
+    with_largest = F.when(
+        F.col("component") == F.col("largest"), F.transform(all_outer, lambda part: block("largest", part, inner))
+    ).otherwise(
+        F.concat(
+            F.transform(all_inner, lambda part: block("largest", outer, part)),
+            F.transform(all_outer, lambda part: block("others", F.least(outer, part), F.greatest(outer, part))),
+        )
+    )
+    rest = materialize(apart.select("id", with_largest.alias("blocks")))
+    if rest.isEmpty():
+        return joined
+    return connected_components(compared(rest).union(joined.select("id", "component")))
+
+
+def _parts(members, most: int):
+    return F.ceil(members / most).cast("int")

@@ -5,7 +5,7 @@ of 2**32 places; a second one ranks the places, and shifting it around the circl
 gives all coordinates of the signature. Bands of coordinates bring candidates together.
 
 Documents with equal sets are represented by one of them. Candidates form clusters, and the members
-of a cluster are compared with each other on their full sets, in blocks of bounded size. The chance
+of a cluster are joined by comparing their full sets, in blocks of bounded size. The chance
 that the bands miss two sets of similarity 0.8 is about 1 in 80,000.
 """
 
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocklens.llm.batches import in_pieces
-from stocklens.llm.clusters import connected_components, in_blocks
+from stocklens.llm.clusters import connected_components, joined_members
 from stocklens.session import materialize
 
 BANDS = 48
 BAND_ROWS = 7
 SHINGLES_TOGETHER = 2_048
 BLOCK_MEMBERS = 1_000
-MEMBERS_PER_TASK = 5_000
+MEMBERS_PER_TASK = 1_250
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SIGNATURE = (
     T.StructType()
@@ -137,14 +137,15 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def near_duplicates(
-    docs: DataFrame, text: str = "text", words: int = 5, percent: int = 80
+    docs: DataFrame, text: str = "text", words: int = 5, percent: int = 80, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """Per row of ``docs`` (with doc_id): n_shingles, component_id and kept.
 
     Two documents are linked if their shingles in common are at least ``percent`` percent of all
     their shingles. ``component_id`` is the smallest doc_id that a document reaches over links,
     ``kept`` tells whether it is its own. Texts without words, null texts and rows without a doc_id
-    are linked with nothing; rows that share a doc_id count as one document.
+    are linked with nothing; rows that share a doc_id count as one document. ``block_members`` bounds how
+    many documents are compared together; it changes no result.
     """
 
     @F.pandas_udf(SIGNATURE)
@@ -179,11 +180,16 @@ def near_duplicates(
     shared = banded.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b < most")
     candidates = banded.join(shared.select("band", "b"), "band").select(F.col("id").alias("a"), "b")
     clusters = materialize(connected_components(candidates).withColumnRenamed("component", "cluster"))
-    members = docs.select(F.col("doc_id").alias("id"), F.col(text).alias("text")).join(clusters, "id")
-    tasks = 1 + clusters.count() // MEMBERS_PER_TASK
-    blocks = in_blocks(members.select("id", "cluster", shingled("text").alias("shingles")), BLOCK_MEMBERS, tasks * 4)
-    links = blocks.groupBy("task").applyInPandas(compared, "a long, b long")
-    components = connected_components(links)
+    texts = docs.select(F.col("doc_id").alias("id"), F.col(text).alias("text"))
+
+    def links(placed: DataFrame) -> DataFrame:
+        copies = placed.agg(F.sum(F.size("blocks"))).first()[0] or 0
+        members = texts.join(placed, "id").select("id", "blocks", shingled("text").alias("shingles"))
+        blocks = members.select("id", "shingles", F.explode("blocks").alias("block"))
+        task = F.pmod("block", F.lit(1 + copies // MEMBERS_PER_TASK))
+        return blocks.withColumn("task", task).groupBy("task").applyInPandas(compared, "a long, b long")
+
+    components = joined_members(clusters, block_members, links)
     by_set = signed_docs.join(
         sets.select("set_key", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id")),
         "set_key",
