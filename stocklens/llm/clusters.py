@@ -56,6 +56,19 @@ def in_blocks(members: DataFrame, most: int, tasks: int) -> DataFrame:
     )
 
 
+def likely_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is in ``members``, and a few others, without a shuffle of ``rows``.
+
+    Ids are hashed to the bits of 2**20 words, so what is broadcast stays within 16 MB of words and numbers.
+    With many more members than 2**26 bits, most rows pass; a join has to follow in any case.
+    """
+    place = F.xxhash64("id")
+    word, bit = F.pmod(place, F.lit(1 << 20)), F.pmod(F.shiftright(place, 20), F.lit(64)).cast("int")
+    words = members.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    at = rows.withColumn("_word", word).withColumn("_bit", bit)
+    return at.join(F.broadcast(words), F.expr("_word = word and getbit(bits, _bit) = 1"), "left_semi").drop("_word", "_bit")
+
+
 def joined_members(clusters: DataFrame, most: int, compared: Callable[[DataFrame], DataFrame], anchors: int = 50) -> DataFrame:
     """(id, component) of the ids that links join, for the members (id, cluster) of candidate clusters.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocklens.llm.batches import in_pieces
-from stocklens.llm.clusters import connected_components, joined_members
+from stocklens.llm.clusters import connected_components, joined_members, likely_members
 from stocklens.session import materialize
 
 BANDS = 48
@@ -184,7 +184,7 @@ def near_duplicates(
 
     def links(placed: DataFrame) -> DataFrame:
         copies = placed.agg(F.sum(F.size("blocks"))).first()[0] or 0
-        members = texts.join(placed, "id").select("id", "blocks", shingled("text").alias("shingles"))
+        members = likely_members(texts, placed).join(placed, "id").select("id", "blocks", shingled("text").alias("shingles"))
         blocks = members.select("id", "shingles", F.explode("blocks").alias("block"))
         task = F.pmod("block", F.lit(1 + copies // MEMBERS_PER_TASK))
         return blocks.withColumn("task", task).groupBy("task").applyInPandas(compared, "a long, b long")
