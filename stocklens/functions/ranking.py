@@ -25,7 +25,7 @@ DEFAULT_BUCKETS = 256
 DEFAULT_ACCURACY = 10_000
 
 
-def _histogram(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None) -> DataFrame:
+def value_histogram(df: DataFrame, group_cols: list[str], value_col: str, weight_col: str | None = None) -> DataFrame:
     """Each group's distinct values with their total weight (row count by default), written once.
 
     Null values are kept as one row per group, so groups without any value still appear. Everything
@@ -78,10 +78,21 @@ def prefix_before(
     broadcast.
     """
     g = list(group_cols)
+    return _prefix_in_histogram(value_histogram(df, g, order_col, weight_col), g, order_col, descending, buckets, accuracy)
+
+
+def _prefix_in_histogram(
+    histogram: DataFrame,
+    g: list[str],
+    order_col: str,
+    descending: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """``prefix_before`` over a histogram that is already written."""
     key = F.col(order_col).cast("double")
     if descending:
         key = -key
-    histogram = _histogram(df, g, order_col, weight_col)
     values = histogram.filter(F.col(order_col).isNotNull()).withColumn("_key", key)
     fractions = [i / buckets for i in range(1, buckets)]
     # Small groups repeat the same bounds many times; keeping each once shortens the scan below.
@@ -126,7 +137,10 @@ def values_at_ranks(
     ``value_col``. Ranks outside 1..count find no value and are left out.
     """
     g = list(group_cols)
-    ranked = prefix_before(df, g, value_col, weight_col=weight_col, buckets=buckets)
+    return _values_at(prefix_before(df, g, value_col, weight_col=weight_col, buckets=buckets), g, value_col, ranks, rank_col)
+
+
+def _values_at(ranked: DataFrame, g: list[str], value_col: str, ranks: DataFrame, rank_col: str = "rank") -> DataFrame:
     condition = (F.col("weight_before") < F.col(rank_col)) & (
         F.col(rank_col) <= F.col("weight_before") + F.col("weight")
     )
@@ -157,10 +171,20 @@ def exact_quantiles(
     if not g:
         ungrouped = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, probabilities, buckets)
         return ungrouped.drop("_all")
-    histogram = _histogram(df, g, value_col)
+    return histogram_quantiles(value_histogram(df, g, value_col), g, value_col, probabilities, buckets)
+
+
+def histogram_quantiles(
+    histogram: DataFrame,
+    group_cols: list[str] | tuple[str, ...],
+    value_col: str,
+    probabilities: dict[str, float],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """``exact_quantiles`` from the result of ``value_histogram``, which other statistics may share."""
+    g = list(group_cols)
     known = F.when(F.col(value_col).isNotNull(), F.col("weight")).otherwise(F.lit(0))
     counts = histogram.groupBy(*g).agg(F.sum(known).cast("bigint").alias("count"))
-    df = histogram.filter(F.col(value_col).isNotNull())
     targets = []
     for name, p in probabilities.items():
         pos = F.lit(p) * (F.col("count") - 1)
@@ -179,7 +203,7 @@ def exact_quantiles(
     rank_rows = wanted.select(*g, F.col("_lo").alias("rank")).unionByName(
         wanted.select(*g, F.col("_hi").alias("rank"))
     ).distinct()
-    found = values_at_ranks(df, g, value_col, rank_rows, weight_col="weight", buckets=buckets)
+    found = _values_at(_prefix_in_histogram(histogram, g, value_col, buckets=buckets), g, value_col, rank_rows)
     lo = found.select(*g, F.col("rank").alias("_lo"), F.col(value_col).cast("double").alias("_vlo"))
     hi = found.select(*g, F.col("rank").alias("_hi"), F.col(value_col).cast("double").alias("_vhi"))
     interpolated = (

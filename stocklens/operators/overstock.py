@@ -44,16 +44,7 @@ def rotation_classes(sku_totals: DataFrame, cutoffs=ROTATION_CUTOFFS) -> DataFra
     (0 when the grand total is 0). Class A below the first cutoff, B below the second, else C;
     products with equal totals share a class.
     """
-    # The totals of all products together may not fit into 64 bits.
-    weighted = sku_totals.withColumn("_units", F.col("total_units").cast("decimal(38,0)"))
-    ahead = prefix_before(weighted, [], "total_units", weight_col="_units", descending=True)
-    grand = weighted.agg(F.sum("_units").alias("_grand"))
-    shares = ahead.crossJoin(F.broadcast(grand)).select(
-        "total_units",
-        F.when(F.col("_grand") == 0, F.lit(0.0))
-        .otherwise(F.try_divide(F.col("weight_before").cast("double"), F.col("_grand").cast("double")))
-        .alias("larger_share"),
-    )
+    shares = _larger_shares(sku_totals)
     a, b = cutoffs
     return sku_totals.join(shares, "total_units").select(
         "sku_id",
@@ -66,6 +57,18 @@ def rotation_classes(sku_totals: DataFrame, cutoffs=ROTATION_CUTOFFS) -> DataFra
     )
 
 
+def _larger_shares(sku_totals: DataFrame) -> DataFrame:
+    """Per distinct ``total_units``, the share of all units that products with larger totals hold."""
+    # The totals of all products together may not fit into 64 bits.
+    weighted = sku_totals.withColumn("_units", F.col("total_units").cast("decimal(38,0)"))
+    ahead = prefix_before(weighted, [], "total_units", weight_col="_units", descending=True)
+    grand = weighted.agg(F.sum("_units").alias("_grand"))
+    share = F.try_divide(F.col("weight_before").cast("double"), F.col("_grand").cast("double"))
+    return ahead.crossJoin(F.broadcast(grand)).select(
+        "total_units", F.when(F.col("_grand") == 0, F.lit(0.0)).otherwise(share).alias("larger_share")
+    )
+
+
 def sku_totals_from_position(position: DataFrame) -> DataFrame:
     """Total units sold per product over all its warehouses, 0 when none is known."""
     return position.groupBy("sku_id").agg(F.coalesce(F.try_sum("U"), F.lit(0)).cast("bigint").alias("total_units"))
@@ -86,6 +89,31 @@ def _dormant() -> Column:
     return F.coalesce((F.col("U") == 0) & (F.col("stock") > 0), F.lit(False))
 
 
+def _with_class(pairs: DataFrame, sku_totals: DataFrame, cutoffs) -> DataFrame:
+    """Adds each pair's rotation class.
+
+    Products that sell more have a better class, so the fewest units of a product in class A and of one
+    in class A or B decide: one row, whatever the number of products.
+    """
+    sku_totals = materialize(sku_totals)
+    a, b = cutoffs
+    least = _larger_shares(sku_totals).agg(
+        F.min(F.when(F.col("larger_share") < a, F.col("total_units"))).alias("_a"),
+        F.min(F.when(F.col("larger_share") < b, F.col("total_units"))).alias("_b"),
+    )
+    rotation = F.when(F.col("total_units") >= F.col("_a"), "A").when(F.col("total_units") >= F.col("_b"), "B").otherwise("C")
+    classes = sku_totals.crossJoin(F.broadcast(least)).select("sku_id", rotation.alias("rotation_class"))
+    return pairs.join(classes, "sku_id")
+
+
+def _classed_pairs(panel: DataFrame, as_of=None, cutoffs=ROTATION_CUTOFFS) -> DataFrame:
+    """Per pair, the risk columns, ``rotation_class``, ``cover`` and ``dormant``."""
+    # One row per pair, read by the class totals and the final join: written once.
+    position = materialize(pair_position(panel, as_of))
+    risk = _with_class(risk_from_position(position), sku_totals_from_position(position), cutoffs)
+    return risk.withColumn("cover", _cover(risk)).withColumn("dormant", _dormant())
+
+
 def pair_kpis(panel: DataFrame, as_of=None, factor: float = OVERSTOCK_FACTOR, cutoffs=ROTATION_CUTOFFS):
     """Per pair, risk and overstock KPIs from one position; and the per-class cover statistics.
 
@@ -93,13 +121,8 @@ def pair_kpis(panel: DataFrame, as_of=None, factor: float = OVERSTOCK_FACTOR, cu
     ``dormant``, ``class_limit``, ``overstock``, ``tied_up_value`` and ``excess_value``.
     ``classes`` holds per class: pairs, covered_pairs, median_cover and class_limit.
     """
-    # One row per pair, read by the class totals, the medians and the final join: written once.
-    position = materialize(pair_position(panel, as_of))
-    risk = risk_from_position(position)
-    classes_by_sku = rotation_classes(sku_totals_from_position(position), cutoffs).select("sku_id", "rotation_class")
-    with_cover = risk.join(classes_by_sku, "sku_id").withColumn("cover", _cover(risk)).withColumn(
-        "dormant", _dormant()
-    )
+    # Read by the medians, the counts and the final join: written once.
+    with_cover = materialize(_classed_pairs(panel, as_of, cutoffs))
     medians = exact_median(with_cover, ["rotation_class"], "cover", name="median_cover")
     class_counts = with_cover.groupBy("rotation_class").agg(
         F.count(F.lit(1)).alias("pairs"), F.count("cover").alias("covered_pairs")
@@ -197,8 +220,7 @@ def approx_class_cover_medians(
     ``percentile_approx`` keeps a bounded sketch per class, so the rank of the returned median is
     within ``count / accuracy`` of the middle, whatever the number of pairs.
     """
-    pairs, _ = pair_kpis(panel, as_of, factor)
-    return pairs.groupBy("rotation_class").agg(
+    return _classed_pairs(panel, as_of).groupBy("rotation_class").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count("cover").alias("covered_pairs"),
         F.percentile_approx("cover", 0.5, accuracy).alias("approx_median_cover"),

@@ -21,7 +21,7 @@ from stocklens.functions.parsing import (
     parse_double,
     trimmed,
 )
-from stocklens.functions.ranking import exact_quantiles
+from stocklens.functions.ranking import histogram_quantiles, value_histogram
 from stocklens.schema import (
     GRAIN,
     INTEGER_MEASURES,
@@ -182,18 +182,25 @@ def describe_metrics(parsed: DataFrame, cols=METRICS) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each business measure.
 
     Quartiles interpolate linearly between order statistics (on 1, 2, 3, 4: 1.75, 2.5, 3.25).
-    Moments come from one wide aggregation; quartiles from the bucketed rank selection over
-    (measure, value) rows, so no measure is held whole in one task.
+    The extract is parsed once, into the number of rows per measure and distinct value; all statistics
+    come from there, and no measure is held whole in one task.
     """
     long = _long_form(parsed, cols, lambda c: F.col(c).cast("double"), name_col="measure")
-    moments = long.groupBy("measure").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
+    histogram = value_histogram(long, ["measure"], "value")
+    known = histogram.filter(F.col("value").isNotNull())
+    sums = known.groupBy("measure").agg(
+        F.sum("weight").alias("count"),
+        F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_quantiles(long, ["measure"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    # One row per measure. Distances from the mean are summed in a second pass, which loses no digits.
+    squares = known.join(F.broadcast(sums.select("measure", "mean")), "measure").groupBy("measure").agg(
+        F.sum(F.col("weight") * F.pow(F.col("value") - F.col("mean"), 2)).alias("squares")
+    )
+    stddev = F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1)))
+    moments = sums.join(squares, "measure").withColumn("stddev", stddev).drop("squares")
+    quartiles = histogram_quantiles(histogram, ["measure"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
     out = _with_all_columns(cols, moments.withColumnRenamed("measure", "column_name"), parsed.sparkSession, {"count": 0})
     return out.withColumnRenamed("column_name", "measure").join(quartiles.drop("count"), "measure", "left").select(
         "measure",

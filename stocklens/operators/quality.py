@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions.parsing import clean_text, parse_bigint, trimmed
 from stocklens.schema import PAIR
+from stocklens.session import materialize
 
 # Validity rules of the range check: the column checked and the condition its non-null values must
 # meet. Costs and prices are positive, quantities and thresholds not negative, flags binary.
@@ -180,15 +181,19 @@ def calendar_gaps(panel_rows: DataFrame) -> DataFrame:
 
 
 def entity_lifespan(rows: DataFrame) -> DataFrame:
-    """First and last day of each product and each warehouse, against the overall span."""
-    dated = rows.filter(F.col("date").isNotNull())
-    span = dated.agg(F.min("date").alias("_min"), F.max("date").alias("_max"))
+    """First and last day of each product and each warehouse, against the overall span.
+
+    The rows are read once, into the first and last day of each pair, from which all three follow.
+    """
+    days = F.min("date").alias("first"), F.max("date").alias("last")
+    pairs = materialize(rows.filter(F.col("date").isNotNull()).groupBy("sku_id", "warehouse_id").agg(*days))
+    span = pairs.agg(F.min("first").alias("_min"), F.max("last").alias("_max"))
 
     def per(kind: str, col: str) -> DataFrame:
         return (
-            dated.filter(F.col(col).isNotNull())
+            pairs.filter(F.col(col).isNotNull())
             .groupBy(F.col(col).alias("entity_id"))
-            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+            .agg(F.min("first").alias("first_date"), F.max("last").alias("last_date"))
             .select(F.lit(kind).alias("entity_type"), "entity_id", "first_date", "last_date")
         )
 

@@ -21,9 +21,11 @@ UPDATE_LOG = "saved string, finished boolean"
 def parquet_export(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> None:
     """Write a Parquet dataset, partitioned by ``partition_by``; a ``DateType`` column stays a day.
 
-    Each task writes its own rows per partition value (the writer sorts locally), so the export is
-    map-only: no shuffle of the data.
+    Rows are first ranged by partition value, then by a hash of the row. A folder thus gets few files,
+    not one from every task, and a large one is still written by several tasks.
     """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

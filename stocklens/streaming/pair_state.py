@@ -1,29 +1,38 @@
 """Live stockout risk segments per pair, kept in Spark's state store.
 
-Each pair's state holds one summary per grain (day) of that pair: the row count and, per value
-column, the count, minimum and maximum of its values, the same summary that decides the batch
-panel. A micro-batch merges the pair's new rows into its state and recomputes the pair's segment
-from its agreeing grains, so work per batch is proportional to the rows that arrived, and the state
-of a pair is bounded by its number of days. ``applyInPandasWithState`` runs the merge per pair on
-Arrow batches; everything else stays in Spark.
+Each pair keeps a map from day to a summary of that day's rows: their number and, per value column,
+how many values are known, the smallest and the largest. It is the summary that decides the batch
+panel. Beside the map stand running totals over the days whose rows agree. A micro-batch reads and
+writes the days that it brings, and corrects the totals by them; the rest of a pair's history stays
+on the disk of the state store. Only when late copies contradict the pair's latest day is its map
+searched for the latest day before it.
 """
 
 from __future__ import annotations
 
-import pickle
+from collections.abc import Callable, Iterator
+from datetime import date
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from stocklens.operators.prepare import _has_key, prepare_inventory
 from stocklens.operators.risk import RISK_COLUMNS
-from stocklens.schema import PAIR, VALUE_COLUMNS
+from stocklens.schema import PAIR, STAGING_SCHEMA, VALUE_COLUMNS
 from stocklens.streaming.staging import _latest, _run, _write_batch, raw_stream
 
-STATE_SCHEMA = T.StructType([T.StructField("grains", T.BinaryType())])
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+DAY = T.StructType().add("day", T.DateType())
+SUMMARY = T.StructType().add("rows", T.LongType())
+for _column in VALUE_COLUMNS:
+    _type = STAGING_SCHEMA[_column].dataType
+    SUMMARY = SUMMARY.add(f"known_{_column}", T.LongType()).add(f"least_{_column}", _type).add(f"most_{_column}", _type)
+TOTALS = T.StructType().add("sold", T.DecimalType(38, 0)).add("known", T.LongType()).add("latest", T.DateType())
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -45,115 +54,137 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
-def _summarize(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per day: row count and per column count, min and max of the known values."""
-    g = rows.groupby("date", sort=False)
-    out = pd.DataFrame({"_rows": g.size()})
-    for c in VALUE_COLUMNS:
-        out[f"_n_{c}"] = g[c].count()
-        out[f"_min_{c}"] = g[c].min()
-        out[f"_max_{c}"] = g[c].max()
-    return out
-
-
-def _merge(old: pd.DataFrame | None, new: pd.DataFrame) -> pd.DataFrame:
-    if old is None or old.empty:
-        return new
-    both = pd.concat([old, new])
-    g = both.groupby(level=0, sort=False)
-    out = pd.DataFrame({"_rows": g["_rows"].sum()})
-    for c in VALUE_COLUMNS:
-        out[f"_n_{c}"] = g[f"_n_{c}"].sum()
-        out[f"_min_{c}"] = g[f"_min_{c}"].min()
-        out[f"_max_{c}"] = g[f"_max_{c}"].max()
-    return out
-
-
-def _agreeing(grains: pd.DataFrame) -> pd.DataFrame:
-    """The grains whose rows all agree, as panel rows (one per day)."""
-    ok = pd.Series(True, index=grains.index)
-    for c in VALUE_COLUMNS:
-        n = grains[f"_n_{c}"]
-        ok &= (n == 0) | ((n == grains["_rows"]) & (grains[f"_min_{c}"] == grains[f"_max_{c}"]))
-    kept = grains[ok]
-    return pd.DataFrame({c: kept[f"_max_{c}"] for c in VALUE_COLUMNS}, index=kept.index)
-
-
-def _value(v):
-    return None if v is None or pd.isna(v) else v
-
-
-def _pair_row(sku: str, warehouse: str, panel: pd.DataFrame) -> dict:
-    """The pair's risk columns, defined as in the batch job, from its panel rows."""
-    if panel.empty:
-        return {"sku_id": sku, "warehouse_id": warehouse, "_present": False}
-    units = panel["units_sold"].dropna()
-    n = int(len(units))
-    u = int(units.astype("int64").sum()) if n else None
-    last = panel.loc[max(panel.index)]
-    stock = _value(last["inventory_level"])
-    rop = _value(last["reorder_point"])
-    lead = _value(last["supplier_lead_time_days"])
-    cost = _value(last["unit_cost"])
-    stock = None if stock is None else int(stock)
-    rop = None if rop is None else int(rop)
-    lead = None if lead is None else int(lead)
-    below = None if stock is None or rop is None else stock < rop
-    demand = None if u is None or lead is None else u * lead
-    threshold = None if rop is None else rop * n
-    undersized = None if n == 0 or demand is None or threshold is None else demand > threshold
+def summaries(rows: pd.DataFrame) -> dict[date, tuple]:
+    """Per day of ``rows``, the values of SUMMARY."""
+    days = rows.groupby("date", sort=False)
+    parts = [days.size()]
+    for column in VALUE_COLUMNS:
+        parts += [days[column].count(), days[column].min(), days[column].max()]
+    kinds = [float if field.dataType == T.DoubleType() else int for field in SUMMARY]
+    columns = [[None if pd.isna(v) else kind(v) for v in part] for kind, part in zip(kinds, parts)]
+    return dict(zip(parts[0].index, zip(*columns)))
+
+
+def merged(one: tuple | None, other: tuple) -> tuple:
+    """The summary of the rows of both."""
+    if one is None:
+        return other
+    out = [one[0] + other[0]]
+    for i in range(1, len(one), 3):
+        out.append(one[i] + other[i])
+        for choose, k in ((min, i + 1), (max, i + 2)):
+            out.append(choose((v for v in (one[k], other[k]) if v is not None), default=None))
+    return tuple(out)
+
+
+def agreed(summary: tuple | None) -> dict | None:
+    """The values of a day whose rows all agree; None for other days."""
+    if summary is None:
+        return None
+    values = {}
+    for i, column in enumerate(VALUE_COLUMNS):
+        known, least, most = summary[1 + 3 * i : 4 + 3 * i]
+        if known and (known != summary[0] or least != most):
+            return None
+        values[column] = most
+    return values
+
+
+def pair_row(sku: str, warehouse: str, day: date, latest: dict, sold: int, known: int) -> dict:
+    """The pair's risk columns, defined as in the batch job.
+
+    ``latest`` has the values of its latest ``day``; ``sold`` units were sold on ``known`` days.
+    """
+    stock, reorder_point = latest["inventory_level"], latest["reorder_point"]
+    lead_time = latest["supplier_lead_time_days"]
+    below = None if stock is None or reorder_point is None else stock < reorder_point
+    demand = None if not known or lead_time is None else sold * lead_time
+    threshold = None if reorder_point is None else reorder_point * known
+    undersized = None if demand is None or threshold is None else demand > threshold
     if below is None or undersized is None:
         segment = "unknown"
-    elif below and undersized:
-        segment = "critical"
     elif below:
-        segment = "immediate"
-    elif undersized:
-        segment = "structural"
+        segment = "critical" if undersized else "immediate"
     else:
-        segment = "none"
+        segment = "structural" if undersized else "none"
     return {
         "sku_id": sku,
         "warehouse_id": warehouse,
-        "snapshot_date": max(panel.index),
-        "velocity": None if n == 0 else float(u) / float(n),
+        "snapshot_date": day,
+        "velocity": sold / known if known else None,
         "stock": stock,
-        "reorder_point": rop,
-        "lead_time": lead,
-        "unit_cost": None if cost is None else float(cost),
-        "stock_ratio": None if stock is None or not rop else float(stock) / float(rop),
+        "reorder_point": reorder_point,
+        "lead_time": lead_time,
+        "unit_cost": latest["unit_cost"],
+        "stock_ratio": None if stock is None or not reorder_point else stock / reorder_point,
         "below_reorder_point": below,
-        "calibration_index": None if demand is None or not threshold else float(demand) / float(threshold),
+        "calibration_index": None if demand is None or not threshold else demand / threshold,
         "undersized": undersized,
         "segment": segment,
         "_present": True,
     }
 
 
-def _update_pair(key, batches, state):
-    sku, warehouse = key
-    old = pickle.loads(state.get[0]) if state.exists else None
-    merged = old
-    for rows in batches:
-        merged = _merge(merged, _summarize(rows))
-    state.update((pickle.dumps(merged),))
-    out = pd.DataFrame([_pair_row(sku, warehouse, _agreeing(merged))], columns=[f.name for f in OUTPUT_SCHEMA.fields])
-    yield out
+class PairRisk(StatefulProcessor):
+    """Merges a batch's rows of a pair into its days and totals, and returns its current risk row."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.days = handle.getMapState("days", DAY, SUMMARY)
+        self.totals = handle.getValueState("totals", TOTALS)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        brought: dict[date, tuple] = {}
+        for batch in rows:
+            for day, summary in summaries(batch).items():
+                brought[day] = merged(brought.get(day), summary)
+
+        is_new = not self.totals.exists()
+        sold, known, latest = (0, 0, None) if is_new else self.totals.get()
+        sold, latest_lost = int(sold), False
+        for day, summary in brought.items():
+            earlier = None if is_new else self.days.getValue((day,))
+            summary = merged(earlier, summary)
+            self.days.updateValue((day,), summary)
+            before, after = agreed(earlier), agreed(summary)
+            for sign, values in ((-1, before), (1, after)):
+                if values is not None and values["units_sold"] is not None:
+                    sold, known = sold + sign * values["units_sold"], known + sign
+            if after is not None:
+                latest = day if latest is None else max(latest, day)
+            latest_lost |= before is not None and after is None and day == latest
+        if latest_lost:
+            latest = max((day for (day,), summary in self.days.iterator() if agreed(summary) is not None), default=None)
+        self.totals.update((Decimal(sold), known, latest))
+
+        if latest is None:
+            row = {"sku_id": key[0], "warehouse_id": key[1], "_present": False}
+        else:
+            row = pair_row(*key, latest, agreed(self.days.getValue((latest,))), sold, known)
+        yield pd.DataFrame([row], columns=OUTPUT_SCHEMA.names, dtype=object)
 
 
 def start_pair_risk_stream(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
-):
-    """Start the live risk stream; it drains what is available and stops."""
-    parsed = prepare_inventory(raw_stream(spark, source, max_files_per_trigger))
-    rows = parsed.filter(_has_key(parsed))
-    live = rows.groupBy(*PAIR).applyInPandasWithState(
-        _update_pair, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    folder = f"{table_root}/pairs"
+    spark: SparkSession,
+    source: str,
+    table_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    write: Callable[[DataFrame, str, int], None] = _write_batch,
+) -> StreamingQuery:
+    """Start the live risk stream; it drains what is available and stops.
+
+    ``write`` gets each batch of changed pairs, the folder of all batches and the batch's number.
+    """
+    # Map state needs the store that keeps its data on disk; the caller's session keeps its own setting.
+    session = spark.newSession()
+    for setting in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(setting, spark.conf.get(setting))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    parsed = prepare_inventory(raw_stream(session, source, max_files_per_trigger))
+    live = parsed.filter(_has_key(parsed)).groupBy(*PAIR).transformWithStateInPandas(PairRisk(), OUTPUT_SCHEMA, "Update", "None")
     return (
         live.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_batch(batch, folder, batch_id))
+        .foreachBatch(lambda batch, batch_id: write(batch, f"{table_root}/pairs", batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -7,13 +7,14 @@ import shutil
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stocklens.operators.classifier import stockout_classifier
 from stocklens.operators.prepare import deduplicate, prepare_inventory
 from stocklens.operators.risk import stockout_risk_segments
 from stocklens.plans import jobs
-from stocklens.schema import GRAIN, STAGING_SCHEMA
+from stocklens.schema import GRAIN, RAW_COLUMNS, RAW_SCHEMA, STAGING_SCHEMA
 from stocklens.session import fresh_work_path
 from stocklens.sources import staging
 from stocklens.sources.tables import csv_ingest
@@ -103,10 +104,10 @@ def test_nothing_to_learn_from_gives_no_scores(spark, small_dir):
 
 
 def _split_source(spark, data_dir, parts=4):
-    """The extract written as several files in a shuffled order, for a multi-batch stream."""
+    """The extract dealt over several files, for a multi-batch stream."""
     folder = fresh_work_path(spark, "stream-source")
     raw = spark.read.parquet(f"{data_dir}/stock_extract.parquet")
-    raw.withColumn("_part", (F.rand(11) * parts).cast("int")).repartition("_part").drop("_part").write.parquet(folder)
+    raw.repartition(parts).write.parquet(folder)
     return folder
 
 
@@ -172,26 +173,33 @@ def test_weekly_stream_counts_copies_once(spark, small_dir):
 def test_pair_state_stream_resumes_after_a_crash(spark, small_dir):
     source = _split_source(spark, small_dir, parts=4)
     root, checkpoint = fresh_work_path(spark, "t"), fresh_work_path(spark, "c")
-    parsed = prepare_inventory(streams.raw_stream(spark, source, 1))
-    live = parsed.dropna(subset=list(GRAIN)).groupBy("sku_id", "warehouse_id").applyInPandasWithState(
-        pair_state._update_pair, pair_state.OUTPUT_SCHEMA, pair_state.STATE_SCHEMA, "update", "NoTimeout"
-    )
 
-    def crash_after_writing_batch_one(batch, batch_id):
-        streams._write_batch(batch, f"{root}/pairs", batch_id)
+    def crash_after_writing_batch_one(batch, folder, batch_id):
+        streams._write_batch(batch, folder, batch_id)
         if batch_id == 1:
             # a stop after the batch's output is written but before the batch is committed
             raise RuntimeError("stopped for the test")
 
-    query = (
-        live.writeStream.outputMode("update")
-        .foreachBatch(crash_after_writing_batch_one)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    with pytest.raises(Exception):
+    query = pair_state.start_pair_risk_stream(spark, source, root, checkpoint, 1, crash_after_writing_batch_one)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
         query.awaitTermination(120)
-        raise AssertionError("the stream should have stopped with an error")
     got = pair_state.streaming_risk_segments(spark, source, root, checkpoint, 1)
     assert _same(got, stockout_risk_segments(jobs.panel(spark, small_dir)))
+
+
+def test_late_copies_correct_the_totals_and_the_latest_day(spark, small_dir):
+    """Later deliveries contradict a pair's latest day, then all its days."""
+    first = spark.read.parquet(f"{small_dir}/stock_extract.parquet").where("sku_id is not null and warehouse_id is not null").first()
+    row = {**first.asDict(), "units_sold": "4", "inventory_level": "9", "reorder_point": "5", "supplier_lead_time_days": "2"}
+    deliveries = [
+        [{"date": "2024-01-01"}, {"date": "2024-01-03", "units_sold": "10"}, {"date": "2024-01-02", "units_sold": None}],
+        [{"date": "2024-01-03", "units_sold": "11"}, {"date": "2024-01-01"}],
+        [{"date": "2024-01-02", "units_sold": "1"}, {"date": "2024-01-01", "units_sold": "5"}],
+    ]
+    wanted = [("2024-01-03", 7.0), ("2024-01-02", 4.0), None]
+    source, root, checkpoint = (fresh_work_path(spark, label) for label in ("late", "t", "c"))
+    for changes, want in zip(deliveries, wanted):
+        rows = [tuple({**row, **change}[c] for c in RAW_COLUMNS) for change in changes]
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        found = pair_state.streaming_risk_segments(spark, source, root, checkpoint).collect()
+        assert [(str(r["snapshot_date"]), r["velocity"]) for r in found] == ([want] if want else [])
