@@ -1,10 +1,11 @@
 """Mixing of sources to target weights.
 
 A source's weight is its share of all tokens raised to an exponent and normalised: 1 keeps the
-natural shares, 0 makes all sources equal. The exponent is found by bisection so that the weights
-reach an entropy, unless a source would then be repeated too often. The weights become a reading order
-of documents: each source is read in epochs, an epoch deals its documents anew into blocks of bounded
-size, and the last epoch ends where the source's token budget is used up.
+natural shares, 0 makes all sources equal. The exponent is found by bisection, in many parts at a
+time, so that the weights reach an entropy, unless a source would then be repeated too often. The
+weights become a reading order of documents: each source is read in epochs, an epoch deals its
+documents anew into blocks of bounded size, and the last epoch ends where the source's token budget is
+used up.
 """
 
 from __future__ import annotations
@@ -15,53 +16,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stocklens.session import materialize
+
 BLOCK_TOKENS = 200_000
 MOST_REPEATS = 4.0
-
-
-def _weights(tokens: dict[str, int], exponent: float) -> dict[str, float]:
-    largest = max(tokens.values())
-    raised = {s: (n / largest) ** exponent for s, n in tokens.items()}
-    total = sum(raised.values())
-    return {s: x / total for s, x in raised.items()}
-
-
-def _entropy(weights: dict[str, float]) -> float:
-    return -sum(w * math.log(w) for w in weights.values() if w > 0)
+SEARCH_POINTS = 32  # exponents tried in one pass over the sources
+SEARCH_PASSES = 6
 
 
 def mixing_budgets(
-    tokens: dict[str, int], budget: int | None, evenness: float = 1.0, most_repeats: float = MOST_REPEATS
-) -> dict[str, float]:
-    """Tokens to read from each source.
+    totals: DataFrame, budget_share: float | None = 1.0, evenness: float = 1.0, most_repeats: float = MOST_REPEATS
+) -> DataFrame:
+    """Adds ``budget``, the tokens to read, to each source with its ``total`` of tokens.
 
     ``evenness`` is the target entropy as a share of that of equal weights; natural shares that are
-    more even stay as they are. No source is read more than ``most_repeats`` times. Without a
-    ``budget``, the smallest one is taken that reads every document at least once. Sources without
-    tokens get no budget.
+    more even stay as they are. No source is read more than ``most_repeats`` times. The budgets are
+    ``budget_share`` of all tokens; if it is None, they are the smallest that read every document at
+    least once. Sources without tokens are left out. There may be any number of sources: the search for
+    the exponent sees only their sums.
     """
-    tokens = {s: n for s, n in tokens.items() if n > 0}
-    if not tokens:
-        return {}
-
-    def read(exponent: float) -> dict[str, float]:
-        weights = _weights(tokens, exponent)
-        total = max(tokens[s] / w for s, w in weights.items()) if budget is None else budget
-        return {s: w * total for s, w in weights.items()}
-
-    def bisect(allowed) -> float:
-        """The smallest exponent that is allowed, if larger ones are; 1 if none is."""
-        low, high = 0.0, 1.0
-        for _ in range(60):
-            middle = (low + high) / 2
-            low, high = (low, middle) if allowed(middle) else (middle, high)
-        return high
-
-    target = evenness * math.log(len(tokens))
-    enough_entropy = bisect(lambda e: _entropy(_weights(tokens, e)) < target)
-    few_repeats = bisect(lambda e: max(n / tokens[s] for s, n in read(e).items()) <= most_repeats)
-    chosen = read(max(enough_entropy, few_repeats))
-    return {s: min(n, most_repeats * tokens[s]) for s, n in chosen.items()}
+    totals = totals.where("total > 0")
+    n, largest, smallest, together = totals.agg(F.count("*"), F.max("total"), F.min("total"), F.sum("total")).first()
+    if not n:
+        return totals.withColumn("budget", F.lit(0.0))
+    size = F.col("total") / F.lit(largest)
+
+    def sums(exponents: list[float]) -> list[tuple[float, float]]:
+        """For each exponent, the sum of the raised sizes, and that of their products with the logarithms."""
+        raised = [F.pow(size, F.lit(e)) for e in exponents]
+        found = totals.agg(*map(F.sum, raised), *(F.sum(x * F.log(size)) for x in raised)).first()
+        return list(zip(found[: len(raised)], found[len(raised) :]))
+
+    def to_read(raised: float) -> float:
+        return largest * raised if budget_share is None else budget_share * together
+
+    def allowed(exponent: float, raised: float, logs: float) -> bool:
+        entropy = math.log(raised) - exponent * logs / raised
+        # The smallest source is repeated most.
+        repeats = to_read(raised) / (raised * largest) * (smallest / largest) ** (exponent - 1)
+        return entropy < evenness * math.log(n) and repeats <= most_repeats
+
+    # Entropy and repetition fall as the exponent grows: find the smallest one that is allowed, or 1.
+    low, high = 0.0, 1.0
+    for _ in range(SEARCH_PASSES):
+        points = [low + (high - low) * i / SEARCH_POINTS for i in range(1, SEARCH_POINTS)]
+        fits = [allowed(e, *found) for e, found in zip(points, sums(points))]
+        first = fits.index(True) if True in fits else len(points)
+        low, high = [low, *points][first], [*points, high][first]
+    (raised, _), = sums([high])
+    budget = F.pow(size, F.lit(high)) * F.lit(to_read(raised) / raised)
+    return totals.withColumn("budget", F.least(budget, F.col("total") * F.lit(float(most_repeats))))
 
 
 def mixed_order(
@@ -84,16 +88,14 @@ def mixed_order(
         F.coalesce("source", F.lit("")).alias("from"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
     )
-    spark = docs.sparkSession
-    totals = {r["from"]: r["n"] for r in rows.groupBy("from").agg(F.sum("n_tokens").alias("n")).collect()}
-    budget = None if budget_share is None else round(budget_share * sum(totals.values()))
-    budgets = mixing_budgets(totals, budget, evenness, most_repeats)
-    plan = spark.createDataFrame(
-        [(s, totals[s], round(n), max(1, math.ceil(totals[s] / BLOCK_TOKENS))) for s, n in budgets.items()],
-        "from string, total long, budget long, blocks long",
+    totals = materialize(rows.groupBy("from").agg(F.sum("n_tokens").alias("total")))
+    plan = mixing_budgets(totals, budget_share, evenness, most_repeats).select(
+        "from",
+        "total",
+        F.round("budget").cast("long").alias("budget"),
+        F.ceil(F.col("total") / BLOCK_TOKENS).alias("blocks"),
     )
-    # The plan has one row per source.
-    read = rows.join(F.broadcast(plan), "from").withColumn(
+    read = rows.join(plan, "from").withColumn(
         "epoch", F.explode(F.expr("sequence(0, greatest(cast(ceil(budget / total) as int), 1) - 1)"))
     )
     deal = F.xxhash64("doc_id", "n_tokens", "epoch", F.lit(seed))
