@@ -1,8 +1,7 @@
 """From raw extract text to the typed, one-row-per-grain staging panel.
 
-``prepare_inventory`` is one projection: it never shuffles and keeps every row. The grain-level
-steps (``deduplicate``, ``grain_conflicts``) are single aggregations on the grain with map-side
-partial aggregation, so a grain repeated many times collapses before the shuffle.
+``prepare_inventory`` is one projection: it never shuffles and keeps every row. ``deduplicate`` is
+one shuffle by pair and an aggregation on the grain behind it.
 """
 
 from __future__ import annotations
@@ -26,10 +25,12 @@ from stocklens.schema import (
     INDEX_HEADERS,
     INTEGER_MEASURES,
     MONEY_MEASURES,
+    PAIR,
     RAW_ONLY_COLUMNS,
     STAGING_COLUMNS,
     VALUE_COLUMNS,
 )
+from stocklens.session import spread_by
 from stocklens.sources.tables import normalize_columns
 
 
@@ -93,6 +94,16 @@ def _has_key(df: DataFrame, keys=GRAIN) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
+def keyed_rows(parsed: DataFrame) -> DataFrame:
+    """The rows with a whole key, dealt by pair, so that all rows of a grain, and of a pair, share a task.
+
+    Few rows repeat a grain. Aggregating before the shuffle would collapse next to nothing and hold most
+    rows of a large file split in memory, while behind it a task holds one partition. Later
+    steps per pair need no shuffle of their own.
+    """
+    return spread_by(parsed.filter(_has_key(parsed)), *PAIR)
+
+
 def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS) -> DataFrame:
     """Per grain: row count and, per value column, whether all of its rows agree.
 
@@ -125,7 +136,7 @@ def deduplicate(parsed: DataFrame, values=VALUE_COLUMNS) -> DataFrame:
     Rows with a null key part are dropped. Nulls count as equal. The result does not depend on row
     order or partitioning, and every output row equals an input row.
     """
-    summary = _grain_summary(parsed.filter(_has_key(parsed)), values)
+    summary = _grain_summary(keyed_rows(parsed), values)
     return summary.filter(_agrees(values)).select(
         *GRAIN, *[F.col(f"_max_{c}").alias(c) for c in values]
     )
@@ -139,8 +150,7 @@ def deduplicate_with(parsed: DataFrame, extra: tuple[str, ...], values=VALUE_COL
     columns and ``extra`` count once. The distinct ``extra`` values of a grain are gathered in the
     same single aggregation on the grain that decides the panel, so there is no second shuffle.
     """
-    keyed = parsed.filter(_has_key(parsed))
-    summary = keyed.groupBy(*GRAIN).agg(
+    summary = keyed_rows(parsed).groupBy(*GRAIN).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[
             agg

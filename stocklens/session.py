@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Settings every session of this library relies on: UTC days, runtime re-planning of joins and
 # shuffle partitions, and skew-join splitting.
@@ -69,6 +69,15 @@ def fresh_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def spread_by(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``df`` dealt by ``columns`` over all of the session's shuffle partitions.
+
+    Adaptive execution merges shuffle partitions by their size on disk. Well compressed rows take many
+    times that in an aggregation's memory, so these partitions stay apart.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and continue from that copy.
 
