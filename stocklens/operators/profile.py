@@ -31,6 +31,7 @@ from stocklens.schema import (
     STAGING_COLUMNS,
     staging_type_name,
 )
+from stocklens.session import spread_by
 from stocklens.sources.tables import normalize_columns
 
 
@@ -300,7 +301,9 @@ def days_per_pair(parsed: DataFrame, expected_days: int = 365) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Surplus identical rows over all columns (three copies count 2), nulls equal."""
-    counts = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    columns = [_q(c) for c in df.columns]
+    # Most rows are different, so counting them before the shuffle would only fill the memory.
+    counts = spread_by(df, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     return counts.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklens.operators.prepare import deduplicate, prepare_inventory
+from stocklens.operators.profile import duplicate_rows
 from stocklens.operators.risk import stockout_risk_segments
 from stocklens.plans import jobs
 from stocklens.session import fresh_work_path
@@ -41,6 +42,15 @@ def test_panel_is_one_shuffle_with_partial_aggregation(spark, split_extract):
     assert "partial_max" in plan
 
 
+def test_rows_are_shuffled_before_they_fill_an_aggregation(spark, split_extract):
+    """Most rows have a grain of their own, so a hash table before the shuffle would hold a whole file split."""
+    raw = spark.read.parquet(split_extract)
+    for result in (deduplicate(prepare_inventory(raw)), duplicate_rows(raw)):
+        lines = _plan(result).splitlines()
+        shuffle = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        assert not any("Aggregate" in line for line in lines[shuffle:])
+
+
 def test_as_of_filter_runs_before_any_shuffle(spark, split_extract):
     panel = deduplicate(prepare_inventory(spark.read.parquet(split_extract)))
     lines = _plan(stockout_risk_segments(panel, as_of=dt.date(2025, 6, 30))).splitlines()
