@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.schema import PAIR
+from stocklens.session import materialize
 
 MEASURES = ("stock", "reorder_point", "lead_time", "stock_ratio", "recent_sales")
 FEATURES = (*MEASURES, "unknown")
@@ -82,7 +83,8 @@ def stockout_classifier(rows: DataFrame, holdout_fraction: float = 0.2) -> DataF
     Returns pair, date, the delivered flag, the predicted probability of a stockout and the
     predicted flag. Without days to learn from there is nothing to score, and no rows are returned.
     """
-    features = stockout_features(rows)
+    # The split, each step of the fit and the scoring read the features again.
+    features = materialize(stockout_features(rows))
     train, test = holdout_split(features, holdout_fraction)
     if train.isEmpty():
         return rows.sparkSession.createDataFrame([], SCORED)
