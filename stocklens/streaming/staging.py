@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stocklens.functions.parsing import parse_bigint
+from stocklens.functions.parsing import clean_text, parse_bigint, parse_day
 from stocklens.operators.prepare import _agrees, _has_key, prepare_inventory
 from stocklens.operators.risk import RISK_COLUMNS, pair_position, risk_from_position
 from stocklens.schema import GRAIN, PAIR, RAW_COLUMNS, RAW_SCHEMA, STAGING_SCHEMA, VALUE_COLUMNS
+from stocklens.session import spread_by
 
 
 def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -148,22 +150,33 @@ def start_weekly_stockout_stream(
 ) -> StreamingQuery:
     """Start the weekly stockout count stream; it drains what is available and stops.
 
-    Rows identical in all raw columns count once, even across batches (the stream's deduplication
-    state); no row is dropped for arriving late, since the counts are updated per (warehouse, week)
-    whenever its rows arrive.
+    Each batch's rows are stored by week, and the weeks that it brings are counted again over all batches:
+    rows identical in all raw columns count once, whichever batches they came in, and none is dropped
+    for arriving late. Other weeks are not read.
     """
-    raw = raw_stream(spark, source, max_files_per_trigger).dropDuplicates(list(RAW_COLUMNS))
-    parsed = prepare_inventory(raw, extra=("stockout_flag",)).withColumn("stockout_flag", parse_bigint("stockout_flag"))
-    rows = parsed.filter(F.col("date").isNotNull() & F.col("warehouse_id").isNotNull())
-    weekly = rows.groupBy("warehouse_id", F.date_trunc("week", "date").cast("date").alias("week")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("stockout_flag") == 1).alias("flagged_days"),
-        F.count("stockout_flag").alias("known_days"),
-    )
-    folder = f"{table_root}/weeks"
+    rows_folder, weeks_folder = f"{table_root}/rows", f"{table_root}/weeks"
+    stored_schema = T.StructType([*RAW_SCHEMA, T.StructField("batch", T.LongType()), T.StructField("week", T.DateType())])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("week", F.date_trunc("week", parse_day("date")).cast("date"))
+        kept = dated.filter(F.col("week").isNotNull() & clean_text("warehouse_id").isNotNull())
+        # A replayed batch overwrites its own folder, so it is stored once.
+        kept.write.mode("overwrite").partitionBy("week").parquet(f"{rows_folder}/batch={batch_id:09d}")
+        stored = spark.read.schema(stored_schema).parquet(rows_folder)
+        # At most one row per week of the calendar.
+        brought = F.broadcast(stored.where(F.col("batch") == batch_id).select("week").distinct())
+        raw = stored.where(F.col("batch") <= batch_id).join(brought, "week", "left_semi").select(*RAW_COLUMNS)
+        # Equal rows have equal keys, so they meet in one task.
+        parsed = prepare_inventory(spread_by(raw, *GRAIN).distinct(), extra=("stockout_flag",))
+        flag = parse_bigint("stockout_flag")
+        weekly = parsed.groupBy("warehouse_id", F.date_trunc("week", "date").cast("date").alias("week")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(flag == 1).alias("flagged_days"), F.count(flag).alias("known_days")
+        )
+        _write_batch(weekly, weeks_folder, batch_id)
+
     return (
-        weekly.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_batch(batch, folder, batch_id))
+        raw_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
