@@ -1,12 +1,11 @@
 """Streaming ingestion of extract files into the staging panel, and live KPIs over it.
 
-The stream keeps one aggregate per grain in Spark's state store (row count and, per column, the
-count, minimum and maximum of its values): exactly the summary that decides the batch panel, so a
-grain whose copies differ drops out of the panel as soon as a differing copy arrives, whichever
-batch it comes in. Each micro-batch's updated aggregates are written by ``foreachBatch`` into a
-folder named after the batch id, replacing what a replayed batch wrote before; together with the
-checkpoint this makes a stop and restart resume after the last committed batch with no batch
-applied twice. Readers take each grain's aggregate from its latest batch.
+Each row is stored as a summary of itself: row count and, per column, the count, minimum and maximum of
+its values. Merged by grain, these decide the panel as in the batch job, so a grain whose copies differ
+drops out whichever batches they came in. ``foreachBatch`` writes each micro-batch into a folder named
+after the batch id, replacing what a replayed batch wrote before; together with the checkpoint this
+makes a stop and restart resume after the last committed batch with no batch applied twice. The
+stream itself keeps no state, so its memory does not grow with the history.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stocklens.functions.parsing import clean_text, parse_bigint, parse_day
-from stocklens.operators.prepare import _agrees, _has_key, prepare_inventory
+from stocklens.operators.prepare import _agrees, _has_key, keyed_rows, prepare_inventory
 from stocklens.operators.risk import RISK_COLUMNS, pair_position, risk_from_position
 from stocklens.schema import GRAIN, PAIR, RAW_COLUMNS, RAW_SCHEMA, STAGING_SCHEMA, VALUE_COLUMNS
 from stocklens.session import spread_by
@@ -32,10 +31,11 @@ def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
 
 
 def _grain_aggregates(parsed: DataFrame) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """Each row with a whole key as a summary, to be merged by grain when the panel is read."""
+    values = []
     for c in VALUE_COLUMNS:
-        aggs += [F.count(c).alias(f"_n_{c}"), F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
-    return parsed.filter(_has_key(parsed)).groupBy(*GRAIN).agg(*aggs)
+        values += [F.col(c).isNotNull().cast("long").alias(f"_n_{c}"), F.col(c).alias(f"_min_{c}"), F.col(c).alias(f"_max_{c}")]
+    return parsed.filter(_has_key(parsed)).select(*GRAIN, F.lit(1).cast("long").alias("_rows"), *values)
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -59,13 +59,15 @@ def _has_updates(spark: SparkSession, folder: str) -> bool:
 
 
 def staged_panel(spark: SparkSession, table_root: str) -> DataFrame:
-    """The streamed staging panel: each grain's latest aggregate, kept when its copies agree."""
-    cols = ["_rows"] + [f"_{k}_{c}" for c in VALUE_COLUMNS for k in ("n", "min", "max")]
+    """The streamed staging panel: each grain's summaries merged over all batches, kept when its copies agree."""
     folder = f"{table_root}/grains"
     if not _has_updates(spark, folder):
         return spark.createDataFrame([], STAGING_SCHEMA)
-    latest = _latest(spark, folder, GRAIN, cols)
-    return latest.filter(_agrees()).select(*GRAIN, *[F.col(f"_max_{c}").alias(c) for c in VALUE_COLUMNS])
+    merged = [F.sum("_rows").alias("_rows")]
+    for c in VALUE_COLUMNS:
+        merged += [step(f"_{k}_{c}").alias(f"_{k}_{c}") for k, step in (("n", F.sum), ("min", F.min), ("max", F.max))]
+    grains = keyed_rows(spark.read.parquet(folder)).groupBy(*GRAIN).agg(*merged)
+    return grains.filter(_agrees()).select(*GRAIN, *[F.col(f"_max_{c}").alias(c) for c in VALUE_COLUMNS])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -95,7 +97,7 @@ def start_extract_stream_staging(
     def apply(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, grains_folder, batch_id)
         if with_risk:
-            touched = batch.select(*PAIR).distinct()
+            touched = spark.read.parquet(grains_folder).where(F.col("batch") == batch_id).select(*PAIR).distinct()
             panel = staged_panel(spark, table_root).join(touched, list(PAIR), "left_semi")
             risk = risk_from_position(pair_position(panel)).select(*RISK_COLUMNS)
             # Touched pairs left without any panel row get a tombstone, so an earlier result row
@@ -107,8 +109,7 @@ def start_extract_stream_staging(
             _write_batch(rows, pairs_folder, batch_id)
 
     return (
-        grains.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        grains.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -170,6 +170,14 @@ def test_weekly_stream_counts_copies_once(spark, small_dir):
     assert all(r["week"].weekday() == 0 for r in got.select("week").distinct().collect())
 
 
+def test_streams_keep_no_state_of_the_history(spark, small_dir):
+    source = f"{small_dir}/stock_extract.parque[t]"
+    for start in (streams.start_extract_stream_staging, streams.start_weekly_stockout_stream):
+        query = start(spark, source, fresh_work_path(spark, "t"), fresh_work_path(spark, "c"))
+        query.awaitTermination()
+        assert query.recentProgress and all(not progress["stateOperators"] for progress in query.recentProgress)
+
+
 def test_pair_state_stream_resumes_after_a_crash(spark, small_dir):
     source = _split_source(spark, small_dir, parts=4)
     root, checkpoint = fresh_work_path(spark, "t"), fresh_work_path(spark, "c")
