@@ -64,7 +64,7 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None,
 
     ``U`` is the sum of non-null ``units_sold`` and ``N`` their count over rows dated on or before
     ``as_of`` (default: the panel's latest date), or over the last ``window_days`` days up to it. Without
-    known sales ``U`` is 0; a sum beyond 64 bits is null, which leaves the pair's pace unknown.
+    known sales ``U`` is 0, or null in a window; a sum beyond 64 bits is null, which leaves the pair's pace unknown.
     The latest row gives ``snapshot_date``, ``stock``, ``reorder_point``, ``lead_time`` and
     ``unit_cost``, each null when null there. Rows after ``as_of`` change nothing. ``more`` are further
     aggregates over the same rows.
@@ -80,8 +80,11 @@ def pair_position(panel: DataFrame, as_of=None, window_days: int | None = None,
         if window_days is not None:
             # Only the sales are limited to the window: the latest row may be older.
             sold = F.when(F.col("date") > F.date_sub(day, window_days), sold)
+    units = F.try_sum(sold)
+    if window_days is None:
+        units = F.when(F.count(sold) == 0, F.lit(0).cast("bigint")).otherwise(units)
     return rows.groupBy(*PAIR).agg(
-        F.when(F.count(sold) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum(sold)).alias("U"),
+        units.alias("U"),
         F.count(sold).alias("N"),
         F.max("date").alias("snapshot_date"),
         F.max_by("inventory_level", "date").alias("stock"),
