@@ -104,12 +104,12 @@ def keyed_rows(parsed: DataFrame) -> DataFrame:
     return spread_by(parsed.filter(_has_key(parsed)), *PAIR)
 
 
-def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS) -> DataFrame:
+def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS, more: tuple[Column, ...] = ()) -> DataFrame:
     """Per grain: row count and, per value column, whether all of its rows agree.
 
     A grain's rows are all identical exactly when every column takes a single value over them (all
     null, or no null and min = max), so one hash aggregation with partial aggregation decides it
-    without comparing rows.
+    without comparing rows. ``more`` are further aggregates over the same rows.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in values:
@@ -118,7 +118,7 @@ def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS) -> DataFrame:
             F.min(c).alias(f"_min_{c}"),
             F.max(c).alias(f"_max_{c}"),
         ]
-    return rows.groupBy(*GRAIN).agg(*aggs)
+    return rows.groupBy(*GRAIN).agg(*aggs, *more)
 
 
 def _agrees(values=VALUE_COLUMNS) -> Column:

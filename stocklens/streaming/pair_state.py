@@ -1,166 +1,69 @@
-"""Live stockout risk segments per pair, kept in Spark's state store.
-
-Each pair keeps a map from day to a summary of that day's rows: their number and, per value column,
-how many values are known, the smallest and the largest. It is the summary that decides the batch
-panel. Beside the map stand running totals over the days whose rows agree. A micro-batch reads and
-writes the days that it brings, and corrects the totals by them; the rest of a pair's history stays
-on the disk of the state store. Only when late copies contradict the pair's latest day is its map
-searched for the latest day before it.
+"""Live stockout risk segments per pair, from stored rows and monthly totals instead of a state store.
+
+Each micro-batch stores its rows by month. The months that it brings are summed up again for each pair,
+over the copies of all batches, so that a grain whose copies differ drops out whichever batches they
+came in. A pair's risk then follows from its monthly totals. A batch thus reads neither other months
+nor keeps anything in memory, and late copies need no case of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from datetime import date
-from decimal import Decimal
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from stocklens.operators.prepare import _has_key, prepare_inventory
-from stocklens.operators.risk import RISK_COLUMNS
-from stocklens.schema import PAIR, STAGING_SCHEMA, VALUE_COLUMNS
+from stocklens.operators.prepare import _agrees, _grain_summary, _has_key, keyed_rows, prepare_inventory
+from stocklens.operators.risk import RISK_COLUMNS, risk_from_position
+from stocklens.schema import PAIR, STAGING_SCHEMA
 from stocklens.streaming.staging import _latest, _run, _write_batch, raw_stream
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-DAY = T.StructType().add("day", T.DateType())
-SUMMARY = T.StructType().add("rows", T.LongType())
-for _column in VALUE_COLUMNS:
-    _type = STAGING_SCHEMA[_column].dataType
-    SUMMARY = SUMMARY.add(f"known_{_column}", T.LongType()).add(f"least_{_column}", _type).add(f"most_{_column}", _type)
-TOTALS = T.StructType().add("sold", T.DecimalType(38, 0)).add("known", T.LongType()).add("latest", T.DateType())
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("sku_id", T.StringType()),
-        T.StructField("warehouse_id", T.StringType()),
-        T.StructField("snapshot_date", T.DateType()),
-        T.StructField("velocity", T.DoubleType()),
-        T.StructField("stock", T.LongType()),
-        T.StructField("reorder_point", T.LongType()),
-        T.StructField("lead_time", T.LongType()),
-        T.StructField("unit_cost", T.DoubleType()),
-        T.StructField("stock_ratio", T.DoubleType()),
-        T.StructField("below_reorder_point", T.BooleanType()),
-        T.StructField("calibration_index", T.DoubleType()),
-        T.StructField("undersized", T.BooleanType()),
-        T.StructField("segment", T.StringType()),
-        T.StructField("_present", T.BooleanType()),
-    ]
-)
-
-
-def summaries(rows: pd.DataFrame) -> dict[date, tuple]:
-    """Per day of ``rows``, the values of SUMMARY."""
-    days = rows.groupby("date", sort=False)
-    parts = [days.size()]
-    for column in VALUE_COLUMNS:
-        parts += [days[column].count(), days[column].min(), days[column].max()]
-    kinds = [float if field.dataType == T.DoubleType() else int for field in SUMMARY]
-    columns = [[None if pd.isna(v) else kind(v) for v in part] for kind, part in zip(kinds, parts)]
-    return dict(zip(parts[0].index, zip(*columns)))
-
-
-def merged(one: tuple | None, other: tuple) -> tuple:
-    """The summary of the rows of both."""
-    if one is None:
-        return other
-    out = [one[0] + other[0]]
-    for i in range(1, len(one), 3):
-        out.append(one[i] + other[i])
-        for choose, k in ((min, i + 1), (max, i + 2)):
-            out.append(choose((v for v in (one[k], other[k]) if v is not None), default=None))
-    return tuple(out)
-
-
-def agreed(summary: tuple | None) -> dict | None:
-    """The values of a day whose rows all agree; None for other days."""
-    if summary is None:
-        return None
-    values = {}
-    for i, column in enumerate(VALUE_COLUMNS):
-        known, least, most = summary[1 + 3 * i : 4 + 3 * i]
-        if known and (known != summary[0] or least != most):
-            return None
-        values[column] = most
-    return values
-
-
-def pair_row(sku: str, warehouse: str, day: date, latest: dict, sold: int, known: int) -> dict:
-    """The pair's risk columns, defined as in the batch job.
-
-    ``latest`` has the values of its latest ``day``; ``sold`` units were sold on ``known`` days.
+STORED_SCHEMA = T.StructType([*STAGING_SCHEMA, T.StructField("batch", T.LongType()), T.StructField("month", T.DateType())])
+
+# The columns of a pair's latest row, as the risk columns name them.
+LATEST = {
+    "inventory_level": "stock",
+    "reorder_point": "reorder_point",
+    "supplier_lead_time_days": "lead_time",
+    "unit_cost": "unit_cost",
+}
+
+
+def monthly_positions(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Known sales and the latest row of each pair and month that the batch brings rows of.
+
+    ``stored`` holds all rows of these months. Only grains whose copies agree count; a month without
+    any has no ``snapshot_date``.
     """
-    stock, reorder_point = latest["inventory_level"], latest["reorder_point"]
-    lead_time = latest["supplier_lead_time_days"]
-    below = None if stock is None or reorder_point is None else stock < reorder_point
-    demand = None if not known or lead_time is None else sold * lead_time
-    threshold = None if reorder_point is None else reorder_point * known
-    undersized = None if demand is None or threshold is None else demand > threshold
-    if below is None or undersized is None:
-        segment = "unknown"
-    elif below:
-        segment = "critical" if undersized else "immediate"
-    else:
-        segment = "structural" if undersized else "none"
-    return {
-        "sku_id": sku,
-        "warehouse_id": warehouse,
-        "snapshot_date": day,
-        "velocity": sold / known if known else None,
-        "stock": stock,
-        "reorder_point": reorder_point,
-        "lead_time": lead_time,
-        "unit_cost": latest["unit_cost"],
-        "stock_ratio": None if stock is None or not reorder_point else stock / reorder_point,
-        "below_reorder_point": below,
-        "calibration_index": None if demand is None or not threshold else demand / threshold,
-        "undersized": undersized,
-        "segment": segment,
-        "_present": True,
-    }
-
-
-class PairRisk(StatefulProcessor):
-    """Merges a batch's rows of a pair into its days and totals, and returns its current risk row."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState("days", DAY, SUMMARY)
-        self.totals = handle.getValueState("totals", TOTALS)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        brought: dict[date, tuple] = {}
-        for batch in rows:
-            for day, summary in summaries(batch).items():
-                brought[day] = merged(brought.get(day), summary)
-
-        is_new = not self.totals.exists()
-        sold, known, latest = (0, 0, None) if is_new else self.totals.get()
-        sold, latest_lost = int(sold), False
-        for day, summary in brought.items():
-            earlier = None if is_new else self.days.getValue((day,))
-            summary = merged(earlier, summary)
-            self.days.updateValue((day,), summary)
-            before, after = agreed(earlier), agreed(summary)
-            for sign, values in ((-1, before), (1, after)):
-                if values is not None and values["units_sold"] is not None:
-                    sold, known = sold + sign * values["units_sold"], known + sign
-            if after is not None:
-                latest = day if latest is None else max(latest, day)
-            latest_lost |= before is not None and after is None and day == latest
-        if latest_lost:
-            latest = max((day for (day,), summary in self.days.iterator() if agreed(summary) is not None), default=None)
-        self.totals.update((Decimal(sold), known, latest))
-
-        if latest is None:
-            row = {"sku_id": key[0], "warehouse_id": key[1], "_present": False}
-        else:
-            row = pair_row(*key, latest, agreed(self.days.getValue((latest,))), sold, known)
-        yield pd.DataFrame([row], columns=OUTPUT_SCHEMA.names, dtype=object)
+    grains = _grain_summary(keyed_rows(stored), more=(F.max("batch").alias("_brought"),))
+    value = lambda c: F.when(_agrees(), F.col(c))
+    days = grains.select(
+        *PAIR,
+        F.trunc("date", "month").alias("month"),
+        "_brought",
+        value("date").alias("date"),
+        *[value(f"_max_{c}").alias(c) for c in ("units_sold", *LATEST)],
+    )
+    months = days.groupBy(*PAIR, "month").agg(
+        F.max("_brought").alias("_brought"),
+        F.sum(F.col("units_sold").cast("decimal(38,0)")).alias("U"),
+        F.count("units_sold").alias("N"),
+        F.max("date").alias("snapshot_date"),
+        *[F.max_by(c, "date").alias(name) for c, name in LATEST.items()],
+    )
+    return months.where(F.col("_brought") == batch_id).drop("_brought")
+
+
+def pair_positions(months: DataFrame) -> DataFrame:
+    """Each pair's position, as the batch job has it, from its monthly ones."""
+    return months.groupBy(*PAIR).agg(
+        F.coalesce(F.sum("U"), F.lit(0)).try_cast("bigint").alias("U"),
+        F.sum("N").alias("N"),
+        F.max("snapshot_date").alias("snapshot_date"),
+        *[F.max_by(name, "snapshot_date").alias(name) for name in LATEST.values()],
+    )
 
 
 def start_pair_risk_stream(
@@ -175,16 +78,26 @@ def start_pair_risk_stream(
 
     ``write`` gets each batch of changed pairs, the folder of all batches and the batch's number.
     """
-    # Map state needs the store that keeps its data on disk; the caller's session keeps its own setting.
-    session = spark.newSession()
-    for setting in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
-        session.conf.set(setting, spark.conf.get(setting))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    parsed = prepare_inventory(raw_stream(session, source, max_files_per_trigger))
-    live = parsed.filter(_has_key(parsed)).groupBy(*PAIR).transformWithStateInPandas(PairRisk(), OUTPUT_SCHEMA, "Update", "None")
+    rows_folder, months_folder = f"{table_root}/rows", f"{table_root}/months"
+    parsed = prepare_inventory(raw_stream(spark, source, max_files_per_trigger))
+    keyed = parsed.filter(_has_key(parsed)).withColumn("month", F.trunc("date", "month"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch overwrites its own folder, so it is stored once.
+        batch.write.mode("overwrite").partitionBy("month").parquet(f"{rows_folder}/batch={batch_id:09d}")
+        stored = spark.read.schema(STORED_SCHEMA).parquet(rows_folder).where(F.col("batch") <= batch_id)
+        # At most one row per month of the calendar.
+        brought = F.broadcast(stored.where(F.col("batch") == batch_id).select("month").distinct())
+        _write_batch(monthly_positions(stored.join(brought, "month", "left_semi"), batch_id), months_folder, batch_id)
+
+        columns = ["U", "N", "snapshot_date", *LATEST.values()]
+        changed = spark.read.parquet(months_folder).where(F.col("batch") == batch_id).select(*PAIR).distinct()
+        months = _latest(spark, months_folder, [*PAIR, "month"], columns).join(changed, list(PAIR), "left_semi")
+        risk = risk_from_position(pair_positions(months)).select(*RISK_COLUMNS)
+        write(risk.withColumn("_present", F.col("snapshot_date").isNotNull()), f"{table_root}/pairs", batch_id)
+
     return (
-        live.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write(batch, f"{table_root}/pairs", batch_id))
+        keyed.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -197,8 +110,8 @@ def streaming_risk_segments(
     """Keep every pair's stockout risk segment current while extract rows stream in.
 
     The as-of day is the panel's latest date, so each pair's KPIs depend on its own rows only; a
-    pair left without agreeing grains is withdrawn. Restarting on the same checkpoint resumes with
-    the pairs' states as of the last committed batch.
+    pair left without agreeing grains is withdrawn. Restarting on the same checkpoint resumes after
+    the last committed batch.
     """
     _run(start_pair_risk_stream(spark, source, table_root, checkpoint, max_files_per_trigger))
     latest = _latest(spark, f"{table_root}/pairs", PAIR, [c for c in RISK_COLUMNS if c not in PAIR] + ["_present"])

@@ -172,7 +172,8 @@ def test_weekly_stream_counts_copies_once(spark, small_dir):
 
 def test_streams_keep_no_state_of_the_history(spark, small_dir):
     source = f"{small_dir}/stock_extract.parque[t]"
-    for start in (streams.start_extract_stream_staging, streams.start_weekly_stockout_stream):
+    starts = (streams.start_extract_stream_staging, streams.start_weekly_stockout_stream, pair_state.start_pair_risk_stream)
+    for start in starts:
         query = start(spark, source, fresh_work_path(spark, "t"), fresh_work_path(spark, "c"))
         query.awaitTermination()
         assert query.recentProgress and all(not progress["stateOperators"] for progress in query.recentProgress)
