@@ -10,36 +10,71 @@ from pyspark.sql import functions as F
 from stocklens.schema import PAIR
 
 
+SERIES_TOGETHER = 64
+
+
 def period_starts(sold: np.ndarray, shortest: int, penalty: float) -> list[int]:
     """Where each period starts in the cheapest split of a series into periods of ``shortest`` or more.
 
     A split costs the squared distances from the mean of each period and, per period after the first,
     ``penalty`` times the variance of the series. Of equally cheap splits the one with the fewest
-    periods counts, then the one with the earliest starts. The cheapest split from each position to the
-    end is found from those of later positions.
+    periods counts, then the one with the earliest starts.
+    """
+    return all_period_starts([sold], shortest, penalty)[0]
+
+
+def all_period_starts(series: list[np.ndarray], shortest: int, penalty: float) -> list[list[int]]:
+    """``period_starts`` of each series, with series of similar length worked on together."""
+    found: list[list[int]] = [[]] * len(series)
+    by_length = sorted(range(len(series)), key=lambda i: -len(series[i]))
+    for first in range(0, len(series), SERIES_TOGETHER):
+        together = by_length[first : first + SERIES_TOGETHER]
+        for i, starts in zip(together, _split_together([series[i] for i in together], shortest, penalty)):
+            found[i] = starts
+    return found
+
+
+def _split_together(series: list[np.ndarray], shortest: int, penalty: float) -> list[list[int]]:
+    """The cheapest split of each series; the first is the longest.
+
+    Series are rows that end in the same column. The cheapest split from each position to the end is
+    found from those of later positions, for all rows at once.
     """
-    days = len(sold)
-    level = sold.astype(float) - float(sold[0])
-    level -= np.rint(level.mean())  # small numbers keep the sums of squares exact
-    total = np.concatenate([[0.0], np.cumsum(level)])
-    squares = np.concatenate([[0.0], np.cumsum(level * level)])
-    spread = squares[-1] - total[-1] ** 2 / days
-    step, same = penalty * spread / days, 1e-12 * squares[-1]
-    cost, periods, following = np.full(days + 1, np.inf), np.zeros(days + 1, int), np.full(days + 1, days)
-    cost[days] = -step  # the first period is free
-    for start in range(days - shortest, -1, -1):
-        if 0 < start < shortest:
+    last = len(series[0])
+    lead = np.array([last - len(sold) for sold in series])  # the column in which each series starts
+    total, squares = np.zeros((2, len(series), last + 1))
+    for row, sold in enumerate(series):
+        level = sold.astype(float) - float(sold[0])
+        level -= np.rint(level.mean())  # small numbers keep the sums of squares exact
+        total[row, lead[row] + 1 :] = np.cumsum(level)
+        squares[row, lead[row] + 1 :] = np.cumsum(level * level)
+    days = last - lead
+    spread = squares[:, -1] - total[:, -1] ** 2 / days
+    step, same = penalty * spread / days, 1e-12 * squares[:, -1]
+    cost = np.full(total.shape, np.inf)
+    periods, following = np.zeros(total.shape, int), np.full(total.shape, last)
+    cost[:, last] = -step  # the first period is free
+    for start in range(last - shortest, -1, -1):
+        rows = np.flatnonzero((lead == start) | (lead + shortest <= start))
+        if not len(rows):
             continue
-        ends = np.arange(start + shortest, days + 1)
-        own = squares[ends] - squares[start] - (total[ends] - total[start]) ** 2 / (ends - start)
-        whole = own + step + cost[ends]
-        ends = ends[whole <= whole.min() + same]
-        best = ends[np.argmin(periods[ends])]
-        cost[start], periods[start], following[start] = whole.min(), periods[best] + 1, best
-    starts = [0]
-    while following[starts[-1]] < days:
-        starts.append(int(following[starts[-1]]))
-    return starts
+        rows = slice(None) if len(rows) == len(series) else rows
+        ends = np.arange(start + shortest, last + 1)
+        own = total[rows, ends[0] :] - total[rows, start, None]
+        own = squares[rows, ends[0] :] - squares[rows, start, None] - own**2 / (ends - start)
+        whole = own + step[rows, None] + cost[rows, ends[0] :]
+        least = whole.min(axis=1)
+        cheapest = whole <= (least + same[rows])[:, None]
+        fewest = np.where(cheapest, periods[rows, ends[0] :], last + 1)
+        cost[rows, start], periods[rows, start] = least, fewest.min(axis=1) + 1
+        following[rows, start] = ends[fewest.argmin(axis=1)]
+    found = []
+    for own_lead, own_following in zip(lead.tolist(), following.tolist()):
+        starts = [own_lead]
+        while own_following[starts[-1]] < last:
+            starts.append(own_following[starts[-1]])
+        found.append([start - own_lead for start in starts])
+    return found
 
 
 def sales_change_points(panel: DataFrame, shortest: int = 28, penalty: float = 15.0) -> DataFrame:
@@ -51,7 +86,7 @@ def sales_change_points(panel: DataFrame, shortest: int = 28, penalty: float = 1
 
     @F.pandas_udf("array<int>")
     def starts(series: pd.Series) -> pd.Series:
-        return pd.Series([period_starts(np.asarray(sold), shortest, penalty) for sold in series], dtype=object)
+        return pd.Series(all_period_starts([np.asarray(sold) for sold in series], shortest, penalty), dtype=object)
 
     # A pair has one row per day, so its series is bounded by the calendar.
     series = panel.where("units_sold is not null").groupBy(*PAIR).agg(

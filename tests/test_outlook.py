@@ -124,6 +124,14 @@ def test_change_points_equal_every_split():
     assert change_points.period_starts(np.full(400, 2**60 + 1), 28, 15) == [0]
 
 
+def test_series_of_different_lengths_are_split_together():
+    rng = random.Random(6)
+    series = [np.array([rng.choice([0, 1, 5]) for _ in range(rng.randint(1, 14))]) for _ in range(150)]
+    for shortest in (1, 3):
+        found = change_points.all_period_starts(series, shortest, 1)
+        assert found == [cheapest_split(sold.tolist(), shortest, 1) for sold in series]
+
+
 def test_planted_changes_are_dated(spark):
     day = lambda i: DAY + dt.timedelta(i)
     rows = [(day(i), "A", "w", 4 + i % 2 + 20 * (40 <= i < 90), *[None] * 6) for i in range(130) if i != 7]
