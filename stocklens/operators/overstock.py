@@ -76,7 +76,8 @@ def sku_totals_from_position(position: DataFrame) -> DataFrame:
 
 def sku_rotation_classes(panel: DataFrame, as_of=None, cutoffs=ROTATION_CUTOFFS) -> DataFrame:
     """Rotation class of each product from its units sold up to ``as_of`` across warehouses."""
-    return rotation_classes(sku_totals_from_position(pair_position(panel, as_of)), cutoffs)
+    # One row per product, read by the shares, the grand total and the final join: written once.
+    return rotation_classes(materialize(sku_totals_from_position(pair_position(panel, as_of))), cutoffs)
 
 
 def _cover(position: DataFrame) -> Column:

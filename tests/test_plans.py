@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stocklens.operators import profile
 from stocklens.operators.prepare import deduplicate, prepare_inventory
 from stocklens.operators.profile import duplicate_rows
 from stocklens.operators.risk import stockout_risk_segments
@@ -79,3 +80,7 @@ def test_jobs_stay_in_the_jvm(spark, small_dir, name):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_rotation_classes_read_the_extract_once(spark, small_dir):
+    assert not any("stock_extract" in file for file in jobs.sku_rotation_classes(spark, small_dir).inputFiles())
