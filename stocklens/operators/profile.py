@@ -45,11 +45,31 @@ def _long_form(df: DataFrame, columns, value: callable, name_col: str = "column_
     return df.select(F.inline(pairs)).toDF(name_col, "value")
 
 
-def _distinct_per_column(df: DataFrame, columns, value: callable) -> DataFrame:
-    """Distinct non-null derived values per column, as (column_name, distinct_values)."""
-    long = _long_form(df, columns, value).filter(F.col("value").isNotNull())
+# A column with more different values than this is dealt by value before it is counted.
+FEW_VALUES = 100_000
+
+
+def _distinct_per_column(df: DataFrame, columns, value: callable, few: int = FEW_VALUES) -> DataFrame:
+    """Distinct non-null derived values per column, as (column_name, distinct_values).
+
+    Repeated values collapse before the shuffle. Where a column has very many, such as row numbers, next to
+    nothing would collapse and a task would hold most values of its file split in memory. An estimate
+    over the stored values tells these columns; it decides only how they are counted.
+    """
+    estimates = df.agg(*[F.approx_count_distinct(_q(c)).alias(f"_{i}") for i, c in enumerate(columns)]).first()
+    many = [c for c, n in zip(columns, estimates) if n > few]
+    rest = [c for c in columns if c not in many]
+    parts = [_long_form(df, rest, value)] if rest else []
+    if many:
+        parts.append(spread_by(_long_form(df, many, value), "column_name", "value"))
+    # No column is in both parts.
+    return reduce(DataFrame.unionByName, map(_counted_values, parts))
+
+
+def _counted_values(long: DataFrame) -> DataFrame:
     return (
-        long.groupBy("column_name", "value")
+        long.filter(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
         .agg(F.lit(1).alias("_one"))
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("distinct_values"))

@@ -84,3 +84,12 @@ def test_jobs_stay_in_the_jvm(spark, small_dir, name):
 
 def test_rotation_classes_read_the_extract_once(spark, small_dir):
     assert not any("stock_extract" in file for file in jobs.sku_rotation_classes(spark, small_dir).inputFiles())
+
+
+def test_columns_of_many_values_are_dealt_by_value(spark):
+    rows = spark.createDataFrame([(f" {i}", str(i % 3), None) for i in range(300)] + [("7", "NA", "")], "a string, b string, c string")
+    value = lambda c: profile.clean_text(F.col(c))
+    for few, dealt in ((1_000, False), (50, True), (0, True)):
+        counted = profile._distinct_per_column(rows, rows.columns, value, few)
+        assert {r["column_name"]: r["distinct_values"] for r in counted.collect()} == {"a": 300, "b": 3}
+        assert ("REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()) == dealt
