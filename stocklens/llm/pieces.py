@@ -253,6 +253,16 @@ def _encoder(model: bytes) -> MergeEncoder:
     return MergeEncoder(model)
 
 
+def encoded_in_pieces(encoder: MergeEncoder, batches: Iterator[pd.Series], decode: bool) -> Iterator[pd.DataFrame]:
+    """Ids and decoded texts in order. A batch comes back in pieces, so only one piece's results are in memory."""
+    begin, end = (_packed([i]) for i in (encoder.library.bos_id(), encoder.library.eos_id()))
+    for texts in batches:
+        for piece in in_pieces(texts):
+            ids = [begin + x + end for x in encoder.encode(piece)]
+            decoded = encoder.decode(ids) if decode else [None] * len(ids)
+            yield pd.DataFrame({"ids": ids, "decoded": decoded}, dtype=object)
+
+
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", out: str = "pieces", decode: bool = True) -> DataFrame:
     """Adds the struct column ``out``: ``ids``, and ``decoded`` with the text decoded from them.
 
@@ -266,17 +276,7 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", out: str
 
     @F.pandas_udf("ids binary, decoded string")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(model.value)
-        begin, end = (
-            _packed([i]) for i in (encoder.library.bos_id(), encoder.library.eos_id())
-        )
-        for texts in batches:
-            ids, decoded = [], []
-            for piece in in_pieces(texts):
-                found = [begin + x + end for x in encoder.encode(piece)]
-                ids += found
-                decoded += encoder.decode(found) if decode else [None] * len(found)
-            yield pd.DataFrame({"ids": ids, "decoded": decoded}, dtype=object)
+        return encoded_in_pieces(_encoder(model.value), batches, decode)
 
     return docs.withColumn(out, encoded(F.col(text)))
 
