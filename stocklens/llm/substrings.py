@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocklens.llm.batches import in_pieces
 from stocklens.session import materialize
 
 LENGTH = 200
@@ -391,9 +392,9 @@ def without_repeated_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     wanted = spark.sparkContext.broadcast(_bit_filter(compared))
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for texts in (piece for batch in batches for piece in in_pieces(batch["text"])):
             rows = []
-            for t in batch["text"]:
+            for t in texts:
                 data = t.encode()
                 found = found_contexts(np.frombuffer(data, np.uint8))
                 use = _passes(wanted.value, found["context"])
