@@ -101,7 +101,8 @@ def keyed_rows(parsed: DataFrame) -> DataFrame:
     rows of a large file split in memory, while behind it a task holds one partition. Later
     steps per pair need no shuffle of their own.
     """
-    return spread_by(parsed.filter(_has_key(parsed)), *PAIR)
+    # Spark filters before it shuffles; counting all rows spares parsing their keys.
+    return spread_by(parsed, *PAIR).filter(_has_key(parsed))
 
 
 def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS, more: tuple[Column, ...] = ()) -> DataFrame:

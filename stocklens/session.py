@@ -69,13 +69,23 @@ def fresh_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def spread_by(df: DataFrame, *columns: str | Column) -> DataFrame:
-    """``df`` dealt by ``columns`` over all of the session's shuffle partitions.
+# A task that aggregates or sorts this many daily rows takes some 200 MB of memory.
+ROWS_TOGETHER = 250_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, or more where these would get over ``ROWS_TOGETHER`` rows each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_TOGETHER))
+
+
+def spread_by(df: DataFrame, *columns: str | Column, rows: int | None = None) -> DataFrame:
+    """``df`` dealt by ``columns`` over as many partitions as its number of rows needs.
 
     Adaptive execution merges shuffle partitions by their size on disk. Well compressed rows take many
-    times that in an aggregation's memory, so these partitions stay apart.
+    times that in an aggregation's memory, so these partitions stay apart. Unless ``rows`` is given, the
+    rows are counted first, which reads no column of a stored table.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return df.repartition(partitions_for(df.sparkSession, df.count() if rows is None else rows), *columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

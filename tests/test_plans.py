@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stocklens import session
 from stocklens.operators import profile
 from stocklens.operators.prepare import deduplicate, prepare_inventory
 from stocklens.operators.profile import duplicate_rows
@@ -93,3 +94,12 @@ def test_columns_of_many_values_are_dealt_by_value(spark):
         counted = profile._distinct_per_column(rows, rows.columns, value, few)
         assert {r["column_name"]: r["distinct_values"] for r in counted.collect()} == {"a": 300, "b": 3}
         assert ("REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()) == dealt
+
+
+def test_partitions_grow_with_the_rows(spark, small_dir, monkeypatch):
+    """A task's memory follows the rows it aggregates, so more rows need more tasks."""
+    monkeypatch.setattr(session, "ROWS_TOGETHER", 100)
+    raw = spark.read.parquet(f"{small_dir}/stock_extract.parquet")
+    panel = deduplicate(prepare_inventory(raw))
+    assert panel.rdd.getNumPartitions() == -(-raw.count() // 100) > 8
+    assert session.spread_by(raw, "date", rows=50).rdd.getNumPartitions() == 8
