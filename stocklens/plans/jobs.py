@@ -407,7 +407,7 @@ def redelivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     grain, rewriting only the days the delivery touches; conflicting redelivered grains go to a
     quarantine side table and are not applied."""
     table = staging.DatePartitionedPanel(spark, fresh_work_path(spark, "staging-panel"))
-    table.create(panel(spark, data_dir))
+    table.create(panel(spark, data_dir), rows=raw_extract(spark, data_dir).count())
     delivered = parsed_redelivery(spark, data_dir)
     staging.write_side_table(redelivery.redelivery_quarantine(delivered), fresh_work_path(spark, "redelivery-quarantine"))
     return table.upsert(prepare.deduplicate(delivered))
@@ -417,7 +417,8 @@ def period_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily summaries of the extract's panel, renew those of the redelivered days, and profile each quarter."""
     summaries = fresh_work_path(spark, "daily-summaries")
     table = staging.DatePartitionedPanel(spark, fresh_work_path(spark, "staging-panel"))
-    profiles.store_summaries(table.create(panel(spark, data_dir)), summaries)
+    staged = table.create(panel(spark, data_dir), rows=raw_extract(spark, data_dir).count())
+    profiles.store_summaries(staged, summaries)
     delivered = materialize(prepare.deduplicate(parsed_redelivery(spark, data_dir)))
     merged = table.upsert(delivered)
     profiles.store_summaries(merged.join(delivered.select("date").distinct(), "date", "left_semi"), summaries)

@@ -9,10 +9,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklens.schema import GRAIN, STAGING_COLUMNS, STAGING_SCHEMA
+from stocklens.session import materialize, partitions_for
 
 # Where an update's replacement days are saved, and whether they have reached the table.
 UPDATE_LOG = "saved string, finished boolean"
@@ -139,13 +140,16 @@ class DatePartitionedPanel:
         return read_staging_dataset(self.spark, self.path)
 
     @staticmethod
-    def _by_day(df: DataFrame) -> DataFrame:
+    def _by_day(df: DataFrame, rows: int | None = None) -> DataFrame:
         # Range-partitioned on (date, sku_id): each task holds a contiguous, size-balanced slice
         # and writes few day folders, while a large day can still span several tasks.
-        return df.select(*STAGING_COLUMNS).repartitionByRange("date", "sku_id")
+        parts = partitions_for(df.sparkSession, df.count() if rows is None else rows)
+        return df.repartitionByRange(parts, "date", "sku_id")
 
-    def create(self, panel: DataFrame) -> DataFrame:
-        self._by_day(panel).write.mode("errorifexists").partitionBy("date").parquet(self.path)
+    def create(self, panel: DataFrame, rows: int | None = None) -> DataFrame:
+        """Writes ``panel`` as the table. ``rows``, at least its number of rows, spares computing it once more to count it."""
+        days = self._by_day(panel.select(*STAGING_COLUMNS), rows)
+        days.write.mode("errorifexists").partitionBy("date").parquet(self.path)
         self._log()
         return self.current()
 
@@ -160,20 +164,24 @@ class DatePartitionedPanel:
             self._overwrite_days(update["saved"])
 
     def _overwrite_days(self, saved: str) -> None:
-        days = read_staging_dataset(self.spark, saved)
+        # Ranged again, as one task would read, and sort by day, many of the saved files together.
+        days = self._by_day(read_staging_dataset(self.spark, saved))
         writer = days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("date").parquet(self.path)
         self._log((saved, True))
 
     def upsert(self, delivery_panel: DataFrame) -> DataFrame:
         self.finish_updates()
-        delivered = delivery_panel.select(*STAGING_COLUMNS)
-        days = delivered.select("date").distinct()
+        delivered = materialize(delivery_panel.select(*STAGING_COLUMNS))
+        days = F.broadcast(delivered.select("date").distinct())  # at most one row per day of the calendar
         # Only the touched days are read back; the partition filter prunes every other day.
         touched = self.current().join(days, "date", "left_semi")
-        kept = touched.join(delivered.select(*GRAIN), list(GRAIN), "left_anti")
+        both = delivered.withColumn("_new", F.lit(True)).unionByName(touched.withColumn("_new", F.lit(False)))
+        # The ranges keep a grain together, so replacing its row needs no shuffle of its own. Null keys match nothing.
+        replaced = F.max("_new").over(Window.partitionBy(*GRAIN)) & F.concat(*GRAIN).isNotNull()
+        merged = self._by_day(both).withColumn("_replaced", replaced).filter("_new or not _replaced")
         saved = f"{self.updates}/{uuid.uuid4().hex}"
-        self._by_day(delivered.unionByName(kept)).write.parquet(saved)
+        merged.select(*STAGING_COLUMNS).write.parquet(saved)
         self._log((saved, False))
         self._overwrite_days(saved)
         return self.current()

@@ -13,7 +13,9 @@ from stocklens.operators.prepare import deduplicate, prepare_inventory
 from stocklens.operators.profile import duplicate_rows
 from stocklens.operators.risk import stockout_risk_segments
 from stocklens.plans import jobs
+from stocklens.schema import STAGING_SCHEMA
 from stocklens.session import fresh_work_path
+from stocklens.sources.staging import DatePartitionedPanel
 from stocklens.sources.tables import normalize_columns
 
 
@@ -103,3 +105,16 @@ def test_partitions_grow_with_the_rows(spark, small_dir, monkeypatch):
     panel = deduplicate(prepare_inventory(raw))
     assert panel.rdd.getNumPartitions() == -(-raw.count() // 100) > 8
     assert session.spread_by(raw, "date", rows=50).rdd.getNumPartitions() == 8
+
+
+def test_stored_days_are_written_by_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_TOGETHER", 10)
+    day = dt.date(2025, 1, 1)
+    rows = [(day + dt.timedelta(i % 4), f"SKU_{i}", "W", 1, i, 2, 3, 0, 1.0, 2.0) for i in range(200)]
+    table = DatePartitionedPanel(spark, fresh_work_path(spark, "many-tasks"))
+    panel = spark.createDataFrame(rows, STAGING_SCHEMA)
+    assert table._by_day(panel).rdd.getNumPartitions() == 20
+    table.create(panel)
+    restated = panel.where("sku_id = 'SKU_7'").withColumn("inventory_level", F.lit(-1).cast("long"))
+    found = {r["sku_id"]: r["inventory_level"] for r in table.upsert(restated).collect()}
+    assert found == {f"SKU_{i}": -1 if i == 7 else i for i in range(200)}
