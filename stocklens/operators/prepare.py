@@ -105,7 +105,7 @@ def keyed_rows(parsed: DataFrame) -> DataFrame:
     return spread_by(parsed, *PAIR).filter(_has_key(parsed))
 
 
-def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS, more: tuple[Column, ...] = ()) -> DataFrame:
+def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS, more: tuple[Column, ...] = (), keys=GRAIN) -> DataFrame:
     """Per grain: row count and, per value column, whether all of its rows agree.
 
     A grain's rows are all identical exactly when every column takes a single value over them (all
@@ -119,7 +119,7 @@ def _grain_summary(rows: DataFrame, values=VALUE_COLUMNS, more: tuple[Column, ..
             F.min(c).alias(f"_min_{c}"),
             F.max(c).alias(f"_max_{c}"),
         ]
-    return rows.groupBy(*GRAIN).agg(*aggs, *more)
+    return rows.groupBy(*keys).agg(*aggs, *more)
 
 
 def _agrees(values=VALUE_COLUMNS) -> Column:
@@ -131,15 +131,17 @@ def _agrees(values=VALUE_COLUMNS) -> Column:
     return reduce(lambda a, b: a & b, checks)
 
 
-def deduplicate(parsed: DataFrame, values=VALUE_COLUMNS) -> DataFrame:
+def deduplicate(parsed: DataFrame, values=VALUE_COLUMNS, apart: tuple[str, ...] = ()) -> DataFrame:
     """One row per grain: exact copies collapse; grains whose copies disagree are left out.
 
+    Rows that differ in the columns ``apart``, such as the delivery they came in, are not compared.
+
     Rows with a null key part are dropped. Nulls count as equal. The result does not depend on row
     order or partitioning, and every output row equals an input row.
     """
-    summary = _grain_summary(keyed_rows(parsed), values)
+    summary = _grain_summary(keyed_rows(parsed), values, keys=(*GRAIN, *apart))
     return summary.filter(_agrees(values)).select(
-        *GRAIN, *[F.col(f"_max_{c}").alias(c) for c in values]
+        *GRAIN, *[F.col(f"_max_{c}").alias(c) for c in values], *apart
     )
 
 

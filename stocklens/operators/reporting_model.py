@@ -7,12 +7,13 @@ period in which they hold; a daily fact refers to its period by the period's fir
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocklens.operators.redelivery import merge_panels
-from stocklens.schema import GRAIN, PAIR
+from stocklens.operators.prepare import deduplicate
+from stocklens.schema import GRAIN, PAIR, STAGING_COLUMNS
 from stocklens.session import materialize
 
 # A null setting is not valid, and a cost or price of 0 or less is not either.
@@ -38,9 +39,16 @@ class ReportingModel:
     facts: DataFrame
 
 
-def full_panel(staged_panel: DataFrame, extract_panel: DataFrame, redelivered_panel: DataFrame) -> DataFrame:
-    """All deliveries by grain: the redelivery before the extract, and both before the earlier staging."""
-    return merge_panels(staged_panel, merge_panels(extract_panel, redelivered_panel))
+def full_panel(staged: DataFrame, extract: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """All deliveries by grain: the redelivery before the extract, and both before the earlier staging.
+
+    Each delivery is deduplicated by itself. All of them are dealt by pair once, and the settings periods
+    need no other order either.
+    """
+    numbered = [d.select(*STAGING_COLUMNS, F.lit(i).alias("delivery")) for i, d in enumerate((staged, extract, redelivered))]
+    panels = deduplicate(reduce(DataFrame.unionByName, numbered), apart=("delivery",))
+    latest = F.max("delivery").over(Window.partitionBy(*PAIR, "date"))
+    return panels.withColumn("latest", latest).filter("delivery = latest").drop("delivery", "latest")
 
 
 def dated_settings(panel: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def reporting_model(panel: DataFrame, sites: DataFrame) -> ReportingModel:
     settings = dated.groupBy(*PAIR, "settings_from").agg(
         F.max("date").alias("last_day"), *(F.first(name).alias(name) for name in SETTINGS)
     )
-    facts = dated.join(warehouses.select("warehouse_id", "listed_site"), "warehouse_id").select(
+    facts = dated.join(F.broadcast(warehouses.select("warehouse_id", "listed_site")), "warehouse_id").select(
         *GRAIN,
         "units_sold",
         "inventory_level",
@@ -103,6 +111,8 @@ def check_links(model: ReportingModel) -> None:
     """Raises ``UnlinkedFactsError`` unless each fact has its product, warehouse and settings period."""
     links = {"products": ["sku_id"], "warehouses": ["warehouse_id"], "settings": [*PAIR, "settings_from"]}
     for table, keys in links.items():
-        lost = model.facts.join(getattr(model, table), keys, "left_anti").count()
+        # Many facts share their keys, so the keys are looked up once each.
+        unlinked = model.facts.groupBy(*keys).count().join(getattr(model, table), keys, "left_anti")
+        lost = unlinked.agg(F.sum("count")).first()[0]
         if lost:
             raise UnlinkedFactsError(f"{lost} facts have no row in {table}")

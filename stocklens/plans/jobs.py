@@ -385,9 +385,7 @@ def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reporting tables of all deliveries to a new folder, check their links and return the daily facts."""
     every = reporting_model.full_panel(
-        prepare.deduplicate(staged_repaired(spark, data_dir)),
-        panel(spark, data_dir),
-        prepare.deduplicate(parsed_redelivery(spark, data_dir)),
+        staged_repaired(spark, data_dir), parsed_extract(spark, data_dir), parsed_redelivery(spark, data_dir)
     )
     model = reporting_model.reporting_model(every, sites(spark, data_dir))
     return reporting_model.write_model(model, fresh_work_path(spark, "reporting-model")).facts

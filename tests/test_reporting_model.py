@@ -71,3 +71,17 @@ def test_every_delivered_grain_appears_once_and_again(spark, small_dir):
     grains = first.select("date", "sku_id", "warehouse_id")
     assert first.count() == grains.distinct().count() > jobs.panel(spark, small_dir).count()
     assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
+
+
+def test_later_deliveries_win_and_all_are_shuffled_once(spark):
+    staged, extract, redelivered = (
+        spark.createDataFrame(rows, STAGING_SCHEMA).repartition(2)
+        for rows in (
+            [row(1, stock=1), row(2, stock=1), row(3, stock=1)],
+            [row(2, stock=2), row(3, stock=2), row(4, stock=2), row(4, stock=3)],
+            [row(3, stock=3), row(2, stock=4), row(2, stock=5)],  # copies that disagree replace nothing
+        )
+    )
+    every = reporting_model.dated_settings(reporting_model.full_panel(staged, extract, redelivered))
+    assert every._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r["date"].day: r["inventory_level"] for r in every.collect()} == {1: 1, 2: 2, 3: 3}
