@@ -56,12 +56,13 @@ def _distinct_per_column(df: DataFrame, columns, value: callable, few: int = FEW
     nothing would collapse and a task would hold most values of its file split in memory. An estimate
     over the stored values tells these columns; it decides only how they are counted.
     """
-    estimates = df.agg(*[F.approx_count_distinct(_q(c)).alias(f"_{i}") for i, c in enumerate(columns)]).first()
+    estimates = [F.approx_count_distinct(_q(c)).alias(f"_{i}") for i, c in enumerate(columns)]
+    rows, *estimates = df.agg(F.count(F.lit(1)).alias("_rows"), *estimates).first()
     many = [c for c, n in zip(columns, estimates) if n > few]
     rest = [c for c in columns if c not in many]
     parts = [_long_form(df, rest, value)] if rest else []
     if many:
-        parts.append(spread_by(_long_form(df, many, value), "column_name", "value"))
+        parts.append(spread_by(_long_form(df, many, value), "column_name", "value", rows=rows * len(many)))
     # No column is in both parts.
     return reduce(DataFrame.unionByName, map(_counted_values, parts))
 

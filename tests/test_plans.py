@@ -107,6 +107,14 @@ def test_partitions_grow_with_the_rows(spark, small_dir, monkeypatch):
     assert session.spread_by(raw, "date", rows=50).rdd.getNumPartitions() == 8
 
 
+def test_partitions_grow_with_the_values(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_TOGETHER", 20)
+    rows = spark.createDataFrame([(str(i), str(-i)) for i in range(300)], "a string, b string")
+    counted = profile._distinct_per_column(rows, rows.columns, profile.clean_text, few=50)
+    assert "hashpartitioning(column_name" in (plan := _plan(counted)) and ", 30), REPARTITION_BY_NUM" in plan
+    assert {r["column_name"]: r["distinct_values"] for r in counted.collect()} == {"a": 300, "b": 300}
+
+
 def test_stored_days_are_written_by_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_TOGETHER", 10)
     day = dt.date(2025, 1, 1)
