@@ -18,6 +18,7 @@ induced in two linear scans. Permuted common prefixes then tell which 200-byte s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ STEP = 16
 FILTER_BITS = 1 << 26
 FILTER_PART = 1 << 19
 SHARD_CONTEXTS = 20_000
+FEW_POWERS = 1 << 18
 
 _RNG = np.random.default_rng(73)
 BYTE_VALUE = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -57,6 +59,11 @@ class Hashes:
         self.inverse = _powers(BASE_INVERSE, len(data) + 1)
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUE[data] * _powers(BASE, len(data) + 1)[:-1])])
 
+    def of_width(self, width: int) -> np.ndarray:
+        """The hash of every substring of ``width`` bytes, by its start."""
+        sums = self.sums[width:] - self.sums[: len(self.sums) - width]
+        return _mix(sums * self.inverse[: len(sums)] + np.uint64(width))
+
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
@@ -74,8 +81,7 @@ def anchors(data: np.ndarray, hashes: Hashes) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of all anchors of a byte string; none if it is shorter than LENGTH."""
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    at = np.arange(len(data) - ANCHOR + 1)
-    values = hashes.of(at, at + ANCHOR)
+    values = hashes.of_width(ANCHOR)
     smallest = _sliding(values, CHOICES, np.minimum)
     padding = np.zeros(CHOICES - 1, np.uint64)
     chosen = np.flatnonzero(_sliding(np.concatenate([padding, smallest, padding]), CHOICES, np.maximum) == values)
@@ -122,6 +128,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, n: int) -> np.ndarray:
     """The powers 0 to n - 1, modulo 2**64."""
+    return _few_powers(base)[:n] if n <= FEW_POWERS else _new_powers(base, n)
+
+
+@cache
+def _few_powers(base: int) -> np.ndarray:
+    """Enough powers for most texts, computed once in a process."""
+    powers = _new_powers(base, FEW_POWERS)
+    powers.flags.writeable = False
+    return powers
+
+
+def _new_powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers)
