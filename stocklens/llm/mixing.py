@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,6 +22,7 @@ BLOCK_TOKENS = 200_000
 MOST_REPEATS = 4.0
 SEARCH_POINTS = 32  # exponents tried in one pass over the sources
 SEARCH_PASSES = 6
+SEED = 17
 
 
 def mixing_budgets(
@@ -68,12 +69,26 @@ def mixing_budgets(
     return totals.withColumn("budget", F.least(budget, F.col("total") * F.lit(float(most_repeats))))
 
 
+def _words(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+
+
+def _deal(seed: int = SEED) -> Column:
+    """The number that deals a document to one of the blocks of an epoch."""
+    return F.xxhash64("doc_id", "n_tokens", "epoch", F.lit(seed))
+
+
+def _turn(seed: int = SEED) -> Column:
+    """The order of documents in a block."""
+    return F.xxhash64(_deal(seed))
+
+
 def mixed_order(
     docs: DataFrame,
     budget_share: float | None = 1.0,
     evenness: float = 0.98,
     most_repeats: float = MOST_REPEATS,
-    seed: int = 17,
+    seed: int = SEED,
 ) -> DataFrame:
     """The reading order: a row per reading of a document, with doc_id, source, n_tokens, epoch, block, place.
 
@@ -86,7 +101,7 @@ def mixed_order(
         "doc_id",
         "source",
         F.coalesce("source", F.lit("")).alias("from"),
-        F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
+        _words("text").alias("n_tokens"),
     )
     totals = materialize(rows.groupBy("from").agg(F.sum("n_tokens").alias("total")))
     plan = mixing_budgets(totals, budget_share, evenness, most_repeats).select(
@@ -98,12 +113,11 @@ def mixed_order(
     read = rows.join(plan, "from").withColumn(
         "epoch", F.explode(F.expr("sequence(0, greatest(cast(ceil(budget / total) as int), 1) - 1)"))
     )
-    deal = F.xxhash64("doc_id", "n_tokens", "epoch", F.lit(seed))
-    read = read.withColumn("deal", deal).withColumn("block", F.expr("pmod(deal, blocks)"))
+    read = read.withColumn("block", F.pmod(_deal(seed), "blocks"))
     sizes = read.groupBy("from", "epoch", "block").agg(F.sum("n_tokens").alias("size"))
     in_epoch = Window.partitionBy("from", "epoch").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     starts = sizes.withColumn("block_start", F.sum("size").over(in_epoch) - F.col("size")).drop("size")
-    in_block = Window.partitionBy("from", "epoch", "block").orderBy(F.xxhash64("deal"), "doc_id").rowsBetween(
+    in_block = Window.partitionBy("from", "epoch", "block").orderBy(_turn(seed), "doc_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
     before = F.sum("n_tokens").over(in_block) - F.col("n_tokens")
@@ -119,11 +133,20 @@ def mixed_order(
 def mixed_documents(docs: DataFrame, most_repeats: float = MOST_REPEATS) -> DataFrame:
     """``docs`` with documents of small sources repeated, up to ``most_repeats`` times on average.
 
-    Every row stays at least once, also one without words, source or doc_id.
+    Every row stays at least once, also one without words, source or doc_id; those without a doc_id are
+    never repeated. A source is read in order, so its last reading tells for each of its documents how
+    often it was read, and the texts need no shuffle.
     """
     order = mixed_order(docs, budget_share=None, most_repeats=most_repeats)
-    readings = order.groupBy("doc_id").agg(F.count("*").alias("n"), F.count_if(F.col("epoch") == 0).alias("rows"))
-    readings = readings.select("doc_id", F.expr("greatest(n div greatest(rows, 1), 1)").alias("times"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(readings, "doc_id", "left")
-    times = F.sequence(F.lit(1).cast("long"), F.coalesce("times", F.lit(1).cast("long")))
-    return rows.select("row", F.explode(times)).select("row.*")
+    last = order.groupBy(F.coalesce("source", F.lit("")).alias("from")).agg(
+        F.max(F.struct("epoch", "block", _turn().alias("turn"), "doc_id")).alias("last"),
+        F.ceil(F.sum(F.when(F.col("epoch") == 0, F.col("n_tokens"))) / BLOCK_TOKENS).alias("blocks"),
+    )
+    last = materialize(last.where("last.epoch > 0"))  # documents of other sources are read once
+    rows = docs.select(F.coalesce("source", F.lit("")).alias("from"), F.struct("*").alias("row")).join(last, "from", "left")
+    rows = rows.select(
+        "row", "last", "blocks", "last.epoch", "row.doc_id", F.when(F.col("last").isNotNull(), _words("row.text")).alias("n_tokens")
+    )
+    own = F.struct("epoch", F.pmod(_deal(), "blocks").alias("block"), _turn().alias("turn"), "doc_id")
+    times = F.when(F.col("doc_id").isNotNull(), F.col("epoch") + (own <= F.col("last")).cast("int"))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.greatest(times, F.lit(1))))).select("row.*")
