@@ -9,10 +9,9 @@ a shard holds, each is cut into two, for the strings that start in either half o
 share more bytes and so have longer keys; at the latest when a key is a whole string, all is decided.
 
 Contexts that occur twice as a whole are repeated throughout. Where the contexts under one key differ,
-a shard of them is laid out as one string. Its suffix array is built by induced sorting: suffixes are
-classified as smaller or larger than the next one, the substrings between leftmost smaller suffixes are
-sorted and named, the string of names is solved recursively, and the order of all other suffixes is
-induced in two linear scans. Permuted common prefixes then tell which 200-byte strings are equal.
+a shard of them is laid out as one string. Its suffix array is built by prefix doubling: suffixes are
+sorted by their first letter, and those that are still equal by twice as many letters each time, which
+their ranks of the time before tell. Permuted common prefixes then tell which 200-byte strings are equal.
 """
 
 from __future__ import annotations
@@ -102,28 +101,28 @@ def contexts(size: int, hashes: Hashes, at: np.ndarray) -> dict[str, np.ndarray]
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in order, by induced sorting; ``text`` ends with its only 0."""
-    n = len(text)
-    rises = np.sign(np.diff(text))
-    decided = np.minimum.accumulate(np.where(rises != 0, np.arange(n - 1), n)[::-1])[::-1]
-    smaller = np.append(rises[decided] > 0, True)  # than the next suffix
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    by_substring = _induced(text, smaller, leftmost)
-    is_leftmost = np.zeros(n, bool)
-    is_leftmost[leftmost] = True
-    sorted_ = by_substring[is_leftmost[by_substring]]
-
-    # Equal substrings get equal names; a substring reaches to the next leftmost smaller suffix.
-    ends = np.zeros(n, np.int64)
-    ends[leftmost] = np.append(leftmost[1:] + 1, n)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(text.astype(np.uint64) + np.uint64(1)) * _powers(BASE, n))])
-    content = (sums[ends[sorted_]] - sums[sorted_]) * _powers(BASE_INVERSE, n)[sorted_]
-    differs = (content[1:] != content[:-1]) | (np.diff(ends[sorted_] - sorted_) != 0)
-    names = np.zeros(n, np.int64)
-    names[sorted_] = np.concatenate([[0], np.cumsum(differs)])
-    if not differs.all():
-        sorted_ = leftmost[suffix_array(names[leftmost])]
-    return _induced(text, smaller, sorted_)
+    """Starts of all suffixes in order, by prefix doubling; ``text`` ends with its only 0.
+
+    A suffix has the place of the first one that it equals so far as its rank. Those that still share a
+    rank are sorted by the rank of the suffix that starts where the compared letters end.
+    """
+    order = np.argsort(text, kind="stable")
+    rank, tied, width = np.empty(len(text), np.int64), np.arange(len(text)), 1
+    suffixes, keys = order, text[order]
+    while True:
+        differs = keys[1:] != keys[:-1]
+        opens, closes = np.append(True, differs), np.append(differs, True)
+        rank[suffixes] = np.maximum.accumulate(np.where(opens, tied, 0))
+        tied = tied[~(opens & closes)]
+        if not len(tied):
+            return order
+        # Tied suffixes hold no 0 in the letters compared, so others start behind these.
+        suffixes = order[tied]
+        keys = rank[suffixes] * len(text) + rank[suffixes + width]
+        by_key = np.argsort(keys)
+        suffixes, keys = suffixes[by_key], keys[by_key]
+        order[tied] = suffixes
+        width *= 2
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -145,33 +144,6 @@ def _new_powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers)
 
 
-def _induced(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """All suffixes in order, from the order of the leftmost smaller ones, in two scans."""
-    counts = np.bincount(text)
-    ends = np.cumsum(counts)
-    by_value = leftmost[np.argsort(text[leftmost], kind="stable")]
-    values = text[by_value]
-    from_end = np.bincount(values, minlength=len(counts)).cumsum()[values] - np.arange(len(values))
-    placed = np.full(len(text), -1)
-    placed[ends[values] - from_end] = by_value
-    order, values, is_smaller = placed.tolist(), text.tolist(), smaller.tolist()
-    free = (ends - counts).tolist()
-    for i in range(len(order)):
-        before = order[i] - 1
-        if before >= 0 and not is_smaller[before]:
-            value = values[before]
-            order[free[value]] = before
-            free[value] += 1
-    free = (ends - 1).tolist()
-    for i in range(len(order) - 1, -1, -1):
-        before = order[i] - 1
-        if before >= 0 and is_smaller[before]:
-            value = values[before]
-            order[free[value]] = before
-            free[value] -= 1
-    return np.array(order)
-
-
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each suffix, in text order, the length it has in common with the one sorted before it.
 
